@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import ingest
+from ..operators import analytics, duplicates, ingest, lookups
 from ..sources.tables import read_table
 from .loads import loaded
 
@@ -56,3 +56,77 @@ def resolve_channel_requests(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.resolve_channel_requests(
         read_table(spark, folder, "channel_requests"),
         ingest.load_channels_with_handles(read_table(spark, folder, "channel_feed")))
+
+
+# ------------------------------------------------------------ statistics
+
+def channel_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean minutes, likes and comments per channel name, and minutes per like and comment."""
+    t = loaded(spark, folder, with_comments=False)
+    return analytics.channel_engagement(t.videos, t.channels)
+
+
+def seasonal_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Like-comment correlation per channel name in holiday and school months."""
+    t = loaded(spark, folder, with_comments=False)
+    return analytics.seasonal_correlation(t.videos, t.channels)
+
+
+def seasonal_contrast(spark: SparkSession, folder: str) -> DataFrame:
+    """Channels with enough videos in both seasons, by their strongest correlation."""
+    return analytics.seasonal_contrast(seasonal_correlation(spark, folder))
+
+
+def daypart_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Video statistics per six-hour band of Madrid local publication time."""
+    return analytics.daypart_stats(loaded(spark, folder, with_comments=False).videos)
+
+
+def sentiment_like_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of comment likes and sentiment per channel name."""
+    t = loaded(spark, folder)
+    return analytics.sentiment_like_correlation(t.comments, t.videos, t.channels)
+
+
+# ------------------------------------------------------------ duplicates
+
+def duplicate_comment_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Comment texts posted two or more times."""
+    return duplicates.duplicate_groups(loaded(spark, folder).comments)
+
+
+def duplicate_comment_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every comment whose exact text is duplicated."""
+    comments = loaded(spark, folder).comments
+    return duplicates.duplicate_rows(comments, duplicates.duplicate_groups(comments))
+
+
+def duplicate_comment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The most repeated comment texts with labels and example ids."""
+    comments = loaded(spark, folder).comments
+    groups = duplicates.duplicate_groups(comments)
+    return duplicates.duplicate_report(groups, duplicates.duplicate_rows(comments, groups))
+
+
+def duplicate_comment_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall duplicate-comment figures."""
+    return duplicates.duplicate_totals(duplicates.duplicate_groups(loaded(spark, folder).comments))
+
+
+# --------------------------------------------------------------- look-ups
+
+def videos_of_request_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """All loaded videos of each channel named as a request filter."""
+    return lookups.videos_of_request_channels(read_table(spark, folder, "search_requests"),
+                                              loaded(spark, folder, with_comments=False).videos)
+
+
+def comments_of_seed_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """All loaded comments of each request's seed video."""
+    return lookups.comments_of_seed_videos(read_table(spark, folder, "search_requests"), loaded(spark, folder).comments)
+
+
+def allowed_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded videos whose id is on the allow-list."""
+    return lookups.allowed_videos(loaded(spark, folder, with_comments=False).videos,
+                                  read_table(spark, folder, "video_allow_list"))
