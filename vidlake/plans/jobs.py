@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import analytics, duplicates, ingest, lookups
+from ..operators import analytics, documents, duplicates, ingest, lookups, vectors
+from ..session import fresh_path
+from ..sources.files import read_csv, write_csv_export
 from ..sources.tables import read_table
 from .loads import loaded
 
@@ -130,3 +132,61 @@ def allowed_videos(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded videos whose id is on the allow-list."""
     return lookups.allowed_videos(loaded(spark, folder, with_comments=False).videos,
                                   read_table(spark, folder, "video_allow_list"))
+
+
+# ------------------------------------------------------ vectors, documents
+
+def attach_video_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """First exported vector row per loaded video, malformed fields nulled."""
+    return vectors.attach_video_vectors(loaded(spark, folder, with_comments=False).videos,
+                                        read_table(spark, folder, "video_vectors"))
+
+
+def attach_comment_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """First exported vector row per loaded comment, malformed vectors nulled."""
+    return vectors.attach_comment_vectors(loaded(spark, folder).comments, read_table(spark, folder, "comment_vectors"))
+
+
+def video_documents(spark: SparkSession, folder: str) -> DataFrame:
+    videos = loaded(spark, folder, with_comments=False).videos
+    vecs = vectors.attach_video_vectors(videos, read_table(spark, folder, "video_vectors"))
+    return documents.video_documents(videos, vecs)
+
+
+def comment_documents(spark: SparkSession, folder: str) -> DataFrame:
+    comments = loaded(spark, folder).comments
+    vecs = vectors.attach_comment_vectors(comments, read_table(spark, folder, "comment_vectors"))
+    return documents.comment_documents(comments, vecs)
+
+
+def channel_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.channel_documents(ingest.load_channels(read_table(spark, folder, "channel_feed")))
+
+
+def _publish(spark: SparkSession, docs: DataFrame, name: str) -> DataFrame:
+    store = documents.DocumentStore(spark, fresh_path(spark, name))
+    documents.publish_checked(store, docs)
+    return store.read()
+
+
+def publish_video_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Video search documents with vectors, published to a new store and read back."""
+    return _publish(spark, video_documents(spark, folder), "video-documents")
+
+
+def publish_comment_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Comment search documents with vectors, published to a new store and read back."""
+    return _publish(spark, comment_documents(spark, folder), "comment-documents")
+
+
+def publish_channel_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel search documents, published to a new store and read back."""
+    return _publish(spark, channel_documents(spark, folder), "channel-documents")
+
+
+def export_comment_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded comments written as CSV parts of at most 10,000 rows and read back."""
+    comments = loaded(spark, folder).comments
+    path = fresh_path(spark, "comment-export")
+    write_csv_export(comments, path)
+    return read_csv(spark, path, comments.schema)
