@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import analytics, documents, duplicates, ingest, lookups, vectors
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from ..operators import analytics, documents, duplicates, ingest, lookups, textsearch, vectors
 from ..session import fresh_path
 from ..sources.files import read_csv, write_csv_export
 from ..sources.tables import read_table
@@ -190,3 +193,109 @@ def export_comment_files(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_path(spark, "comment-export")
     write_csv_export(comments, path)
     return read_csv(spark, path, comments.schema)
+
+
+# ------------------------------------------------------------ text search
+
+def _video_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return textsearch.term_stats(video_documents(spark, folder), textsearch.VIDEO_FIELDS)
+
+
+def _comment_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return textsearch.term_stats(comment_documents(spark, folder), textsearch.COMMENT_FIELDS)
+
+
+def _written(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    path = fresh_path(spark, name)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    out = spark.read.parquet(path)
+    return out.select(*df.columns)
+
+
+def term_stats_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-field postings of the video documents, written for reuse by searches."""
+    return _written(spark, _video_stats(spark, folder), "video-term-stats", partition_by="field")
+
+
+def term_stats_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings of the comment texts, written for reuse by searches."""
+    stats = _comment_stats(spark, folder).drop("field")
+    return _written(spark, stats, "comment-term-stats")
+
+
+def best_fields_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten videos per request text by the best of boosted title and topic BM25."""
+    return textsearch.best_fields_search(_video_stats(spark, folder), read_table(spark, folder, "search_requests"),
+                                         {"title_raw": 2.0, "topic": 1.0})
+
+
+def _seed_videos(spark: SparkSession, folder: str) -> DataFrame:
+    req = read_table(spark, folder, "search_requests")
+    return req.filter(F.col("seed_video_id").isNotNull()).select("query_id", F.col("seed_video_id").alias("seed_id"))
+
+
+def similar_videos_in_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Same-channel videos most similar to each seed video by topic and title BM25."""
+    videos = loaded(spark, folder, with_comments=False).videos
+    return textsearch.similar_in_channel(_video_stats(spark, folder), videos, _seed_videos(spark, folder))
+
+
+def _seed_comments(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
+    req = read_table(spark, folder, "search_requests").filter(F.col("seed_comment_id").isNotNull())
+    return req.select("query_id", F.col("seed_comment_id").alias("id")).join(
+        docs.select("id", "text", "id_video"), "id").withColumnRenamed("id", "seed_id")
+
+
+def more_like_this_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments best matching each seed comment's most distinctive terms."""
+    docs = comment_documents(spark, folder)
+    stats = textsearch.term_stats(docs, textsearch.COMMENT_FIELDS)
+    seeds = _seed_comments(spark, folder, docs)
+    terms = textsearch.seed_terms_from_texts(seeds.select("query_id", "text"), stats)
+    return textsearch.more_like_this(stats, terms)
+
+
+def similar_comments_for_video(spark: SparkSession, folder: str, max_seed_comments: int = 80) -> DataFrame:
+    """Comments on a seed video's similar videos that resemble its own comments (or its title and topic)."""
+    t = loaded(spark, folder)
+    videos = t.videos
+    vstats = textsearch.term_stats(documents.video_documents(
+        videos, vectors.attach_video_vectors(videos, read_table(spark, folder, "video_vectors"))),
+        textsearch.VIDEO_FIELDS)
+    cdocs = comment_documents(spark, folder)
+    cstats = textsearch.term_stats(cdocs, textsearch.COMMENT_FIELDS)
+    seeds = _seed_videos(spark, folder)
+    similar = textsearch.similar_in_channel(vstats, videos, seeds)
+    has_similar = similar.select("query_id").distinct()
+    seeds = seeds.join(has_similar, "query_id", "left_semi")
+    own = seeds.join(cdocs.select(F.col("id_video").alias("seed_id"), "id", "text"), "seed_id")
+    w = Window.partitionBy("query_id").orderBy("id")
+    own = own.withColumn("k", F.row_number().over(w)).filter(F.col("k") <= max_seed_comments)
+    own = own.filter(F.col("text") != "").select("query_id", "text")
+    fallback = (seeds.join(own.select("query_id").distinct(), "query_id", "left_anti")
+                .join(videos.select(F.col("id").alias("seed_id"), "title_raw", "topic"), "seed_id")
+                .select("query_id", F.concat_ws(" ", F.coalesce("title_raw", F.lit("")),
+                                                F.coalesce("topic", F.lit(""))).alias("text")))
+    terms = textsearch.seed_terms_from_texts(own.unionByName(fallback), cstats)
+    allowed = similar.select("query_id", F.col("id").alias("id_video"))
+    return textsearch.more_like_this(cstats, terms, allowed_groups=allowed, doc_groups=cdocs.select("id", "id_video"))
+
+
+def similar_comments_for_comment(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments on videos similar to a seed comment's video that resemble its text, the seed excluded."""
+    t = loaded(spark, folder)
+    videos = t.videos
+    vstats = textsearch.term_stats(documents.video_documents(
+        videos, vectors.attach_video_vectors(videos, read_table(spark, folder, "video_vectors"))),
+        textsearch.VIDEO_FIELDS)
+    cdocs = comment_documents(spark, folder)
+    cstats = textsearch.term_stats(cdocs, textsearch.COMMENT_FIELDS)
+    seeds = _seed_comments(spark, folder, cdocs)
+    similar = textsearch.similar_in_channel(vstats, videos, seeds.select("query_id", F.col("id_video").alias("seed_id")))
+    terms = textsearch.seed_terms_from_texts(seeds.select("query_id", "text"), cstats)
+    allowed = similar.select("query_id", F.col("id").alias("id_video"))
+    return textsearch.more_like_this(cstats, terms, allowed_groups=allowed, doc_groups=cdocs.select("id", "id_video"),
+                                     exclude=seeds.select("query_id", F.col("seed_id").alias("id")))
