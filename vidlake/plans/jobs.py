@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ..operators import analytics, documents, duplicates, ingest, lookups, textsearch, vectors
+from ..functions.parsing import parse_vector
+from ..operators import analytics, documents, duplicates, ingest, lookups, textsearch, vectors, vectorsearch
+from ..operators.vectorsearch import PLUS_ONE, SearchSpec
 from ..session import fresh_path
 from ..sources.files import read_csv, write_csv_export
 from ..sources.tables import read_table
@@ -299,3 +301,102 @@ def similar_comments_for_comment(spark: SparkSession, folder: str) -> DataFrame:
     allowed = similar.select("query_id", F.col("id").alias("id_video"))
     return textsearch.more_like_this(cstats, terms, allowed_groups=allowed, doc_groups=cdocs.select("id", "id_video"),
                                      exclude=seeds.select("query_id", F.col("seed_id").alias("id")))
+
+
+# ---------------------------------------------------------- vector search
+
+def _request_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    req = read_table(spark, folder, "search_requests")
+    return req.withColumn("qvec", parse_vector(F.col("query_embedding")))
+
+
+def knn_title_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact ten nearest videos by title vector for each request vector."""
+    docs = video_documents(spark, folder).select("id", F.col("title_embedding").alias("vec"))
+    res = vectorsearch.exact_knn(_request_vectors(spark, folder), docs, SearchSpec(k=10))
+    return res.select("query_id", "id", "score", "rank")
+
+
+def approx_knn_title_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate ten nearest videos by title vector within a candidate budget."""
+    docs = video_documents(spark, folder).select("id", F.col("title_embedding").alias("vec"))
+    return vectorsearch.approx_knn(_request_vectors(spark, folder), docs, k=10)
+
+
+def topic_search_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Filtered nearest videos by topic vector; requests without a hit fall back to text search."""
+    docs = video_documents(spark, folder)
+    req = _request_vectors(spark, folder)
+    corpus = docs.select("id", F.col("topic_embedding").alias("vec"), "id_channel", "language")
+    spec = SearchSpec(k=10, optional_filters=[("channel_id", "id_channel"), ("language", "language")])
+    hits = vectorsearch.exact_knn(req, corpus, spec).select("query_id", "id", "score", "rank",
+                                                            F.lit("vector").alias("source"))
+    missing = req.join(hits.select("query_id").distinct(), "query_id", "left_anti")
+    stats = textsearch.term_stats(docs, textsearch.VIDEO_FIELDS)
+    text = textsearch.best_fields_search(stats, missing, {"topic": 2.0, "description": 1.0, "title_raw": 1.0})
+    return hits.unionByName(text.withColumn("source", F.lit("text")))
+
+
+def _seed_comment_vectors(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
+    req = read_table(spark, folder, "search_requests").filter(F.col("seed_comment_id").isNotNull())
+    return req.select("query_id", F.col("seed_comment_id").alias("seed_id")).join(
+        docs.select(F.col("id").alias("seed_id"), F.col("comment_embedding").alias("qvec"), "id_video"), "seed_id")
+
+
+def similar_comments_by_vector(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest comments by stored vector per seed comment; the seed dropped after the top fifty."""
+    docs = comment_documents(spark, folder)
+    seeds = _seed_comment_vectors(spark, folder, docs)
+    corpus = docs.select("id", F.col("comment_embedding").alias("vec"))
+    res = vectorsearch.exact_knn(seeds, corpus, SearchSpec(k=50))
+    return (res.join(seeds.select("query_id", "seed_id"), "query_id").filter(F.col("id") != F.col("seed_id"))
+            .select("query_id", "id", "score", "rank"))
+
+
+def similar_comments_in_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest comments by vector among comments on videos of the seed's channel."""
+    docs = comment_documents(spark, folder)
+    videos = loaded(spark, folder, with_comments=False).videos.select(F.col("id").alias("id_video"), "id_channel")
+    seeds = _seed_comment_vectors(spark, folder, docs).join(videos, "id_video")
+    corpus = docs.select("id", F.col("comment_embedding").alias("vec"), "id_video").join(videos, "id_video")
+    spec = SearchSpec(k=50, required_keys=[("id_channel", "id_channel")])
+    res = vectorsearch.exact_knn(seeds, corpus, spec)
+    return (res.join(seeds.select("query_id", "seed_id"), "query_id").filter(F.col("id") != F.col("seed_id"))
+            .select("query_id", "id", "score", "rank"))
+
+
+def positive_comments_for_topic(spark: SparkSession, folder: str, min_likes: int = 5,
+                                min_sentiment: int = 1) -> DataFrame:
+    """Liked, non-negative comments ranked by cosine to each request vector, with total hits."""
+    docs = comment_documents(spark, folder)
+    qualifying = docs.filter((F.col("like_count") >= min_likes) & (F.col("sentiment_score") >= min_sentiment))
+    corpus = qualifying.select("id", F.col("comment_embedding").alias("vec"))
+    spec = SearchSpec(k=20, score=PLUS_ONE, missing_score=0.0)
+    res = vectorsearch.exact_knn(_request_vectors(spark, folder), corpus, spec)
+    return res.select("query_id", "id", "score", (F.col("score") - 1).alias("similarity"), "rank",
+                      F.col("n_candidates").alias("total_hits"))
+
+
+def nearest_allowed_video(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest other allow-listed video by title vector for each seed video."""
+    docs = video_documents(spark, folder)
+    allowed = lookups.restrict_to_ids(docs, read_table(spark, folder, "video_allow_list"))
+    seeds = _seed_videos(spark, folder).join(
+        docs.select(F.col("id").alias("seed_id"), F.col("title_embedding").alias("qvec")), "seed_id")
+    corpus = allowed.select("id", F.col("title_embedding").alias("vec"))
+    res = vectorsearch.exact_knn(seeds, corpus, SearchSpec(k=1, exclude_col="seed_id"))
+    return res.join(seeds.select("query_id", "seed_id"), "query_id").select(
+        "query_id", "seed_id", F.col("id").alias("neighbour_id"), "score")
+
+
+def paired_comment_sets(spark: SparkSession, folder: str, min_comments: int = 10) -> DataFrame:
+    """Comment vectors of each seed video and its nearest allowed video, when both have enough."""
+    from ..operators import pairs
+    return pairs.paired_comment_sets(nearest_allowed_video(spark, folder), comment_documents(spark, folder),
+                                     min_comments)
+
+
+def project_pairs_2d(spark: SparkSession, folder: str) -> DataFrame:
+    """Joint two-dimensional coordinates of the paired comment vectors."""
+    from ..operators import pairs
+    return pairs.project_2d(paired_comment_sets(spark, folder))
