@@ -20,6 +20,7 @@ budget keeps the nearest by Hamming distance, and the exact score re-ranks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -157,8 +158,8 @@ def _signature_bits(dims: int, n_bits: int, seed: int) -> np.ndarray:
 
 
 def approx_knn(queries: DataFrame, corpus: DataFrame, k: int = 10, budget: int | None = None, n_bands: int = 16,
-               band_bits: int = 6, dims: int = 384, seed: int = 7, qid: str = "query_id", qvec: str = "qvec",
-               cid: str = "id", cvec: str = "vec") -> DataFrame:
+               band_bits: int | None = None, dims: int = 384, seed: int = 7, qid: str = "query_id",
+               qvec: str = "qvec", cid: str = "id", cvec: str = "vec") -> DataFrame:
     """Approximate top-k by cosine within a per-query candidate budget.
 
     Each vector gets ``n_bands * band_bits`` sign bits of random projections
@@ -166,8 +167,19 @@ def approx_knn(queries: DataFrame, corpus: DataFrame, k: int = 10, budget: int |
     with the query: an equi-join on ``(band, bucket)``. Per query the
     ``budget`` candidates closest in Hamming distance over all bits are kept
     (ties by id) and re-ranked by their exact score ``(1 + cos) / 2``.
+
+    Without ``band_bits`` the band width follows from one count of the
+    corpus; a corpus no larger than the budget is searched exactly.
     """
     budget = budget or max(100, 10 * k)
+    if band_bits is None:
+        # Size the buckets from the corpus: about ``budget`` expected collisions per query over all bands.
+        n = corpus.filter(F.col(cvec).isNotNull()).count()
+        if n <= budget:
+            # The whole corpus fits in the budget: every vector is a candidate.
+            exact = exact_knn(queries, corpus, SearchSpec(k=k), qid=qid, qvec=qvec, cid=cid, cvec=cvec)
+            return exact.select("query_id", "id", "score", "rank")
+        band_bits = int(min(24, max(1, round(math.log2(n_bands * n / budget)))))
     n_bits = n_bands * band_bits
     planes = _signature_bits(dims, n_bits, seed)
     weights = (1 << np.arange(band_bits)).astype(np.int64)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import parse_vector
 from ..operators import analytics, documents, duplicates, ingest, lookups, textsearch, vectors, vectorsearch
+from ..operators import graph
 from ..operators.vectorsearch import PLUS_ONE, SearchSpec
+from ..sources import ntriples
 from ..session import fresh_path
 from ..sources.files import read_csv, write_csv_export
 from ..sources.tables import read_table
@@ -400,3 +402,110 @@ def project_pairs_2d(spark: SparkSession, folder: str) -> DataFrame:
     """Joint two-dimensional coordinates of the paired comment vectors."""
     from ..operators import pairs
     return pairs.project_2d(paired_comment_sets(spark, folder))
+
+
+# ---------------------------------------------------------- knowledge graph
+
+def _built_triples(spark: SparkSession, folder: str) -> DataFrame:
+    t = loaded(spark, folder)
+    return graph.build_triples(t.channels, t.categories, t.videos, t.comments)
+
+
+def build_graph_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded tables as typed triples per entity graph, written as N-Triples and read back."""
+    path = fresh_path(spark, "graph-triples")
+    ntriples.write_triples(_built_triples(spark, folder), path)
+    triples, _ = ntriples.read_triples(spark, path)
+    return triples.select(*ntriples.TRIPLE_COLUMNS)
+
+
+def _kg_dump(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    lines = read_table(spark, folder, "kg_lines").unionByName(read_table(spark, folder, "kg_ref_lines"))
+    return ntriples.parse_lines(lines)
+
+
+def load_kg_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Knowledge-graph lines parsed into a set of triples; malformed lines quarantined."""
+    return _kg_dump(spark, folder)[0].select(*ntriples.TRIPLE_COLUMNS)
+
+
+def load_kg_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Knowledge-graph lines that do not parse, with graph and line number."""
+    return _kg_dump(spark, folder)[1]
+
+
+def _graphs(spark: SparkSession, folder: str):
+    kg = load_kg_dump(spark, folder)
+    channel_graph = kg.filter(F.col("graph") == "channel")
+    external = kg.filter(F.col("graph") == "external")
+    local = _built_triples(spark, folder).unionByName(channel_graph)
+    return local, channel_graph, external
+
+
+def channel_entity_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Local channels linked to external entities, with the channel name."""
+    local, _, _ = _graphs(spark, folder)
+    return graph.channel_entity_links(local)
+
+
+def top_commented_videos_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most commented videos of the graph with title and channel name."""
+    return graph.top_commented_videos(_built_triples(spark, folder))
+
+
+def videos_per_channel_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Video count per channel name in the graph, top ten."""
+    return graph.videos_per_channel(_built_triples(spark, folder))
+
+
+def top_video_per_channel_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's most viewed videos per named category, ties kept."""
+    return graph.top_video_per_channel_category(_built_triples(spark, folder))
+
+
+def linked_properties(spark: SparkSession, folder: str) -> DataFrame:
+    """External predicates describing the entities channels are linked to."""
+    _, channel_graph, external = _graphs(spark, folder)
+    return graph.linked_properties(channel_graph, external)
+
+
+def linked_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """English label and description of each linked external entity."""
+    local, _, external = _graphs(spark, folder)
+    return graph.linked_labels(graph.channel_entity_links(local, prefix=None), external)
+
+
+def creator_nationality(spark: SparkSession, folder: str) -> DataFrame:
+    """Person behind each linked channel and their nationality."""
+    local, _, external = _graphs(spark, folder)
+    return graph.creator_nationality(graph.channel_entity_links(local), external)
+
+
+def subscribers_by_continent(spark: SparkSession, folder: str) -> DataFrame:
+    """Linked channels and their subscribers per continent group."""
+    local, _, external = _graphs(spark, folder)
+    return graph.subscribers_by_continent(graph.channel_entity_links(local), local, external)
+
+
+def top_video_by_category_continent(spark: SparkSession, folder: str) -> DataFrame:
+    """Most viewed video per continent group and category."""
+    local, _, external = _graphs(spark, folder)
+    return graph.top_video_by_category_continent(local, graph.channel_entity_links(local), external)
+
+
+def like_view_ratio_by_birth(spark: SparkSession, folder: str) -> DataFrame:
+    """Maximum likes over maximum views per linked channel with a known birth date."""
+    local, _, external = _graphs(spark, folder)
+    return graph.like_view_ratio_by_birth(graph.channel_entity_links(local), local, external)
+
+
+def creator_universities(spark: SparkSession, folder: str) -> DataFrame:
+    """Universities of linked entities or their creators, with English names."""
+    local, _, external = _graphs(spark, folder)
+    return graph.creator_attribute(graph.channel_entity_links(local), external, graph.UNIVERSITY, "university", True)
+
+
+def creator_handles(spark: SparkSession, folder: str) -> DataFrame:
+    """Social handles of linked entities or their creators."""
+    local, _, external = _graphs(spark, folder)
+    return graph.creator_attribute(graph.channel_entity_links(local), external, graph.HANDLE, "handle", False)
