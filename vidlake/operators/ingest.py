@@ -109,6 +109,11 @@ def video_topics(video_api: DataFrame, summaries: DataFrame, max_chars: int = TO
     first_title = pick_per_key(
         video_api.filter(F.col("id").isNotNull()).select("id", "fetched_at", F.col("snippet.title").alias("title")),
         "id", ["fetched_at"], ["title"], latest=False)
+    return topics_from_titles(first_title, summaries, max_chars)
+
+
+def topics_from_titles(first_title: DataFrame, summaries: DataFrame, max_chars: int = TOPIC_MAX_CHARS) -> DataFrame:
+    """Topic per ``(id, title)`` row: the latest cleaned summary, else the title, cut to ``max_chars``."""
     latest = pick_per_key(summaries.select(F.col("video_id").alias("id"), "generated_at", "summary"),
                           "id", ["generated_at", "summary"], ["summary"], latest=True)
     joined = first_title.join(latest, "id", "left")

@@ -30,11 +30,15 @@ def pick_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column
 
     Ties on ``order`` fall to the payload columns in the given order, so the
     result never depends on input order. Null sorts lowest in the comparison.
+    Ordering columns named by string are returned too, so that a picked table
+    can be merged again with the same rule.
     """
     keys = [key] if isinstance(key, str) else list(key)
     payload = [c for c in (payload or df.columns) if c not in keys]
     picked = (F.max if latest else F.min)(_order_struct(order, payload)).alias("__pick")
-    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"__pick.{c}").alias(c) for c in payload])
+    extra = [F.col(f"__pick.__o{i}").alias(c) for i, c in enumerate(order)
+             if isinstance(c, str) and c not in payload and c not in keys]
+    return df.groupBy(*keys).agg(picked).select(*keys, *extra, *[F.col(f"__pick.{c}").alias(c) for c in payload])
 
 
 def upsert(target: DataFrame | None, batch: DataFrame, key: str, order: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:

@@ -34,6 +34,9 @@ def project_2d(pairs: DataFrame, vector: str = "comment_embedding") -> DataFrame
     matrix reaches the driver.
     """
     rows = pairs.withColumn("__v", array_to_vector(F.col(vector)))
+    if rows.isEmpty():
+        return rows.select("query_id", "role", "id_video", "id", F.lit(None).cast("double").alias("x"),
+                           F.lit(None).cast("double").alias("y"))
     model = PCA(k=2, inputCol="__v", outputCol="__p").fit(rows)
     out = model.transform(rows).withColumn("__a", vector_to_array("__p"))
     return out.select("query_id", "role", "id_video", "id", F.col("__a")[0].alias("x"), F.col("__a")[1].alias("y"))

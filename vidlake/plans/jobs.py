@@ -14,30 +14,30 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import parse_vector
 from ..operators import analytics, documents, duplicates, ingest, lookups, textsearch, vectors, vectorsearch
-from ..operators import graph
+from ..operators import enrich, graph
 from ..operators.vectorsearch import PLUS_ONE, SearchSpec
 from ..sources import ntriples
 from ..session import fresh_path
 from ..sources.files import read_csv, write_csv_export
 from ..sources.tables import read_table
-from .loads import loaded
+from .loads import catalog, loaded
 
 
 # ----------------------------------------------------------------- loads
 
 def ingest_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Category table from the fetched category list, last write wins per id."""
-    return ingest.load_categories(read_table(spark, folder, "category_feed"))
+    return catalog(spark, folder).categories
 
 
 def ingest_channels(spark: SparkSession, folder: str) -> DataFrame:
     """Channel table: bad records quarantined, last write wins per id."""
-    return ingest.load_channels(read_table(spark, folder, "channel_feed"))
+    return catalog(spark, folder).channels
 
 
 def video_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Topic per fetched video: latest summary without prompt echoes, else the title."""
-    return ingest.video_topics(read_table(spark, folder, "video_api"), read_table(spark, folder, "video_summaries"))
+    return catalog(spark, folder).topics
 
 
 def ingest_videos(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,9 +62,8 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_channel_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requested channel keys resolved to loaded channel ids."""
-    return ingest.resolve_channel_requests(
-        read_table(spark, folder, "channel_requests"),
-        ingest.load_channels_with_handles(read_table(spark, folder, "channel_feed")))
+    return ingest.resolve_channel_requests(read_table(spark, folder, "channel_requests"),
+                                           catalog(spark, folder).channels_with_handles)
 
 
 # ------------------------------------------------------------ statistics
@@ -145,29 +144,24 @@ def allowed_videos(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_video_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """First exported vector row per loaded video, malformed fields nulled."""
-    return vectors.attach_video_vectors(loaded(spark, folder, with_comments=False).videos,
-                                        read_table(spark, folder, "video_vectors"))
+    return catalog(spark, folder).video_vectors
 
 
 def attach_comment_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """First exported vector row per loaded comment, malformed vectors nulled."""
-    return vectors.attach_comment_vectors(loaded(spark, folder).comments, read_table(spark, folder, "comment_vectors"))
+    return catalog(spark, folder).comment_vectors
 
 
 def video_documents(spark: SparkSession, folder: str) -> DataFrame:
-    videos = loaded(spark, folder, with_comments=False).videos
-    vecs = vectors.attach_video_vectors(videos, read_table(spark, folder, "video_vectors"))
-    return documents.video_documents(videos, vecs)
+    return catalog(spark, folder).video_documents
 
 
 def comment_documents(spark: SparkSession, folder: str) -> DataFrame:
-    comments = loaded(spark, folder).comments
-    vecs = vectors.attach_comment_vectors(comments, read_table(spark, folder, "comment_vectors"))
-    return documents.comment_documents(comments, vecs)
+    return catalog(spark, folder).comment_documents
 
 
 def channel_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return documents.channel_documents(ingest.load_channels(read_table(spark, folder, "channel_feed")))
+    return documents.channel_documents(catalog(spark, folder).channels)
 
 
 def _publish(spark: SparkSession, docs: DataFrame, name: str) -> DataFrame:
@@ -202,11 +196,11 @@ def export_comment_files(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ text search
 
 def _video_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return textsearch.term_stats(video_documents(spark, folder), textsearch.VIDEO_FIELDS)
+    return catalog(spark, folder).video_term_stats
 
 
 def _comment_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return textsearch.term_stats(comment_documents(spark, folder), textsearch.COMMENT_FIELDS)
+    return catalog(spark, folder).comment_term_stats
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
@@ -256,7 +250,7 @@ def _seed_comments(spark: SparkSession, folder: str, docs: DataFrame) -> DataFra
 def more_like_this_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Comments best matching each seed comment's most distinctive terms."""
     docs = comment_documents(spark, folder)
-    stats = textsearch.term_stats(docs, textsearch.COMMENT_FIELDS)
+    stats = _comment_stats(spark, folder)
     seeds = _seed_comments(spark, folder, docs)
     terms = textsearch.seed_terms_from_texts(seeds.select("query_id", "text"), stats)
     return textsearch.more_like_this(stats, terms)
@@ -266,11 +260,9 @@ def similar_comments_for_video(spark: SparkSession, folder: str, max_seed_commen
     """Comments on a seed video's similar videos that resemble its own comments (or its title and topic)."""
     t = loaded(spark, folder)
     videos = t.videos
-    vstats = textsearch.term_stats(documents.video_documents(
-        videos, vectors.attach_video_vectors(videos, read_table(spark, folder, "video_vectors"))),
-        textsearch.VIDEO_FIELDS)
+    vstats = _video_stats(spark, folder)
     cdocs = comment_documents(spark, folder)
-    cstats = textsearch.term_stats(cdocs, textsearch.COMMENT_FIELDS)
+    cstats = _comment_stats(spark, folder)
     seeds = _seed_videos(spark, folder)
     similar = textsearch.similar_in_channel(vstats, videos, seeds)
     has_similar = similar.select("query_id").distinct()
@@ -292,11 +284,9 @@ def similar_comments_for_comment(spark: SparkSession, folder: str) -> DataFrame:
     """Comments on videos similar to a seed comment's video that resemble its text, the seed excluded."""
     t = loaded(spark, folder)
     videos = t.videos
-    vstats = textsearch.term_stats(documents.video_documents(
-        videos, vectors.attach_video_vectors(videos, read_table(spark, folder, "video_vectors"))),
-        textsearch.VIDEO_FIELDS)
+    vstats = _video_stats(spark, folder)
     cdocs = comment_documents(spark, folder)
-    cstats = textsearch.term_stats(cdocs, textsearch.COMMENT_FIELDS)
+    cstats = _comment_stats(spark, folder)
     seeds = _seed_comments(spark, folder, cdocs)
     similar = textsearch.similar_in_channel(vstats, videos, seeds.select("query_id", F.col("id_video").alias("seed_id")))
     terms = textsearch.seed_terms_from_texts(seeds.select("query_id", "text"), cstats)
@@ -334,7 +324,7 @@ def topic_search_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
     hits = vectorsearch.exact_knn(req, corpus, spec).select("query_id", "id", "score", "rank",
                                                             F.lit("vector").alias("source"))
     missing = req.join(hits.select("query_id").distinct(), "query_id", "left_anti")
-    stats = textsearch.term_stats(docs, textsearch.VIDEO_FIELDS)
+    stats = _video_stats(spark, folder)
     text = textsearch.best_fields_search(stats, missing, {"topic": 2.0, "description": 1.0, "title_raw": 1.0})
     return hits.unionByName(text.withColumn("source", F.lit("text")))
 
@@ -407,8 +397,7 @@ def project_pairs_2d(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------- knowledge graph
 
 def _built_triples(spark: SparkSession, folder: str) -> DataFrame:
-    t = loaded(spark, folder)
-    return graph.build_triples(t.channels, t.categories, t.videos, t.comments)
+    return catalog(spark, folder).built_triples
 
 
 def build_graph_triples(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,27 +408,19 @@ def build_graph_triples(spark: SparkSession, folder: str) -> DataFrame:
     return triples.select(*ntriples.TRIPLE_COLUMNS)
 
 
-def _kg_dump(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    lines = read_table(spark, folder, "kg_lines").unionByName(read_table(spark, folder, "kg_ref_lines"))
-    return ntriples.parse_lines(lines)
-
-
 def load_kg_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Knowledge-graph lines parsed into a set of triples; malformed lines quarantined."""
-    return _kg_dump(spark, folder)[0].select(*ntriples.TRIPLE_COLUMNS)
+    return catalog(spark, folder).kg_triples
 
 
 def load_kg_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Knowledge-graph lines that do not parse, with graph and line number."""
-    return _kg_dump(spark, folder)[1]
+    return catalog(spark, folder).kg_rejects
 
 
 def _graphs(spark: SparkSession, folder: str):
-    kg = load_kg_dump(spark, folder)
-    channel_graph = kg.filter(F.col("graph") == "channel")
-    external = kg.filter(F.col("graph") == "external")
-    local = _built_triples(spark, folder).unionByName(channel_graph)
-    return local, channel_graph, external
+    c = catalog(spark, folder)
+    return c.local_graph, c.channel_graph, c.external_graph
 
 
 def channel_entity_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -509,3 +490,113 @@ def creator_handles(spark: SparkSession, folder: str) -> DataFrame:
     """Social handles of linked entities or their creators."""
     local, _, external = _graphs(spark, folder)
     return graph.creator_attribute(graph.channel_entity_links(local), external, graph.HANDLE, "handle", False)
+
+
+# ------------------------------------------------------------- enrichment
+
+def embed_texts(spark: SparkSession, folder: str, model_factory=None) -> DataFrame:
+    """Sentence vectors of video titles, descriptions and topics, comment texts and request texts.
+
+    One row per (source, id): source names the embedded field. Each distinct
+    text is embedded once.
+    """
+    t = loaded(spark, folder, with_comments=False)
+    topics = t.topics
+    items = ingest.video_items(read_table(spark, folder, "video_api"))
+    first = (items.filter(F.col("id").isNotNull())
+             .groupBy("id").agg(F.min(F.struct("fetched_at", "title", "description")).alias("f"))
+             .select("id", "f.title", "f.description").join(topics, "id", "left"))
+    comments = read_table(spark, folder, "comment_feed").filter(F.col("id").isNotNull())
+    comments = comments.groupBy("id").agg(F.min(F.struct("export_seq", "text")).alias("f")).select("id", "f.text")
+    requests = read_table(spark, folder, "search_requests")
+    texts = (first.select(F.lit("video_title").alias("source"), "id", F.col("title").alias("text"))
+             .unionByName(first.select(F.lit("video_description").alias("source"), "id",
+                                       F.col("description").alias("text")))
+             .unionByName(first.select(F.lit("video_topic").alias("source"), "id", F.col("topic").alias("text")))
+             .unionByName(comments.select(F.lit("comment").alias("source"), "id", "text"))
+             .unionByName(requests.select(F.lit("query").alias("source"), F.col("query_id").cast("string").alias("id"),
+                                          F.col("query_text").alias("text"))))
+    return enrich.embed_column(texts, "text", model_factory).select("source", "id", "embedding")
+
+
+def embed_missing_comment_vectors(spark: SparkSession, folder: str, model_factory=None) -> DataFrame:
+    """Every loaded comment with a vector: the stored one, else its text embedded."""
+    docs = comment_documents(spark, folder)
+    missing = docs.filter(F.col("comment_embedding").isNull()).select("id", "text")
+    embedded = enrich.embed_column(missing, "text", model_factory).select(
+        "id", F.col("embedding").alias("comment_embedding"), F.lit("embedded").alias("vector_source"))
+    stored = docs.filter(F.col("comment_embedding").isNotNull()).select(
+        "id", "comment_embedding", F.lit("stored").alias("vector_source"))
+    return stored.unionByName(embedded)
+
+
+def score_comment_sentiment(spark: SparkSession, folder: str, model_factory=None) -> DataFrame:
+    """Five-label sentiment of each exported comment row, mapped to 1..5."""
+    feed = read_table(spark, folder, "comment_feed").select("id", "export_seq", "text")
+    return enrich.sentiment_score(feed, "text", model_factory).select("id", "export_seq", "sentiment_label",
+                                                                      "sentiment_score")
+
+
+def label_comment_sentiment(spark: SparkSession, folder: str, model_factory=None) -> DataFrame:
+    """Second sentiment label of each exported comment row, from its first 512 characters."""
+    feed = read_table(spark, folder, "comment_feed").select("id", "export_seq", "text")
+    return enrich.sentiment_label(feed, "text", model_factory).select("id", "export_seq", "sentiment_label")
+
+
+def summarize_videos(spark: SparkSession, folder: str, model_factory=None) -> DataFrame:
+    """A short deterministic summary per fetched video from its title and description."""
+    items = ingest.video_items(read_table(spark, folder, "video_api")).filter(F.col("id").isNotNull())
+    first = items.groupBy("id").agg(F.min(F.struct("fetched_at", "title", "description")).alias("f")).select(
+        "id", "f.title", "f.description")
+    return enrich.summarize(first, "title", "description", model_factory).select("id", "summary")
+
+
+# --------------------------------------------------------------- streams
+
+def _stream_run(spark: SparkSession, name: str):
+    from ..streaming.loads import StreamRun
+    return StreamRun(fresh_path(spark, name))
+
+
+def stream_video_inserts(spark: SparkSession, folder: str) -> DataFrame:
+    """Video items streamed into the video table in micro-batches, first write wins."""
+    from ..streaming import loads as streams
+    channels = catalog(spark, folder).channels
+    return streams.video_stream(spark, f"{folder.rstrip('/')}/video_api.parquet", channels,
+                                read_table(spark, folder, "video_summaries"), _stream_run(spark, "video-stream"))
+
+
+def stream_comment_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The comment export streamed into the comment table in micro-batches, first write wins."""
+    from ..streaming import loads as streams
+    videos = loaded(spark, folder, with_comments=False).videos
+    return streams.comment_stream(spark, f"{folder.rstrip('/')}/comment_feed.parquet", videos,
+                                  _stream_run(spark, "comment-stream"))
+
+
+def stream_channel_upserts(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel feed applied as a stream of upserts, last write wins."""
+    from ..streaming import loads as streams
+    return streams.channel_stream(spark, f"{folder.rstrip('/')}/channel_feed.parquet",
+                                  _stream_run(spark, "channel-stream"))
+
+
+def stream_duplicate_comment_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicate-comment groups maintained while the comment export streams in."""
+    from ..streaming import loads as streams
+    from ..streaming.state_table import VersionedTable
+    videos = loaded(spark, folder, with_comments=False).videos
+    run = _stream_run(spark, "comment-group-stream")
+    groups_root = f"{run.root}/groups"
+    streams.comment_stream(spark, f"{folder.rstrip('/')}/comment_feed.parquet", videos, run,
+                           groups_root=groups_root)
+    out = VersionedTable(spark, groups_root).read()
+    return out.select(*duplicates.GROUP_COLUMNS)
+
+
+# ------------------------------------------------------------- whole load
+
+def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every load from raw feeds to tables, documents and triples into a new folder."""
+    from .refresh import refresh_all as run
+    return run(spark, folder, fresh_path(spark, "refresh"))

@@ -1,19 +1,168 @@
-"""Loaded tables of one feed folder, built lazily and shared by the jobs."""
+"""Loaded tables of one feed folder, shared by the jobs.
+
+``catalog(spark, folder)`` builds the loaded tables and the search and graph
+tables derived from them once, and keeps them as reliable checkpoints in the
+session's shared checkpoint folder. Every job then reads those tables, as a
+production pipeline reads its written tables, instead of re-deriving them
+from the raw feeds; lineage stays short, and a lost executor recomputes from
+the checkpoint files rather than from the feeds. The catalog is keyed by a
+fingerprint of the feed files (name, size, modification time), so changed
+feeds are loaded afresh.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators import documents, graph, ingest, textsearch, vectors
 from ..operators.ingest import LoadedTables, load_all
+from ..session import work_dir
+from ..sources import ntriples
 from ..sources.tables import read_table
 
+_CATALOGS: dict = {}
+
 
 def session_tz(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone") or "UTC"
 
 
+def _fingerprint(spark: SparkSession, folder: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return ()
+    return tuple(sorted((str(s.getPath().getName()), int(s.getLen()), int(s.getModificationTime()))
+                        for s in fs.listStatus(path)))
+
+
+class FeedCatalog:
+    """Lazily built, checkpointed tables of one feed folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._tables: dict[str, DataFrame] = {}
+
+    def feed(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.folder, name)
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._tables:
+            work_dir(self.spark)
+            self._tables[name] = build().checkpoint(eager=True)
+        return self._tables[name]
+
+    # ------------------------------------------------------------ loads
+    @property
+    def categories(self) -> DataFrame:
+        return self._get("categories", lambda: ingest.load_categories(self.feed("category_feed")))
+
+    @property
+    def channels_with_handles(self) -> DataFrame:
+        return self._get("channels_with_handles",
+                         lambda: ingest.load_channels_with_handles(self.feed("channel_feed")))
+
+    @property
+    def channels(self) -> DataFrame:
+        return self.channels_with_handles.select(*ingest.CHANNEL_COLUMNS)
+
+    @property
+    def topics(self) -> DataFrame:
+        return self._get("topics", lambda: ingest.video_topics(self.feed("video_api"), self.feed("video_summaries")))
+
+    @property
+    def videos(self) -> DataFrame:
+        return self._get("videos", lambda: ingest.load_videos(self.feed("video_api"), self.topics, self.channels,
+                                                              session_tz=session_tz(self.spark)))
+
+    @property
+    def comments(self) -> DataFrame:
+        return self._get("comments", lambda: ingest.load_comments(self.feed("comment_feed"), self.videos))
+
+    def loaded(self, with_comments: bool = True) -> LoadedTables:
+        feeds = {n: self.feed(n) for n in ("category_feed", "channel_feed", "video_api", "video_summaries")}
+        if with_comments:
+            feeds["comment_feed"] = self.feed("comment_feed")
+        return LoadedTables(self.categories, self.channels, self.topics, self.videos,
+                            self.comments if with_comments else None, feeds)
+
+    # ------------------------------------------------------------ documents
+    @property
+    def video_vectors(self) -> DataFrame:
+        return self._get("video_vectors", lambda: vectors.attach_video_vectors(self.videos, self.feed("video_vectors")))
+
+    @property
+    def comment_vectors(self) -> DataFrame:
+        return self._get("comment_vectors",
+                         lambda: vectors.attach_comment_vectors(self.comments, self.feed("comment_vectors")))
+
+    @property
+    def video_documents(self) -> DataFrame:
+        return self._get("video_documents", lambda: documents.video_documents(self.videos, self.video_vectors))
+
+    @property
+    def comment_documents(self) -> DataFrame:
+        return self._get("comment_documents", lambda: documents.comment_documents(self.comments, self.comment_vectors))
+
+    # ------------------------------------------------------------ postings
+    @property
+    def video_term_stats(self) -> DataFrame:
+        return self._get("video_term_stats",
+                         lambda: textsearch.term_stats(self.video_documents, textsearch.VIDEO_FIELDS))
+
+    @property
+    def comment_term_stats(self) -> DataFrame:
+        return self._get("comment_term_stats",
+                         lambda: textsearch.term_stats(self.comment_documents, textsearch.COMMENT_FIELDS))
+
+    # ------------------------------------------------------------ graphs
+    @property
+    def built_triples(self) -> DataFrame:
+        return self._get("built_triples", lambda: graph.build_triples(self.channels, self.categories, self.videos,
+                                                                      self.comments))
+
+    def _kg(self) -> tuple[DataFrame, DataFrame]:
+        lines = self.feed("kg_lines").unionByName(self.feed("kg_ref_lines"))
+        return ntriples.parse_lines(lines)
+
+    @property
+    def kg_triples(self) -> DataFrame:
+        return self._get("kg_triples", lambda: self._kg()[0].select(*ntriples.TRIPLE_COLUMNS))
+
+    @property
+    def kg_rejects(self) -> DataFrame:
+        return self._get("kg_rejects", lambda: self._kg()[1])
+
+    @property
+    def channel_graph(self) -> DataFrame:
+        return self.kg_triples.filter(F.col("graph") == "channel")
+
+    @property
+    def external_graph(self) -> DataFrame:
+        return self.kg_triples.filter(F.col("graph") == "external")
+
+    @property
+    def local_graph(self) -> DataFrame:
+        return self._get("local_graph", lambda: self.built_triples.unionByName(self.channel_graph))
+
+
+def catalog(spark: SparkSession, folder: str) -> FeedCatalog:
+    """The catalog of ``folder`` for this Spark application (rebuilt when the feed files change)."""
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), _fingerprint(spark, folder))
+    if key not in _CATALOGS:
+        _CATALOGS[key] = FeedCatalog(spark, folder)
+    return _CATALOGS[key]
+
+
 def loaded(spark: SparkSession, folder: str, with_comments: bool = True) -> LoadedTables:
     """Categories, channels, topics, videos and (optionally) comments of a feed folder."""
+    return catalog(spark, folder).loaded(with_comments)
+
+
+def load_from_feeds(spark: SparkSession, folder: str, with_comments: bool = True) -> LoadedTables:
+    """The same tables as one lazy plan from the raw feeds, without checkpoints."""
     feeds = {name: read_table(spark, folder, name)
              for name in ("category_feed", "channel_feed", "video_api", "video_summaries")}
     comment_feed = read_table(spark, folder, "comment_feed") if with_comments else None

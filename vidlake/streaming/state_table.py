@@ -1,0 +1,47 @@
+"""A keyed table that micro-batches merge into, idempotently and restartably.
+
+Each batch writes a complete new version named after its batch id and then
+moves a marker to it. A batch that is replayed after a failure finds its
+version already committed and does nothing; a batch that failed half-way
+left no marker, so its partial files are ignored and overwritten. The merge
+itself is a commutative, idempotent aggregate (``min``/``max`` of an
+ordering struct per key), so the final table does not depend on how the
+input was cut into batches or in which order they came.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ..sources import fs
+
+
+class VersionedTable:
+    MARKER = "_CURRENT"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def current(self) -> str | None:
+        text = fs.read_marker(self.spark, f"{self.root}/{self.MARKER}")
+        return text.strip() if text else None
+
+    def read(self) -> DataFrame | None:
+        v = self.current()
+        return self.spark.read.parquet(f"{self.root}/{v}") if v else None
+
+    def committed_batch(self) -> int:
+        v = self.current()
+        return int(v.split("=")[1]) if v else -1
+
+    def commit(self, batch_id: int, merge: Callable[[DataFrame | None], DataFrame]) -> bool:
+        """Write ``merge(current)`` as the version of ``batch_id``; skip replayed batches."""
+        if batch_id <= self.committed_batch():
+            return False
+        version = f"batch={batch_id:012d}"
+        merged = merge(self.read())
+        merged.write.mode("overwrite").parquet(f"{self.root}/{version}")
+        fs.write_marker(self.spark, f"{self.root}/{self.MARKER}", version)
+        return True
