@@ -108,11 +108,10 @@ def seed_terms_from_texts(seed_texts: DataFrame, stats: DataFrame, max_terms: in
     tf = (seed_texts.select("query_id", F.explode(tokens(F.col("text"))).alias("term"))
           .groupBy("query_id", "term").agg(F.count("*").alias("tf")))
     term_df = st.groupBy("term").agg(F.max("df").alias("df"))
-    n_docs = st.groupBy("field").agg(F.max("n_docs").alias("n_docs"))
-    # ``n_docs`` holds one row per field, so broadcasting it is bounded.
-    weighted = (tf.join(term_df, "term", "left").withColumn("field", F.lit(field))
-                .join(F.broadcast(n_docs), "field"))
-    weighted = weighted.withColumn("w", mlt_weight(F.col("tf"), F.coalesce(F.col("df"), F.lit(0)), F.col("n_docs")))
+    # The corpus size is one number: a scalar subquery, evaluated once, not a join.
+    n_docs = st.select(F.max("n_docs")).scalar()
+    weighted = tf.join(term_df, "term", "left")
+    weighted = weighted.withColumn("w", mlt_weight(F.col("tf"), F.coalesce(F.col("df"), F.lit(0)), n_docs))
     w = Window.partitionBy("query_id").orderBy(F.col("w").desc(), F.col("term").asc())
     kept = weighted.withColumn("k", F.row_number().over(w)).filter(F.col("k") <= max_terms)
     counts = kept.groupBy("query_id").agg(F.count("*").alias("m"))
