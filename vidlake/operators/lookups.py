@@ -10,9 +10,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _positions(df: DataFrame, group: str, order: str) -> DataFrame:
-    w = Window.partitionBy(group).orderBy(order)
-    return df.withColumn("position", F.row_number().over(w).cast("int"))
+def _positions(df: DataFrame, group: str, order: str, out: str = "position") -> DataFrame:
+    """1-based position of each row within its group, by ``order``, without one task per group.
+
+    A plain ``row_number`` window would sort a whole group in one task, and a
+    request for the hottest video would hold a large share of all comments.
+    Instead the rows are range-partitioned on ``(group, order)``, so a large
+    group spans many partitions in order; each partition numbers its rows,
+    and a small table of per-partition counts gives every partition its
+    offset within the group. The range split is checkpointed, so both uses
+    see the same partitions.
+    """
+    spark = df.sparkSession
+    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = df.repartitionByRange(n, group, order).withColumn("__pid", F.spark_partition_id()).checkpoint()
+    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__pid", group).orderBy(order)))
+    counts = ranged.groupBy("__pid", group).agg(F.count("*").alias("__n"))
+    before = Window.partitionBy(group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pid", group, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    numbered = local.join(offsets, ["__pid", group])
+    return numbered.withColumn(out, (F.col("__off") + F.col("__local")).cast("int")).drop("__pid", "__local", "__off")
 
 
 def videos_of_request_channels(requests: DataFrame, videos: DataFrame) -> DataFrame:

@@ -45,8 +45,10 @@ class SearchSpec:
     required_keys: Sequence[tuple[str, str]] = ()      # (query column, corpus column) that must be equal
     exclude_col: str | None = None                     # query column holding an id the results must not contain
     missing_score: float | None = None                 # score of candidates without a vector; None = not candidates
-    corpus_blocks: int | None = None
-    query_blocks: int = 1
+    corpus_blocks: int | None = None                   # None: sized from the corpus count
+    query_blocks: int | None = None                    # None: sized from the query count
+    corpus_rows_per_block: int = 20000
+    query_rows_per_block: int = 1000
 
 
 def _to_matrix(series: pd.Series) -> np.ndarray:
@@ -112,11 +114,17 @@ def exact_knn(queries: DataFrame, corpus: DataFrame, spec: SearchSpec, qid: str
     """Per query the ``spec.k`` best candidates: ``(query_id, id, score, rank, n_candidates)``.
 
     ``n_candidates`` is the number of candidates the query was scored against
-    (over all blocks), the same on every row of the query.
+    (over all blocks), the same on every row of the query. Unless given, the
+    block counts follow from one count of each side, so that a block holds
+    at most ``corpus_rows_per_block`` (``query_rows_per_block``) rows on
+    average and a task scores at most their product.
     """
-    spark = queries.sparkSession
-    cb = spec.corpus_blocks or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    qb = max(1, spec.query_blocks)
+    cb, qb = spec.corpus_blocks, spec.query_blocks
+    if cb is None:
+        # Blocks of a bounded number of rows keep each task's matrix product the same size at any scale.
+        cb = max(1, math.ceil(corpus.count() / spec.corpus_rows_per_block))
+    if qb is None:
+        qb = max(1, math.ceil(queries.filter(F.col(qvec).isNotNull()).count() / spec.query_rows_per_block))
     opt_q = [q for q, _ in spec.optional_filters]
     opt_c = [c for _, c in spec.optional_filters]
     req_q = [q for q, _ in spec.required_keys]
