@@ -362,3 +362,17 @@ def flatten_channel_resources(raw: DataFrame) -> DataFrame:
         F.col("snippet.thumbnails.high.url").alias("banner"),
         F.col("snippet.customUrl").alias("custom_url"),
     )
+
+
+def flatten_categories(raw: DataFrame) -> DataFrame:
+    """Category API responses ``{items: [{id, snippet{title, assignable, channelId}}]}`` to category rows.
+
+    A missing ``assignable`` is false, like an unset flag.
+    """
+    items = raw.select(F.explode("items").alias("item"))
+    return items.select(
+        F.col("item.id").alias("id"),
+        F.col("item.snippet.title").alias("title"),
+        F.coalesce(F.col("item.snippet.assignable"), F.lit(False)).alias("assignable"),
+        F.col("item.snippet.channelId").alias("channel_id"),
+    )

@@ -32,7 +32,7 @@ def read_json_records(spark: SparkSession, path: str | Sequence[str], schema: St
 def read_keyed_json(spark: SparkSession, path: str | Sequence[str], value_schema: StructType,
                     key_column: str = "lookup_name") -> DataFrame:
     """A JSON object ``{name: record}`` per file to one row per entry, the name kept as a column."""
-    text = spark.read.option("wholetext", "true").text(path)
+    text = spark.read.text(path, wholetext=True)
     entries = F.from_json(F.col("value"), f"map<string, {value_schema.simpleString()}>")
     return (text.select(F.explode(entries).alias(key_column, "record"))
             .select(key_column, *[F.col(f"record.{f.name}").alias(f.name) for f in value_schema.fields]))
