@@ -66,3 +66,21 @@ def test_document_store_replaces_by_id(spark, scratch):
     assert sorted(map(tuple, store.read().collect())) == [("a", 1), ("b", 20), ("c", 30)]
     store.publish(second)
     assert sorted(map(tuple, store.read().collect())) == [("a", 1), ("b", 20), ("c", 30)]
+
+
+def test_video_stream_keeps_the_earliest_fetch_arriving_last(spark, scratch, data_root):
+    feed = spark.read.parquet(os.path.join(data_root, "odd", "video_api.parquet"))
+    channels = ingest.load_channels(spark.read.parquet(os.path.join(data_root, "odd", "channel_feed.parquet")))
+    summaries = spark.read.parquet(os.path.join(data_root, "odd", "video_summaries.parquet"))
+    src = os.path.join(scratch, "videos")
+    # Latest fetches first, earliest last, one file per micro-batch.
+    with_s = feed.withColumn("__s", F.unix_micros(F.col("fetched_at").cast("timestamp")))
+    mid = with_s.approxQuantile("__s", [0.5], 0.0)[0]
+    with_s.filter(F.col("__s") > mid).drop("__s").coalesce(1).write.mode("append").parquet(src)
+    with_s.filter(F.col("__s") <= mid).drop("__s").coalesce(1).write.mode("append").parquet(src)
+    run = streams.StreamRun(os.path.join(scratch, "run"))
+    streamed = streams.video_stream(spark, src, channels, summaries, run, max_files_per_trigger=1)
+    topics = ingest.video_topics(feed, summaries)
+    batch = ingest.load_videos(feed, topics, channels)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    assert len([n for n in os.listdir(os.path.join(run.rejects)) if n.startswith("batch=")]) == 2
