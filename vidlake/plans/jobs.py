@@ -1,25 +1,27 @@
 """Jobs over a feed folder: each takes ``(spark, folder)`` and returns a DataFrame.
 
-These are the runnable entry points. Each one reads the raw feeds of the
-folder, rebuilds the loaded tables it needs lazily and applies one operator,
-so Catalyst sees the whole plan from Parquet scan to result.
+These are the runnable entry points. Each one takes the tables it needs
+from the folder's catalog (the loaded tables, documents, postings and
+triples, built from the raw feeds once and checkpointed) and applies one
+operator to them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import parse_vector
-from ..operators import analytics, documents, duplicates, ingest, lookups, textsearch, vectors, vectorsearch
-from ..operators import enrich, graph
+from ..operators import (analytics, documents, duplicates, enrich, graph, ingest, lookups, pairs, textsearch,
+                         vectorsearch)
 from ..operators.vectorsearch import PLUS_ONE, SearchSpec
-from ..sources import ntriples
 from ..session import fresh_path
+from ..sources import ntriples
 from ..sources.files import read_csv, write_csv_export
 from ..sources.tables import read_table
+from ..streaming import loads as streams
+from ..streaming.state_table import VersionedTable
+from . import refresh
 from .loads import catalog, loaded
 
 
@@ -383,14 +385,12 @@ def nearest_allowed_video(spark: SparkSession, folder: str) -> DataFrame:
 
 def paired_comment_sets(spark: SparkSession, folder: str, min_comments: int = 10) -> DataFrame:
     """Comment vectors of each seed video and its nearest allowed video, when both have enough."""
-    from ..operators import pairs
     return pairs.paired_comment_sets(nearest_allowed_video(spark, folder), comment_documents(spark, folder),
                                      min_comments)
 
 
 def project_pairs_2d(spark: SparkSession, folder: str) -> DataFrame:
     """Joint two-dimensional coordinates of the paired comment vectors."""
-    from ..operators import pairs
     return pairs.project_2d(paired_comment_sets(spark, folder))
 
 
@@ -553,14 +553,12 @@ def summarize_videos(spark: SparkSession, folder: str, model_factory=None) -> Da
 
 # --------------------------------------------------------------- streams
 
-def _stream_run(spark: SparkSession, name: str):
-    from ..streaming.loads import StreamRun
-    return StreamRun(fresh_path(spark, name))
+def _stream_run(spark: SparkSession, name: str) -> streams.StreamRun:
+    return streams.StreamRun(fresh_path(spark, name))
 
 
 def stream_video_inserts(spark: SparkSession, folder: str) -> DataFrame:
     """Video items streamed into the video table in micro-batches, first write wins."""
-    from ..streaming import loads as streams
     channels = catalog(spark, folder).channels
     return streams.video_stream(spark, f"{folder.rstrip('/')}/video_api.parquet", channels,
                                 read_table(spark, folder, "video_summaries"), _stream_run(spark, "video-stream"))
@@ -568,7 +566,6 @@ def stream_video_inserts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_comment_load(spark: SparkSession, folder: str) -> DataFrame:
     """The comment export streamed into the comment table in micro-batches, first write wins."""
-    from ..streaming import loads as streams
     videos = loaded(spark, folder, with_comments=False).videos
     return streams.comment_stream(spark, f"{folder.rstrip('/')}/comment_feed.parquet", videos,
                                   _stream_run(spark, "comment-stream"))
@@ -576,15 +573,12 @@ def stream_comment_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_channel_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """The channel feed applied as a stream of upserts, last write wins."""
-    from ..streaming import loads as streams
     return streams.channel_stream(spark, f"{folder.rstrip('/')}/channel_feed.parquet",
                                   _stream_run(spark, "channel-stream"))
 
 
 def stream_duplicate_comment_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate-comment groups maintained while the comment export streams in."""
-    from ..streaming import loads as streams
-    from ..streaming.state_table import VersionedTable
     videos = loaded(spark, folder, with_comments=False).videos
     run = _stream_run(spark, "comment-group-stream")
     groups_root = f"{run.root}/groups"
@@ -598,5 +592,4 @@ def stream_duplicate_comment_groups(spark: SparkSession, folder: str) -> DataFra
 
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     """Run every load from raw feeds to tables, documents and triples into a new folder."""
-    from .refresh import refresh_all as run
-    return run(spark, folder, fresh_path(spark, "refresh"))
+    return refresh.refresh_all(spark, folder, fresh_path(spark, "refresh"))
