@@ -26,7 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .textsearch import top_k
@@ -153,9 +153,11 @@ def exact_knn(queries: DataFrame, corpus: DataFrame, spec: SearchSpec, qid: str
     schema = f"query_id {queries.schema[qid].dataType.simpleString()}, id string, score double, n_candidates bigint"
     blocks = q.groupBy(*group).cogroup(c.groupBy(*group)).applyInPandas(
         lambda qdf, cdf: scorer(qdf, cdf), schema=schema)
-    totals = blocks.groupBy("query_id").agg(F.sum("n_candidates").alias("n_candidates"))
-    best = top_k(blocks.drop("n_candidates"), "query_id", spec.k)
-    return best.join(totals, "query_id").select("query_id", "id", "score", "rank", "n_candidates")
+    # Candidate totals come from the same pass as the top-k: a window sum over the (at most k per
+    # block) rows of each query, in the same partitioning as the top-k window.
+    totals = F.sum("n_candidates").over(Window.partitionBy("query_id"))
+    best = top_k(blocks.withColumn("n_candidates", totals), "query_id", spec.k)
+    return best.select("query_id", "id", "score", "rank", F.col("n_candidates").cast("bigint"))
 
 
 # ------------------------------------------------------------ approximate
@@ -210,13 +212,14 @@ def approx_knn(queries: DataFrame, corpus: DataFrame, k: int = 10, budget: int |
     qb = q.select("qid", F.posexplode("qbands").alias("band", "bucket"))
     cbx = c.select("cid", F.posexplode("cbands").alias("band", "bucket"))
     pairs = qb.join(cbx, ["band", "bucket"]).select("qid", "cid").distinct()
-    # Hamming distance over all bands' bits: popcount of the xor of each band key.
+    # Hamming distance over all bands' bits: popcount of the xor of each band key. Only the band
+    # keys travel with the pairs; vectors join back for the candidates within the budget.
     ham = F.aggregate(F.zip_with("qbands", "cbands", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
                       F.lit(0), lambda acc, x: acc + x)
-    cand = (pairs.join(q.select("qid", "qbands", "qvec"), "qid").join(c.select("cid", "cbands", "cvec"), "cid")
-            .withColumn("ham", ham))
-    cand = top_k(cand.withColumn("neg", -F.col("ham").cast("double")), "qid", budget, score="neg", tiebreak="cid",
-                 rank="crank")
+    cand = (pairs.join(q.select("qid", "qbands"), "qid").join(c.select("cid", "cbands"), "cid")
+            .withColumn("neg", -ham.cast("double")))
+    cand = top_k(cand, "qid", budget, score="neg", tiebreak="cid", rank="crank").select("qid", "cid")
+    cand = cand.join(q.select("qid", "qvec"), "qid").join(c.select("cid", "cvec"), "cid")
     dot = F.aggregate(F.zip_with("qvec", "cvec", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0),
                       lambda acc, x: acc + x)
     nq = F.sqrt(F.aggregate(F.transform("qvec", lambda a: a.cast("double") * a.cast("double")), F.lit(0.0),
