@@ -71,3 +71,10 @@ def test_reload_feed_folder_twice(spark, data_root):
     b = load_from_feeds(spark, f"{data_root}/odd").comments
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.count() == a.select("id").distinct().count()
+
+
+def test_unknown_categories_are_named(spark):
+    videos = spark.createDataFrame([("v1", "27"), ("v2", "99"), ("v3", None)], "id string, id_category string")
+    cats = spark.createDataFrame([("27", "Education")], "id string, title string")
+    got = {r.id: r.video_category for r in ingest.name_video_categories(videos, cats).collect()}
+    assert got == {"v1": "Education", "v2": "Desconocido", "v3": "Desconocido"}

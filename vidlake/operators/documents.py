@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import fs
@@ -96,7 +96,11 @@ class DocumentStore:
         current = self.current_version()
         number = int(current.split("=")[1]) + 1 if current else 1
         version = f"version={number:06d}"
-        good = docs.filter(F.col(self.key).isNotNull())
+        # Written and failed counts are observed while the new version is written, in the same pass.
+        obs = Observation(f"publish-{number}")
+        observed = docs.observe(obs, F.count_if(F.col(self.key).isNotNull()).alias("written"),
+                                F.count_if(F.col(self.key).isNull()).alias("failed"))
+        good = observed.filter(F.col(self.key).isNotNull())
         if current:
             old = self.spark.read.parquet(f"{self.root}/{current}")
             merged = old.join(good.select(self.key), self.key, "left_anti").unionByName(good)
@@ -104,10 +108,9 @@ class DocumentStore:
             merged = good
         merged.write.mode("errorifexists").parquet(f"{self.root}/{version}")
         fs.write_marker(self.spark, f"{self.root}/{self.MARKER}", version)
-        written = docs.filter(F.col(self.key).isNotNull()).count()
-        failed = docs.filter(F.col(self.key).isNull()).count()
+        counts = obs.get
         total = self.spark.read.parquet(f"{self.root}/{version}").count()
-        return PublishReport(written, failed, total, version)
+        return PublishReport(int(counts["written"]), int(counts["failed"]), total, version)
 
 
 def publish_checked(store: DocumentStore, docs: DataFrame) -> PublishReport:

@@ -23,6 +23,7 @@ from .merge import pick_per_key
 
 ALLOWED_CATEGORIES = ("27", "28", "35")
 NO_THUMBNAIL = "No thumbnail available"
+UNKNOWN_CATEGORY = "Desconocido"  # name given to a category id missing from the category list
 TOPIC_MAX_CHARS = 500
 
 CATEGORY_COLUMNS = ["id", "title", "assignable", "channel_id"]
@@ -376,3 +377,13 @@ def flatten_categories(raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("item.snippet.assignable"), F.lit(False)).alias("assignable"),
         F.col("item.snippet.channelId").alias("channel_id"),
     )
+
+
+def name_video_categories(videos: DataFrame, categories: DataFrame, unknown: str = UNKNOWN_CATEGORY) -> DataFrame:
+    """Add ``video_category``: the category title of each video, ``unknown`` when the id is not listed.
+
+    Categories are a short fixed list, so the join broadcasts them.
+    """
+    names = categories.select(F.col("id").alias("id_category"), F.col("title").alias("video_category"))
+    return (videos.join(F.broadcast(names), "id_category", "left")
+            .withColumn("video_category", F.coalesce("video_category", F.lit(unknown))))
