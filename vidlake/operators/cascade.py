@@ -2,9 +2,9 @@
 
 A change is a row ``(old_id, new_id, op)`` with ``op`` 'update' (the key
 becomes ``new_id``) or 'delete'. Updates cascade into every child. A delete
-follows the reference's rule: 'restrict' refuses the delete while children
-point to the parent (the blocking children are reported), 'set_null' clears
-the reference in the children. Everything is joins on the key, so any number
+follows the rule declared on the foreign key: 'restrict' refuses the delete
+while children point to the parent (the blocking children are reported),
+'set_null' clears the foreign key in the children. Everything is joins on the key, so any number
 of changes applies in one pass.
 """
 
