@@ -23,6 +23,16 @@ from ..sources import fs
 from ..operators.merge import pick_per_key
 from .state_table import VersionedTable
 
+VIDEO_STATE = ("id string, kind string, fetched_at timestamp_ntz, title string, description string, "
+               "published_raw string, id_category string, id_channel string, language string, thumb_url string, "
+               "views_raw string, likes_raw string, comments_raw string, duration_raw string")
+COMMENT_STATE = ("id string, export_seq bigint, text string, published_at string, like_count string, "
+                 "sentiment_score int, id_video string")
+CHANNEL_STATE = ("id string, fetched_at timestamp_ntz, name string, language string, description string, "
+                 "subscriber_count bigint, banner string, category_link string, handle string")
+GROUP_STATE = ("text string, frequency bigint, first_date date, last_date date, videos bigint, "
+               "video_ids array<string>, avg_likes double")
+
 VIDEO_RAW = ["title", "description", "published_raw", "id_category", "id_channel", "language", "thumb_url",
              "views_raw", "likes_raw", "comments_raw", "duration_raw"]
 COMMENT_RAW = ["text", "published_at", "like_count", "sentiment_score", "id_video"]
@@ -70,6 +80,12 @@ def _merge_min(stored: DataFrame | None, batch: DataFrame, key: str, order: list
     return pick_per_key(rows, key, order, payload, latest=latest).select(key, *order, *payload)
 
 
+def read_state(spark: SparkSession, table: VersionedTable, ddl: str) -> DataFrame:
+    """The table's rows, or an empty frame of ``ddl`` when nothing was stored yet."""
+    rows = table.read()
+    return rows if rows is not None else spark.createDataFrame([], ddl)
+
+
 def _write_rejects(run: StreamRun, rejects: DataFrame, batch_id: int) -> None:
     rejects.write.mode("overwrite").parquet(f"{run.rejects}/batch={batch_id:012d}")
 
@@ -98,15 +114,15 @@ def video_stream(spark: SparkSession, source_path: str, channels: DataFrame, sum
             *[F.lit(None).cast("string").alias(c) for c in VIDEO_RAW if c != "title"])
         incoming = valid.unionByName(titles)
 
-        def merge(stored: DataFrame | None) -> DataFrame:
-            rows_ = incoming if stored is None else stored.unionByName(incoming)
+        def merge(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+            rows_ = rows if stored is None else stored.unionByName(rows)
             return pick_per_key(rows_, ["id", "kind"], ["fetched_at"], VIDEO_RAW, latest=False).select(
                 "id", "kind", "fetched_at", *VIDEO_RAW)
 
-        state.commit(batch_id, merge)
+        state.commit(batch_id, incoming, merge)
 
     _run_stream(spark, source_path, schema, run, on_batch, max_files_per_trigger)
-    return final_videos(state.read(), summaries)
+    return final_videos(read_state(spark, state, VIDEO_STATE), summaries)
 
 
 def final_videos(state: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -127,7 +143,7 @@ def comment_stream(spark: SparkSession, source_path: str, videos: DataFrame, run
     """
     schema = spark.read.parquet(source_path).schema
     state = VersionedTable(spark, run.state)
-    groups = VersionedTable(spark, groups_root) if groups_root else None
+    groups = VersionedTable(spark, groups_root, key="text") if groups_root else None
     video_ids = videos.select("id").cache()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -136,13 +152,13 @@ def comment_stream(spark: SparkSession, source_path: str, videos: DataFrame, run
             F.lit("comment").alias("entity"), "id", "reason"), batch_id)
         valid = rows.filter(F.col("reason").isNull()).select("id", "export_seq", *COMMENT_RAW)
         before = state.read()
-        committed = state.commit(batch_id, lambda stored: _merge_min(stored, valid, "id", ["export_seq"], COMMENT_RAW,
-                                                                     latest=False))
+        committed = state.commit(batch_id, valid, lambda stored, rows_: _merge_min(
+            stored, rows_, "id", ["export_seq"], COMMENT_RAW, latest=False))
         if groups is not None and (committed or groups.committed_batch() < batch_id):
-            _refresh_groups(groups, before, state.read(), valid, batch_id)
+            _refresh_groups(groups, before, read_state(spark, state, COMMENT_STATE), valid, batch_id)
 
     _run_stream(spark, source_path, schema, run, on_batch, max_files_per_trigger)
-    return ingest.normalize_comments(state.read().select("id", *COMMENT_RAW))
+    return ingest.normalize_comments(read_state(spark, state, COMMENT_STATE).select("id", *COMMENT_RAW))
 
 
 def _refresh_groups(groups: VersionedTable, before: DataFrame | None, after: DataFrame, valid: DataFrame,
@@ -155,13 +171,14 @@ def _refresh_groups(groups: VersionedTable, before: DataFrame | None, after: Dat
     touched = touched.distinct()
     comments = ingest.normalize_comments(after.select("id", *COMMENT_RAW))
     fresh = duplicates.duplicate_groups(comments.join(touched, "text", "left_semi"))
+    # Every touched text is rewritten: its fresh group, or nothing once it is no longer duplicated.
+    incoming = touched.join(fresh, "text", "left")
 
-    def merge(stored: DataFrame | None) -> DataFrame:
-        if stored is None:
-            return fresh
-        return stored.join(touched, "text", "left_anti").unionByName(fresh)
+    def merge(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+        kept = fresh if stored is None else stored.join(rows.select("text"), "text", "left_anti").unionByName(fresh)
+        return kept.select(*duplicates.GROUP_COLUMNS)
 
-    groups.commit(batch_id, merge)
+    groups.commit(batch_id, incoming, merge)
 
 
 # ---------------------------------------------------------------- channels
@@ -178,11 +195,11 @@ def channel_stream(spark: SparkSession, source_path: str, run: StreamRun, max_fi
         ok = rows.filter(F.col("reason").isNull()).select("id", "fetched_at", *CHANNEL_RAW)
         order = ["fetched_at", "subscriber_count", "name"]
 
-        def merge(stored: DataFrame | None) -> DataFrame:
-            rows_ = ok if stored is None else stored.unionByName(ok)
-            return pick_per_key(rows_, "id", order, CHANNEL_RAW, latest=True).select("id", "fetched_at", *CHANNEL_RAW)
+        def merge(stored: DataFrame | None, rows_: DataFrame) -> DataFrame:
+            both = rows_ if stored is None else stored.unionByName(rows_)
+            return pick_per_key(both, "id", order, CHANNEL_RAW, latest=True).select("id", "fetched_at", *CHANNEL_RAW)
 
-        state.commit(batch_id, merge)
+        state.commit(batch_id, ok, merge)
 
     _run_stream(spark, source_path, schema, run, on_batch, max_files_per_trigger)
-    return state.read().select(*ingest.CHANNEL_COLUMNS)
+    return read_state(spark, state, CHANNEL_STATE).select(*ingest.CHANNEL_COLUMNS)

@@ -1,47 +1,87 @@
 """A keyed table that micro-batches merge into, idempotently and restartably.
 
-Each batch writes a complete new version named after its batch id and then
-moves a marker to it. A batch that is replayed after a failure finds its
-version already committed and does nothing; a batch that failed half-way
-left no marker, so its partial files are ignored and overwritten. The merge
-itself is a commutative, idempotent aggregate (``min``/``max`` of an
-ordering struct per key), so the final table does not depend on how the
-input was cut into batches or in which order they came.
+Rows are spread over ``buckets`` hash buckets of the key. A batch reads and
+rewrites only the buckets its keys fall into: it writes them under a new
+version folder named after the batch id, then replaces a small manifest that
+maps every bucket to the version holding it. Work per batch therefore grows
+with the batch, not with the table.
+
+A batch replayed after a failure finds its id already in the manifest and
+does nothing; a batch that failed before its manifest was written left only
+files that no manifest names, and its rerun writes them again. The merge is
+a commutative, idempotent aggregate (``min``/``max`` of an ordering struct
+per key), so the final table does not depend on how the input was cut into
+batches or in which order they came.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources import fs
 
+BUCKET = "__bucket"
+
 
 class VersionedTable:
-    MARKER = "_CURRENT"
+    MANIFEST = "_MANIFEST"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key: str | list[str] = "id", buckets: int = 64):
         self.spark, self.root = spark, root.rstrip("/")
+        self.keys = [key] if isinstance(key, str) else list(key)
+        self.buckets = buckets
 
-    def current(self) -> str | None:
-        text = fs.read_marker(self.spark, f"{self.root}/{self.MARKER}")
-        return text.strip() if text else None
-
-    def read(self) -> DataFrame | None:
-        v = self.current()
-        return self.spark.read.parquet(f"{self.root}/{v}") if v else None
+    def _manifest(self) -> dict:
+        text = fs.read_marker(self.spark, f"{self.root}/{self.MANIFEST}")
+        return json.loads(text) if text else {"batch": -1, "buckets": {}}
 
     def committed_batch(self) -> int:
-        v = self.current()
-        return int(v.split("=")[1]) if v else -1
+        return int(self._manifest()["batch"])
+
+    def _paths(self, buckets: list[int] | None = None) -> list[str]:
+        m = self._manifest()["buckets"]
+        chosen = m.items() if buckets is None else [(str(b), m[str(b)]) for b in buckets if str(b) in m]
+        return [f"{self.root}/{version}/{BUCKET}={b}" for b, version in chosen]
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
+        paths = self._paths(buckets)
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def commit(self, batch_id: int, incoming: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+               ) -> bool:
+        """Merge ``incoming`` into the buckets it touches as the version of ``batch_id``.
 
-    def commit(self, batch_id: int, merge: Callable[[DataFrame | None], DataFrame]) -> bool:
-        """Write ``merge(current)`` as the version of ``batch_id``; skip replayed batches."""
-        if batch_id <= self.committed_batch():
+        ``merge(stored, incoming)`` receives the stored rows of the touched
+        buckets only (None when there are none yet) and returns their new rows.
+        """
+        manifest = self._manifest()
+        if batch_id <= int(manifest["batch"]):
             return False
+        incoming = incoming.withColumn(BUCKET, self.bucket_of())
+        # At most ``buckets`` small integers reach the driver.
+        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
         version = f"batch={batch_id:012d}"
-        merged = merge(self.read())
-        merged.write.mode("overwrite").parquet(f"{self.root}/{version}")
-        fs.write_marker(self.spark, f"{self.root}/{self.MARKER}", version)
+        written: set[str] = set()
+        if touched:
+            stored = self.read(touched)
+            merged = merge(stored, incoming.drop(BUCKET)).withColumn(BUCKET, self.bucket_of())
+            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/{version}")
+            written = {n.split("=", 1)[1] for n in fs.list_names(self.spark, f"{self.root}/{version}")
+                       if n.startswith(f"{BUCKET}=")}
+        buckets = dict(manifest["buckets"])
+        for b in touched:
+            # A touched bucket that merged into no rows is empty now: it leaves the manifest.
+            if str(b) in written:
+                buckets[str(b)] = version
+            else:
+                buckets.pop(str(b), None)
+        fs.write_marker(self.spark, f"{self.root}/{self.MANIFEST}",
+                        json.dumps({"batch": batch_id, "buckets": buckets}))
         return True
