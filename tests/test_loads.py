@@ -78,3 +78,17 @@ def test_unknown_categories_are_named(spark):
     cats = spark.createDataFrame([("27", "Education")], "id string, title string")
     got = {r.id: r.video_category for r in ingest.name_video_categories(videos, cats).collect()}
     assert got == {"v1": "Education", "v2": "Desconocido", "v3": "Desconocido"}
+
+
+def test_request_resolution_order_and_ties(spark):
+    channels = spark.createDataFrame([
+        ("UC2", "Eco TV", "@eco"), ("UC1", "Eco TV", "@eco"), ("UC3", "Iris", "@iris"), ("UC4", "Lab", None)],
+        "id string, name string, handle string")
+    requests = spark.createDataFrame([
+        (1, "@eco", None, None), (2, "iris", None, None), (3, None, "Eco TV", "UC4"), (4, "@nowhere", " eco tv", "UC4"),
+        (5, "", None, None), (6, "@iris", "Lab", "UC9"), (7, None, None, None)],
+        "request_id bigint, preferred_key string, display_name string, fallback_id string")
+    got = {r.request_id: (r.channel_id, r.matched_by) for r in
+           ingest.resolve_channel_requests(requests, channels).collect()}
+    assert got == {1: ("UC1", "handle"), 2: ("UC3", "username"), 3: ("UC1", "name"), 4: ("UC4", "fallback"),
+                   5: (None, None), 6: ("UC3", "handle"), 7: (None, None)}

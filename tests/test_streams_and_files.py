@@ -35,7 +35,7 @@ def test_comment_stream_matches_batch_load_in_any_split(spark, scratch):
     again = streams.comment_stream(spark, src + "-flat", videos, run, max_files_per_trigger=1,
                                    groups_root=os.path.join(scratch, "groups"))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, batch.collect()))
-    groups = VersionedTable(spark, os.path.join(scratch, "groups"), key="text").read().select(*duplicates.GROUP_COLUMNS)
+    groups = VersionedTable(spark, os.path.join(scratch, "groups", "groups"), key="text").read().select(*duplicates.GROUP_COLUMNS)
     want = duplicates.duplicate_groups(batch)
     assert sorted(map(tuple, groups.collect())) == sorted(map(tuple, want.collect()))
     assert [r.frequency for r in groups.collect()] == [2]

@@ -584,7 +584,7 @@ def stream_duplicate_comment_groups(spark: SparkSession, folder: str) -> DataFra
     groups_root = f"{run.root}/groups"
     streams.comment_stream(spark, f"{folder.rstrip('/')}/comment_feed.parquet", videos, run,
                            groups_root=groups_root)
-    out = streams.read_state(spark, VersionedTable(spark, groups_root, key="text"), streams.GROUP_STATE)
+    out = streams.read_state(spark, VersionedTable(spark, f"{groups_root}/groups", key="text"), streams.GROUP_STATE)
     return out.select(*duplicates.GROUP_COLUMNS)
 
 

@@ -137,13 +137,15 @@ def comment_stream(spark: SparkSession, source_path: str, videos: DataFrame, run
                    max_files_per_trigger: int = 1, groups_root: str | None = None) -> DataFrame:
     """Stream the comment export into the comment table, first write wins; returns the final table.
 
-    With ``groups_root`` the duplicate-comment groups are maintained too:
-    after each batch the groups of every text the batch touched (new texts
-    and texts of replaced rows) are recomputed from the comment state.
+    With ``groups_root`` the duplicate-comment groups are maintained too,
+    incrementally: a text-bucketed index of the winning comments is updated
+    with the winners each batch replaced and added, and only the groups of
+    the texts involved are recomputed, from the index buckets of those texts.
     """
     schema = spark.read.parquet(source_path).schema
     state = VersionedTable(spark, run.state)
-    groups = VersionedTable(spark, groups_root, key="text") if groups_root else None
+    groups = VersionedTable(spark, f"{groups_root}/groups", key="text") if groups_root else None
+    index = VersionedTable(spark, f"{groups_root}/by_text", key="text") if groups_root else None
     video_ids = videos.select("id").cache()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -151,26 +153,37 @@ def comment_stream(spark: SparkSession, source_path: str, videos: DataFrame, run
         _write_rejects(run, rows.filter(F.col("reason").isNotNull()).select(
             F.lit("comment").alias("entity"), "id", "reason"), batch_id)
         valid = rows.filter(F.col("reason").isNull()).select("id", "export_seq", *COMMENT_RAW)
-        before = state.read()
-        committed = state.commit(batch_id, valid, lambda stored, rows_: _merge_min(
+        ids = valid.select("id").distinct()
+        before = state.read_keys(ids) if groups is not None else None
+        state.commit(batch_id, valid, lambda stored, rows_: _merge_min(
             stored, rows_, "id", ["export_seq"], COMMENT_RAW, latest=False))
-        if groups is not None and (committed or groups.committed_batch() < batch_id):
-            _refresh_groups(groups, before, read_state(spark, state, COMMENT_STATE), valid, batch_id)
+        if groups is not None and groups.committed_batch() < batch_id:
+            _refresh_groups(spark, groups, index, before, state.read_keys(ids), ids, batch_id)
 
     _run_stream(spark, source_path, schema, run, on_batch, max_files_per_trigger)
     return ingest.normalize_comments(read_state(spark, state, COMMENT_STATE).select("id", *COMMENT_RAW))
 
 
-def _refresh_groups(groups: VersionedTable, before: DataFrame | None, after: DataFrame, valid: DataFrame,
-                    batch_id: int) -> None:
-    touched = valid.select(F.coalesce("text", F.lit("")).alias("text"))
-    if before is not None:
-        replaced = before.join(valid.select("id"), "id", "left_semi").select(
-            F.coalesce("text", F.lit("")).alias("text"))
-        touched = touched.unionByName(replaced)
-    touched = touched.distinct()
-    comments = ingest.normalize_comments(after.select("id", *COMMENT_RAW))
-    fresh = duplicates.duplicate_groups(comments.join(touched, "text", "left_semi"))
+def _refresh_groups(spark: SparkSession, groups: VersionedTable, index: VersionedTable, before: DataFrame | None,
+                    after: DataFrame | None, ids: DataFrame, batch_id: int) -> None:
+    """Move the batch's replaced and new winners in the text index, then rebuild the touched groups."""
+    empty = spark.createDataFrame([], COMMENT_STATE)
+    old = ingest.normalize_comments((before if before is not None else empty).select("id", *COMMENT_RAW))
+    new = ingest.normalize_comments((after if after is not None else empty).select("id", *COMMENT_RAW))
+    # Old winners only mark their text buckets as touched; they are dropped from the index by id.
+    moves = new.withColumn("__drop", F.lit(False)).unionByName(old.withColumn("__drop", F.lit(True)))
+
+    def merge_index(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+        added = rows.filter(~F.col("__drop")).drop("__drop")
+        if stored is None:
+            return added
+        return stored.join(ids, "id", "left_anti").unionByName(added)
+
+    if index.committed_batch() < batch_id:
+        index.commit(batch_id, moves, merge_index)
+    touched = moves.select("text").distinct()
+    members = index.read_keys(touched)
+    fresh = duplicates.duplicate_groups(members if members is not None else new.limit(0))
     # Every touched text is rewritten: its fresh group, or nothing once it is no longer duplicated.
     incoming = touched.join(fresh, "text", "left")
 

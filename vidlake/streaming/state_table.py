@@ -85,3 +85,12 @@ class VersionedTable:
         fs.write_marker(self.spark, f"{self.root}/{self.MANIFEST}",
                         json.dumps({"batch": batch_id, "buckets": buckets}))
         return True
+
+    def read_keys(self, keys: DataFrame) -> DataFrame | None:
+        """Stored rows whose key is in ``keys``, reading only the buckets those keys fall into."""
+        # At most ``buckets`` small integers reach the driver.
+        touched = sorted(r[0] for r in keys.select(self.bucket_of().alias(BUCKET)).distinct().collect())
+        stored = self.read(touched)
+        if stored is None:
+            return None
+        return stored.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
