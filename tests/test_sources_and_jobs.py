@@ -89,3 +89,17 @@ def test_cascade_updates_refuses_and_nulls(spark):
     assert after2.filter(F.col("id_category").isNull()).count() == 1
     parent = spark.createDataFrame([("c1",), ("c2",), ("c3",)], "id string")
     assert sorted(r.id for r in cascade.apply_key_changes(parent, "id", changes, out).collect()) == ["c2", "n1"]
+
+
+def test_loading_into_existing_tables_twice(spark, data_root, scratch):
+    from vidlake.plans import store_loads
+    folder = os.path.join(data_root, "odd")
+    root = os.path.join(scratch, "tables")
+    first = {r.entity: r for r in store_loads.load_into(spark, folder, root, batch=1).collect()}
+    assert first["video"].inserted > 0 and first["comment"].inserted > 0 and first["channel"].rejected >= 0
+    second = {r.entity: r for r in store_loads.load_into(spark, folder, root, batch=2).collect()}
+    assert all(second[e].inserted == 0 for e in second)
+    assert second["category"].updated == first["category"].inserted
+    assert second["video"].duplicates == first["video"].inserted
+    stored = spark.read.parquet(os.path.join(root, "comment", "version=000002"))
+    assert stored.count() == first["comment"].inserted

@@ -125,3 +125,38 @@ def publish_checked(store: DocumentStore, docs: DataFrame) -> PublishReport:
     if distinct_ids != report.total:
         raise RuntimeError(f"store holds {report.total} documents for {distinct_ids} ids")
     return report
+
+
+@dataclass
+class InsertReport:
+    inserted: int
+    duplicates: int
+    total: int
+    version: str
+
+
+def insert_new(store: DocumentStore, rows: DataFrame) -> InsertReport:
+    """First write wins: add rows whose id is not stored yet, keep every stored row.
+
+    ``rows`` holds one row per id (the batch's winners). Returns how many ids
+    were new and how many were already stored.
+    """
+    spark = store.spark
+    current = store.current_version()
+    number = int(current.split("=")[1]) + 1 if current else 1
+    version = f"version={number:06d}"
+    good = rows.filter(F.col(store.key).isNotNull())
+    obs = Observation(f"insert-{number}")
+    if current:
+        old = spark.read.parquet(f"{store.root}/{current}")
+        flagged = good.join(old.select(store.key).withColumn("__stored", F.lit(True)), store.key, "left")
+        flagged = flagged.observe(obs, F.count_if(F.col("__stored").isNull()).alias("inserted"),
+                                  F.count_if(F.col("__stored").isNotNull()).alias("duplicates"))
+        merged = old.unionByName(flagged.filter(F.col("__stored").isNull()).drop("__stored"))
+    else:
+        merged = good.observe(obs, F.count(F.lit(1)).alias("inserted"), F.lit(0).cast("bigint").alias("duplicates"))
+    merged.write.mode("errorifexists").parquet(f"{store.root}/{version}")
+    fs.write_marker(spark, f"{store.root}/{store.MARKER}", version)
+    counts = obs.get
+    total = spark.read.parquet(f"{store.root}/{version}").count()
+    return InsertReport(int(counts["inserted"]), int(counts["duplicates"]), total, version)
