@@ -42,10 +42,10 @@ def iso_duration_seconds(c) -> Column:
 
 
 def clock_seconds(c) -> Column:
-    """``H:M:S`` or ``M:S``-free clock text, or a plain number, to seconds; else 0.
+    """Clock text ``H:M:S`` or a plain number of seconds to whole seconds; anything else is 0.
 
-    Only the three-part form counts as a clock; two parts are not a valid time
-    and give 0, like any other unreadable value.
+    Only the three-part form counts as a clock: ``02:03`` is not a valid time
+    and gives 0, like any other unreadable value.
     """
     c = _col(c)
     parts = F.split(c, ":")
