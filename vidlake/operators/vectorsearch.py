@@ -169,12 +169,13 @@ def _signature_bits(dims: int, n_bits: int, seed: int) -> np.ndarray:
 
 def approx_knn(queries: DataFrame, corpus: DataFrame, k: int = 10, budget: int | None = None, n_bands: int = 16,
                band_bits: int | None = None, dims: int = 384, seed: int = 7, qid: str = "query_id",
-               qvec: str = "qvec", cid: str = "id", cvec: str = "vec") -> DataFrame:
+               qvec: str = "qvec", cid: str = "id", cvec: str = "vec", probe_neighbours: bool = True) -> DataFrame:
     """Approximate top-k by cosine within a per-query candidate budget.
 
     Each vector gets ``n_bands * band_bits`` sign bits of random projections
     (one Arrow-batched pass per side). Candidates share at least one band
-    with the query: an equi-join on ``(band, bucket)``. Per query the
+    with the query, or one of the buckets a single bit away from the query's
+    (multi-probe): an equi-join on ``(band, bucket)``. Per query the
     ``budget`` candidates closest in Hamming distance over all bits are kept
     (ties by id) and re-ranked by their exact score ``(1 + cos) / 2``.
 
@@ -209,7 +210,13 @@ def approx_knn(queries: DataFrame, corpus: DataFrame, k: int = 10, budget: int |
 
     q = sides(queries, qid, qvec, "q")
     c = sides(corpus, cid, cvec, "c")
-    qb = q.select("qid", F.posexplode("qbands").alias("band", "bucket"))
+    qb = q.select("qid", F.posexplode("qbands").alias("band", "key"))
+    if probe_neighbours:
+        # Multi-probe: also visit the buckets one bit away from the query's own in each band.
+        flips = F.array(F.col("key"), *[F.col("key").bitwiseXOR(F.lit(1 << j)) for j in range(band_bits)])
+        qb = qb.select("qid", "band", F.explode(flips).alias("bucket"))
+    else:
+        qb = qb.withColumnRenamed("key", "bucket")
     cbx = c.select("cid", F.posexplode("cbands").alias("band", "bucket"))
     pairs = qb.join(cbx, ["band", "bucket"]).select("qid", "cid").distinct()
     # Hamming distance over all bands' bits: popcount of the xor of each band key. Only the band
