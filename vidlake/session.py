@@ -23,12 +23,19 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "vidlake",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8, app_name: str = "vidlake",
                   extra_conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the defaults the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the defaults the jobs expect.
+
+    With ``master=None`` the master (and, with ``shuffle_partitions=None``,
+    the shuffle width) come from the launcher, as under spark-submit.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
