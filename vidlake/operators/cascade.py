@@ -25,7 +25,9 @@ def apply_parent_changes(child: DataFrame, fk: str, changes: DataFrame, on_delet
     child rows pointing at ``old_id``) and ``outcome`` ('updated', 'deleted',
     'refused' or 'nulled').
     """
-    ch = changes.select("old_id", "new_id", "op").dropDuplicates(["old_id"])
+    # One change per key, chosen by value (not by arrival) so that a retried task picks the same one.
+    ch = (changes.groupBy("old_id").agg(F.min(F.struct("op", "new_id")).alias("c"))
+          .select("old_id", F.col("c.new_id").alias("new_id"), F.col("c.op").alias("op")))
     refs = child.groupBy(F.col(fk).alias("old_id")).agg(F.count("*").alias("children"))
     outcomes = ch.join(refs, "old_id", "left").withColumn("children", F.coalesce("children", F.lit(0)))
     outcome = (F.when(F.col("op") == "update", "updated")
