@@ -61,3 +61,35 @@ def test_links_and_continents(spark):
     assert [tuple(r) for r in links.collect()] == [(L + "channel_A", "A", E + "Q1")]
     subs = [tuple(r) for r in graph.subscribers_by_continent(links, local, ext).collect()]
     assert subs == [("Europe", 1, 10)]
+
+
+def test_nationality_labels_and_universities(spark):
+    L = graph.LOCAL
+    schema = "graph string, s string, p string, o string, o_is_iri boolean, datatype string, lang string"
+    lbl = graph.RDFS_LABEL
+    links = spark.createDataFrame([(L + "channel_A", "A", E + "Q1"), (L + "channel_B", "B", E + "Q2"),
+                                   (L + "channel_C", None, E + "Q3")],
+                                  "channel string, channel_name string, entity string")
+    ext = spark.createDataFrame([
+        ("external", E + "Q1", lbl, "Entity One", False, None, "en"),
+        ("external", E + "Q1", P + "P27", E + "C1", True, None, None),
+        ("external", E + "Q1", P + "P170", E + "P1", True, None, None),
+        ("external", E + "P1", lbl, "Person One", False, None, "EN"),          # tag case does not matter
+        ("external", E + "P1", P + "P27", E + "C2", True, None, None),
+        ("external", E + "C1", lbl, "Country One", False, None, "en"),
+        ("external", E + "C2", lbl, "Country Two", False, None, "en"),
+        ("external", E + "Q2", lbl, "Entity Two", False, None, "en"),
+        ("external", E + "Q2", P + "P175", E + "P2", True, None, None),        # presenter without a label
+        ("external", E + "Q2", P + "P69", E + "U1", True, None, None),
+        ("external", E + "Q2", P + "P69", E + "U2", True, None, None),
+        ("external", E + "U1", lbl, "Uni One", False, None, "en"),
+        ("external", E + "U2", lbl, "Uni Dos", False, None, "es"),             # no English label: dropped
+        ("external", E + "Q3", lbl, "Entity Three", False, None, "en"),
+        ("external", E + "Q2", graph.SCHEMA_DESCRIPTION, "about two", False, None, "En"),
+        ("external", E + "Q1", graph.SCHEMA_DESCRIPTION, "sobre uno", False, None, "es")], schema)
+    nat = sorted(map(tuple, graph.creator_nationality(links, ext).collect()), key=str)
+    assert nat == [(L + "channel_A", "A", "Person One", "Country Two"), (L + "channel_B", "B", "Entity Two", None)]
+    uni = [tuple(r) for r in graph.creator_attribute(links, ext, graph.UNIVERSITY, "university", True).collect()]
+    assert uni == [(L + "channel_B", "B", "Entity Two", "Uni One")]
+    labels = [tuple(r) for r in graph.linked_labels(links, ext).collect()]
+    assert labels == [(L + "channel_B", "B", E + "Q2", "Entity Two", "about two")]

@@ -84,3 +84,17 @@ def test_video_stream_keeps_the_earliest_fetch_arriving_last(spark, scratch, dat
     batch = ingest.load_videos(feed, topics, channels)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     assert len([n for n in os.listdir(os.path.join(run.rejects)) if n.startswith("batch=")]) == 2
+
+
+def test_json_export_in_bounded_parts(spark, scratch):
+    from vidlake.sources.files import write_json_export
+    from vidlake.sources.tables import scan
+    df = spark.range(25).select(F.col("id").cast("string").alias("id"), (F.col("id") * 2).alias("v"))
+    path = os.path.join(scratch, "json")
+    write_json_export(df.coalesce(1), path, rows_per_file=10)
+    parts = sorted(f for f in os.listdir(path) if f.endswith(".json"))
+    assert len(parts) == 3
+    back = spark.read.schema(df.schema).json(path)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    df.write.parquet(os.path.join(scratch, "t.parquet"))
+    assert scan(spark, scratch, "t", ["v"]).columns == ["v"]
