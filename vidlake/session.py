@@ -7,7 +7,6 @@ with skew-join splitting, and no web UI.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,12 +73,3 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared working folder."""
     base = work_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local files can be listed."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
