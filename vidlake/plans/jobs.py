@@ -205,25 +205,15 @@ def _comment_stats(spark: SparkSession, folder: str) -> DataFrame:
     return catalog(spark, folder).comment_term_stats
 
 
-def _written(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-    path = fresh_path(spark, name)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    out = spark.read.parquet(path)
-    return out.select(*df.columns)
-
-
 def term_stats_videos(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-field postings of the video documents, written for reuse by searches."""
-    return _written(spark, _video_stats(spark, folder), "video-term-stats", partition_by="field")
+    """Per-field postings of the video documents: the table the catalog writes, partitioned by field,
+    and every video search reads."""
+    return _video_stats(spark, folder)
 
 
 def term_stats_comments(spark: SparkSession, folder: str) -> DataFrame:
-    """Postings of the comment texts, written for reuse by searches."""
-    stats = _comment_stats(spark, folder).drop("field")
-    return _written(spark, stats, "comment-term-stats")
+    """Postings of the comment texts: the table the catalog writes and the comment searches read."""
+    return _comment_stats(spark, folder).drop("field")
 
 
 def best_fields_search(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Loaded tables of one feed folder, shared by the jobs.
 
 ``catalog(spark, folder)`` builds the loaded tables and the search and graph
-tables derived from them once, and keeps them as reliable checkpoints in the
+tables derived from them once, and writes them as Parquet tables in the
 session's shared checkpoint folder. Every job then reads those tables, as a
 production pipeline reads its written tables, instead of re-deriving them
-from the raw feeds; lineage stays short, and a lost executor recomputes from
-the checkpoint files rather than from the feeds. The catalog is keyed by a
+from the raw feeds; lineage stays short, and a lost executor re-reads the
+written files rather than recomputing from the feeds. The catalog is keyed by a
 fingerprint of the feed files (name, size, modification time), so changed
 feeds are loaded afresh.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators import documents, graph, ingest, textsearch, vectors
 from ..operators.ingest import LoadedTables, load_all
-from ..session import work_dir
+from ..session import fresh_path
 from ..sources import ntriples
 from ..sources.tables import read_table
 
@@ -39,7 +39,7 @@ def _fingerprint(spark: SparkSession, folder: str) -> tuple:
 
 
 class FeedCatalog:
-    """Lazily built, checkpointed tables of one feed folder."""
+    """Lazily built, written tables of one feed folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -48,10 +48,20 @@ class FeedCatalog:
     def feed(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
-    def _get(self, name: str, build) -> DataFrame:
+    def _get(self, name: str, build, partition_by: str | None = None) -> DataFrame:
+        """Build a table once and keep it as Parquet in the shared working folder.
+
+        Parquet rather than an RDD checkpoint: later jobs then read only the
+        columns they use, push their filters into the scan, and (with
+        ``partition_by``) skip whole partitions.
+        """
         if name not in self._tables:
-            work_dir(self.spark)
-            self._tables[name] = build().checkpoint(eager=True)
+            path = fresh_path(self.spark, f"table-{name}")
+            writer = build().write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(partition_by)
+            writer.parquet(path)
+            self._tables[name] = self.spark.read.parquet(path)
         return self._tables[name]
 
     # ------------------------------------------------------------ loads
@@ -109,19 +119,26 @@ class FeedCatalog:
     # ------------------------------------------------------------ postings
     @property
     def video_term_stats(self) -> DataFrame:
-        return self._get("video_term_stats",
-                         lambda: textsearch.term_stats(self.video_documents, textsearch.VIDEO_FIELDS))
+        stats = self._get("video_term_stats",
+                          lambda: textsearch.term_stats(self.video_documents, textsearch.VIDEO_FIELDS), "field")
+        return stats.select("field", "id", "term", "tf", "dl", "df", "n_docs", "avgdl")
 
     @property
     def comment_term_stats(self) -> DataFrame:
-        return self._get("comment_term_stats",
-                         lambda: textsearch.term_stats(self.comment_documents, textsearch.COMMENT_FIELDS))
+        stats = self._get("comment_term_stats",
+                          lambda: textsearch.term_stats(self.comment_documents, textsearch.COMMENT_FIELDS), "field")
+        return stats.select("field", "id", "term", "tf", "dl", "df", "n_docs", "avgdl")
 
     # ------------------------------------------------------------ graphs
+    # Triples are stored partitioned by predicate: every graph pattern filters on one predicate (or a
+    # few), so it reads only those partitions.
+    def _triples(self, name: str, build) -> DataFrame:
+        return self._get(name, build, "p").select(*ntriples.TRIPLE_COLUMNS)
+
     @property
     def built_triples(self) -> DataFrame:
-        return self._get("built_triples", lambda: graph.build_triples(self.channels, self.categories, self.videos,
-                                                                      self.comments))
+        return self._triples("built_triples", lambda: graph.build_triples(self.channels, self.categories,
+                                                                          self.videos, self.comments))
 
     def _kg(self) -> tuple[DataFrame, DataFrame]:
         lines = self.feed("kg_lines").unionByName(self.feed("kg_ref_lines"))
@@ -129,7 +146,7 @@ class FeedCatalog:
 
     @property
     def kg_triples(self) -> DataFrame:
-        return self._get("kg_triples", lambda: self._kg()[0].select(*ntriples.TRIPLE_COLUMNS))
+        return self._triples("kg_triples", lambda: self._kg()[0].select(*ntriples.TRIPLE_COLUMNS))
 
     @property
     def kg_rejects(self) -> DataFrame:
@@ -145,7 +162,7 @@ class FeedCatalog:
 
     @property
     def local_graph(self) -> DataFrame:
-        return self._get("local_graph", lambda: self.built_triples.unionByName(self.channel_graph))
+        return self._triples("local_graph", lambda: self.built_triples.unionByName(self.channel_graph))
 
 
 def catalog(spark: SparkSession, folder: str) -> FeedCatalog:
