@@ -47,6 +47,18 @@ def test_exact_knn_matches_brute_force(spark):
         assert all(r.n_candidates == len(corpus) for r in res if r.query_id == i)
 
 
+def test_blocked_plan_matches_brute_force(spark):
+    corpus, queries, cdf, qdf = frames(spark)
+    spec = SearchSpec(k=5, corpus_blocks=3, query_blocks=2, required_keys=[("grp_filter", "grp")])
+    res = vectorsearch.exact_knn(qdf, cdf, spec).collect()
+    want = brute(corpus, queries, 5, mask=lambda i, j: j % 3 == 1)
+    for i in range(len(queries)):
+        got = [r.id for r in sorted((r for r in res if r.query_id == i), key=lambda r: r.rank)]
+        assert got == ([w[0] for w in want[i]] if i % 2 else [])
+    in_place = vectorsearch.exact_knn(qdf, cdf, SearchSpec(k=5, required_keys=[("grp_filter", "grp")])).collect()
+    assert sorted((r.query_id, r.id, r.rank) for r in in_place) == sorted((r.query_id, r.id, r.rank) for r in res)
+
+
 def test_optional_filters_and_exclusion(spark):
     corpus, queries, cdf, qdf = frames(spark)
     spec = SearchSpec(k=3, optional_filters=[("grp_filter", "grp")], corpus_blocks=3)

@@ -49,6 +49,7 @@ class SearchSpec:
     query_blocks: int | None = None                    # None: sized from the query count
     corpus_rows_per_block: int = 20000
     query_rows_per_block: int = 1000
+    broadcast_limit_bytes: int = 64 << 20             # largest query side sent whole to every task
 
 
 def _to_matrix(series: pd.Series) -> np.ndarray:
@@ -65,7 +66,7 @@ def _normalise(m: np.ndarray) -> np.ndarray:
     return m / norms
 
 
-def _block_scorer(spec: SearchSpec, qcols: list[str], ccols: list[str]):
+def _block_scorer(spec: SearchSpec, key_cols: list[str]):
     k = spec.k
 
     def score_block(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
@@ -93,6 +94,8 @@ def _block_scorer(spec: SearchSpec, qcols: list[str], ccols: list[str]):
                     mask &= (c[cc].to_numpy() == val)
             if spec.exclude_col is not None and row[spec.exclude_col] is not None:
                 mask &= cids != row[spec.exclude_col]
+            for kname in key_cols:
+                mask &= (c[kname].to_numpy() == row[kname])
             idx = np.nonzero(mask)[0]
             n = len(idx)
             if n == 0:
@@ -113,18 +116,18 @@ def exact_knn(queries: DataFrame, corpus: DataFrame, spec: SearchSpec, qid: str
               cid: str = "id", cvec: str = "vec") -> DataFrame:
     """Per query the ``spec.k`` best candidates: ``(query_id, id, score, rank, n_candidates)``.
 
-    ``n_candidates`` is the number of candidates the query was scored against
-    (over all blocks), the same on every row of the query. Unless given, the
-    block counts follow from one count of each side, so that a block holds
-    at most ``corpus_rows_per_block`` (``query_rows_per_block``) rows on
-    average and a task scores at most their product.
+    ``n_candidates`` is the number of candidates the query was scored against,
+    the same on every row of the query.
+
+    Two physical plans, chosen by a checked size. When the query side (its
+    row count times the vector width) fits in ``broadcast_limit_bytes``, it
+    is broadcast and every corpus partition is scored where it lies
+    (``mapInPandas``), so the corpus is never shuffled. Otherwise queries and
+    corpus are cut into blocks of about ``query_rows_per_block`` and
+    ``corpus_rows_per_block`` rows that meet in ``cogroup`` tasks. Either way
+    a task emits only its top-k per query, and a final partial-then-final
+    top-k merges them.
     """
-    cb, qb = spec.corpus_blocks, spec.query_blocks
-    if cb is None:
-        # Blocks of a bounded number of rows keep each task's matrix product the same size at any scale.
-        cb = max(1, math.ceil(corpus.count() / spec.corpus_rows_per_block))
-    if qb is None:
-        qb = max(1, math.ceil(queries.filter(F.col(qvec).isNotNull()).count() / spec.query_rows_per_block))
     opt_q = [q for q, _ in spec.optional_filters]
     opt_c = [c for _, c in spec.optional_filters]
     req_q = [q for q, _ in spec.required_keys]
@@ -137,29 +140,61 @@ def exact_knn(queries: DataFrame, corpus: DataFrame, spec: SearchSpec, qid: str
     q = q.filter(F.col("__qvec").isNotNull())
     for kname in keys:
         q = q.filter(F.col(kname).isNotNull())
-    # Each query block is sent to every corpus block and vice versa.
-    q = (q.withColumn("__qb", F.pmod(F.xxhash64("__qid"), F.lit(qb)))
-          .withColumn("__cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1)))))
     c = corpus.select(F.col(cid).alias("__cid"), F.col(cvec).alias("__cvec"), *opt_c,
                       *[F.col(col).alias(kname) for col, kname in zip(req_c, keys)])
     if spec.missing_score is None:
         c = c.filter(F.col("__cvec").isNotNull())
-    c = (c.withColumn("__cb", F.pmod(F.xxhash64("__cid"), F.lit(cb)).cast("int"))
-          .withColumn("__qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
-    q = q.withColumn("__cb", F.col("__cb").cast("int")).withColumn("__qb", F.col("__qb").cast("long"))
-    c = c.withColumn("__qb", F.col("__qb").cast("long"))
-    group = ["__qb", "__cb", *keys]
-    scorer = _block_scorer(spec, opt_q, opt_c)
+    scorer = _block_scorer(spec, keys)
     schema = f"query_id {queries.schema[qid].dataType.simpleString()}, id string, score double, n_candidates bigint"
-    blocks = q.groupBy(*group).cogroup(c.groupBy(*group)).applyInPandas(
-        lambda qdf, cdf: scorer(qdf, cdf), schema=schema)
+
+    n_queries = q.count()
+    dims = q.select(F.max(F.size("__qvec"))).first()[0] or 0
+    if spec.query_blocks is None and n_queries * max(dims, 1) * 8 <= spec.broadcast_limit_bytes:
+        blocks = _scored_in_place(q, c, scorer, schema)
+    else:
+        blocks = _scored_in_blocks(q, c, scorer, schema, spec, keys, n_queries)
     # Candidate totals come from the same pass as the top-k: a window sum over the (at most k per
-    # block) rows of each query, in the same partitioning as the top-k window.
+    # task) rows of each query, in the same partitioning as the top-k window.
     totals = F.sum("n_candidates").over(Window.partitionBy("query_id"))
     best = top_k(blocks.withColumn("n_candidates", totals), "query_id", spec.k)
     return best.select("query_id", "id", "score", "rank", F.col("n_candidates").cast("bigint"))
 
 
+def _scored_in_place(q: DataFrame, c: DataFrame, scorer, schema: str) -> DataFrame:
+    """Broadcast the (size-checked) queries; score each corpus batch where it lies."""
+    spark = q.sparkSession
+    shipped = spark.sparkContext.broadcast(q.toPandas())
+
+    def score_partition(batches):
+        queries_pdf = shipped.value
+        for batch in batches:
+            out = scorer(queries_pdf, batch)
+            if len(out):
+                yield out
+
+    return c.mapInPandas(score_partition, schema=schema)
+
+
+def _scored_in_blocks(q: DataFrame, c: DataFrame, scorer, schema: str, spec: SearchSpec, keys: list[str],
+                      n_queries: int) -> DataFrame:
+    """Cut both sides into blocks of bounded rows; each pair of blocks meets in one cogroup task."""
+    cb, qb = spec.corpus_blocks, spec.query_blocks
+    if cb is None:
+        cb = max(1, math.ceil(c.count() / spec.corpus_rows_per_block))
+    if qb is None:
+        qb = max(1, math.ceil(n_queries / spec.query_rows_per_block))
+    # Each query block is sent to every corpus block and vice versa.
+    q = (q.withColumn("__qb", F.pmod(F.xxhash64("__qid"), F.lit(qb)).cast("long"))
+          .withColumn("__cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1)))))
+    c = (c.withColumn("__cb", F.pmod(F.xxhash64("__cid"), F.lit(cb)).cast("int"))
+          .withColumn("__qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
+    q = q.withColumn("__cb", F.col("__cb").cast("int"))
+    c = c.withColumn("__qb", F.col("__qb").cast("long"))
+    group = ["__qb", "__cb", *keys]
+    return q.groupBy(*group).cogroup(c.groupBy(*group)).applyInPandas(lambda qdf, cdf: scorer(qdf, cdf),
+                                                                      schema=schema)
+
+
 # ------------------------------------------------------------ approximate
 
 def _signature_bits(dims: int, n_bits: int, seed: int) -> np.ndarray:
