@@ -25,6 +25,7 @@ from ..functions.text import bm25_term, mlt_weight, tokens
 
 VIDEO_FIELDS = ("title_raw", "topic", "description")
 COMMENT_FIELDS = ("text",)
+STATS_COLUMNS = ("field", "id", "term", "tf", "dl", "df", "n_docs", "avgdl")
 
 
 def top_k(df: DataFrame, group: str | Sequence[str], k: int, score: str = "score", tiebreak: str = "id",
@@ -35,18 +36,24 @@ def top_k(df: DataFrame, group: str | Sequence[str], k: int, score: str = "score
     return df.withColumn(rank, F.row_number().over(w).cast("int")).filter(F.col(rank) <= k)
 
 
-def term_stats(docs: DataFrame, fields: Sequence[str], key: str = "id") -> DataFrame:
-    """Postings of ``fields``: tf, field length, document frequency, corpus size, mean length."""
-    per_field = docs.select(key, F.explode(F.array(*[
+def term_stats(docs: DataFrame, fields: Sequence[str], key: str = "id", carry: Sequence[str] = ()) -> DataFrame:
+    """Postings of ``fields``: tf, field length, document frequency, corpus size, mean length.
+
+    ``carry`` names document columns (such as the channel of a video) kept on
+    every posting, so searches that restrict candidates by them need no join
+    back to the documents.
+    """
+    carry = list(carry)
+    per_field = docs.select(key, *carry, F.explode(F.array(*[
         F.struct(F.lit(f).alias("field"), tokens(F.col(f)).alias("toks")) for f in fields])).alias("x"))
-    per_field = per_field.select(key, "x.field", "x.toks", F.size("x.toks").cast("bigint").alias("dl"))
+    per_field = per_field.select(key, *carry, "x.field", "x.toks", F.size("x.toks").cast("bigint").alias("dl"))
     corpus = per_field.groupBy("field").agg(F.count("*").alias("n_docs"), F.avg("dl").alias("avgdl"))
-    postings = (per_field.select("field", key, "dl", F.explode("toks").alias("term"))
-                .groupBy("field", key, "term", "dl").agg(F.count("*").alias("tf")))
+    postings = (per_field.select("field", key, *carry, "dl", F.explode("toks").alias("term"))
+                .groupBy("field", key, "term", "dl", *carry).agg(F.count("*").alias("tf")))
     dfs = postings.groupBy("field", "term").agg(F.count("*").alias("df"))
     # ``corpus`` has one row per field, so broadcasting it is bounded by the field list.
     out = postings.join(dfs, ["field", "term"]).join(F.broadcast(corpus), "field")
-    return out.select("field", key, "term", "tf", "dl", "df", "n_docs", "avgdl")
+    return out.select("field", key, "term", "tf", "dl", "df", "n_docs", "avgdl", *carry)
 
 
 def query_terms(queries: DataFrame, text: str = "query_text", qid: str = "query_id") -> DataFrame:
@@ -86,7 +93,8 @@ def similar_in_channel(stats: DataFrame, videos: DataFrame, seeds: DataFrame, si
     st = stats.filter(F.col("field").isin(fields))
     seed_terms = (st.select(F.col("id").alias("seed_id"), "field", "term", F.col("tf").alias("qtf"))
                   .join(s, "seed_id"))
-    cand = st.join(channel, "id")
+    # Postings built with the channel carried need no join back to the videos.
+    cand = st if "id_channel" in st.columns else st.join(channel, "id")
     joined = seed_terms.join(cand, ["field", "term", "id_channel"])
     part = F.col("qtf") * bm25_term(F.col("tf"), F.col("dl"), F.col("df"), F.col("n_docs"), F.col("avgdl"))
     weight = F.when(F.col("field") == "title_raw", F.lit(title_boost)).otherwise(F.lit(1.0))
@@ -136,7 +144,8 @@ def more_like_this(stats: DataFrame, seed_terms: DataFrame, size: int = 50,
     extra = []
     if allowed_groups is not None:
         seed_terms = seed_terms.join(allowed_groups.select("query_id", group), "query_id")
-        st = st.join(doc_groups.select("id", group), "id")
+        if group not in st.columns:
+            st = st.join(doc_groups.select("id", group), "id")
         keys.append(group)
         extra = [group]
     joined = seed_terms.join(st, keys)

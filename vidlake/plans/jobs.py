@@ -208,12 +208,12 @@ def _comment_stats(spark: SparkSession, folder: str) -> DataFrame:
 def term_stats_videos(spark: SparkSession, folder: str) -> DataFrame:
     """Per-field postings of the video documents: the table the catalog writes, partitioned by field,
     and every video search reads."""
-    return _video_stats(spark, folder)
+    return _video_stats(spark, folder).select(*textsearch.STATS_COLUMNS)
 
 
 def term_stats_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Postings of the comment texts: the table the catalog writes and the comment searches read."""
-    return _comment_stats(spark, folder).drop("field")
+    return _comment_stats(spark, folder).select(*[c for c in textsearch.STATS_COLUMNS if c != "field"])
 
 
 def best_fields_search(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,15 +119,15 @@ class FeedCatalog:
     # ------------------------------------------------------------ postings
     @property
     def video_term_stats(self) -> DataFrame:
-        stats = self._get("video_term_stats",
-                          lambda: textsearch.term_stats(self.video_documents, textsearch.VIDEO_FIELDS), "field")
-        return stats.select("field", "id", "term", "tf", "dl", "df", "n_docs", "avgdl")
+        stats = self._get("video_term_stats", lambda: textsearch.term_stats(
+            self.video_documents, textsearch.VIDEO_FIELDS, carry=["id_channel"]), "field")
+        return stats.select("field", "id", "term", "tf", "dl", "df", "n_docs", "avgdl", "id_channel")
 
     @property
     def comment_term_stats(self) -> DataFrame:
-        stats = self._get("comment_term_stats",
-                          lambda: textsearch.term_stats(self.comment_documents, textsearch.COMMENT_FIELDS), "field")
-        return stats.select("field", "id", "term", "tf", "dl", "df", "n_docs", "avgdl")
+        stats = self._get("comment_term_stats", lambda: textsearch.term_stats(
+            self.comment_documents, textsearch.COMMENT_FIELDS, carry=["id_video"]), "field")
+        return stats.select("field", "id", "term", "tf", "dl", "df", "n_docs", "avgdl", "id_video")
 
     # ------------------------------------------------------------ graphs
     # Triples are stored partitioned by predicate: every graph pattern filters on one predicate (or a
