@@ -48,19 +48,22 @@ class FeedCatalog:
     def feed(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
-    def _get(self, name: str, build, partition_by: str | None = None) -> DataFrame:
+    def _get(self, name: str, build, sort_by: tuple[str, ...] = ()) -> DataFrame:
         """Build a table once and keep it as Parquet in the shared working folder.
 
         Parquet rather than an RDD checkpoint: later jobs then read only the
-        columns they use, push their filters into the scan, and (with
-        ``partition_by``) skip whole partitions.
+        columns they use and push their filters into the scan. With
+        ``sort_by`` every file is sorted on those columns, so the min/max
+        statistics of its row groups let a filter on them (one predicate of
+        a graph, one field or term of the postings) skip most of the file,
+        without the many small files a partitioned layout would make.
         """
         if name not in self._tables:
             path = fresh_path(self.spark, f"table-{name}")
-            writer = build().write.mode("errorifexists")
-            if partition_by:
-                writer = writer.partitionBy(partition_by)
-            writer.parquet(path)
+            df = build()
+            if sort_by:
+                df = df.sortWithinPartitions(*sort_by)
+            df.write.mode("errorifexists").parquet(path)
             self._tables[name] = self.spark.read.parquet(path)
         return self._tables[name]
 
@@ -120,20 +123,20 @@ class FeedCatalog:
     @property
     def video_term_stats(self) -> DataFrame:
         stats = self._get("video_term_stats", lambda: textsearch.term_stats(
-            self.video_documents, textsearch.VIDEO_FIELDS, carry=["id_channel"]), "field")
+            self.video_documents, textsearch.VIDEO_FIELDS, carry=["id_channel"]), ("field", "term"))
         return stats.select("field", "id", "term", "tf", "dl", "df", "n_docs", "avgdl", "id_channel")
 
     @property
     def comment_term_stats(self) -> DataFrame:
         stats = self._get("comment_term_stats", lambda: textsearch.term_stats(
-            self.comment_documents, textsearch.COMMENT_FIELDS, carry=["id_video"]), "field")
+            self.comment_documents, textsearch.COMMENT_FIELDS, carry=["id_video"]), ("field", "term"))
         return stats.select("field", "id", "term", "tf", "dl", "df", "n_docs", "avgdl", "id_video")
 
     # ------------------------------------------------------------ graphs
-    # Triples are stored partitioned by predicate: every graph pattern filters on one predicate (or a
-    # few), so it reads only those partitions.
+    # Triples are stored sorted by predicate: every graph pattern filters on one predicate (or a few),
+    # so it reads only the row groups of those predicates.
     def _triples(self, name: str, build) -> DataFrame:
-        return self._get(name, build, "p").select(*ntriples.TRIPLE_COLUMNS)
+        return self._get(name, build, ("p", "s")).select(*ntriples.TRIPLE_COLUMNS)
 
     @property
     def built_triples(self) -> DataFrame:
