@@ -98,3 +98,20 @@ def test_json_export_in_bounded_parts(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     df.write.parquet(os.path.join(scratch, "t.parquet"))
     assert scan(spark, scratch, "t", ["v"]).columns == ["v"]
+
+
+def test_channel_stream_keeps_the_latest_fetch_when_an_older_one_arrives_later(spark, scratch):
+    from datetime import datetime
+    schema = ("lookup_name string, id string, name string, language string, description string, "
+              "subscriber_count bigint, banner string, custom_url string, handle string, fetched_at timestamp_ntz")
+    newer = [("A", "UC1", "A", "es", None, 20, "b", None, "@a", datetime(2026, 2, 1))]
+    older = [("A", "UC1", "A", "es", None, 10, "b", None, "@a", datetime(2026, 1, 1)),
+             ("B", "UC2", "B", None, None, None, "b", None, "@b", datetime(2026, 1, 1))]   # rejected
+    src = os.path.join(scratch, "channels")
+    for rows in (newer, older):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+    run = streams.StreamRun(os.path.join(scratch, "run"))
+    got = [tuple(r) for r in streams.channel_stream(spark, src, run, max_files_per_trigger=1).collect()]
+    assert got == [("UC1", "A", "es", None, 20, "b", "@a")]
+    rejected = spark.read.parquet(run.rejects).collect()
+    assert [(r.id, r.reason) for r in rejected] == [("UC2", "missing_field")]
