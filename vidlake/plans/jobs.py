@@ -155,14 +155,17 @@ def attach_comment_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def video_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Search documents of the loaded videos with their vectors, as the catalog keeps them."""
     return catalog(spark, folder).video_documents
 
 
 def comment_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Search documents of the loaded comments with their vectors, as the catalog keeps them."""
     return catalog(spark, folder).comment_documents
 
 
 def channel_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Search documents of the loaded channels."""
     return documents.channel_documents(catalog(spark, folder).channels)
 
 
