@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+from .licenses import scan_licenses
+from .numbering import number_within
+from .personal_data import find_personal_data
+from .sharding import grown, layout, place
 from .text_copies import near_copies
 
 
@@ -20,3 +25,31 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def text_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near copies among all documents, by two-word shingles at 80 per cent."""
     return near_copies(table(spark, folder, "documents"), width=2, similarity=80).withColumnRenamed("id", "doc_id")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of personal data per document, a digest of the four base kinds, and all spans."""
+    found = find_personal_data(table(spark, folder, "documents"))
+    base = ["email", "ip", "card", "phone"]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("pii_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *(count(kind) for kind in base), F.sha2(listed(F.filter("pii_spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"), listed("pii_spans").alias("spans"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices and tags per document."""
+    words, labels = F.col("places.word"), F.array_distinct(F.array_sort("places.label"))
+    return scan_licenses(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"),
+        F.array_join(labels, ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
+    """A shard and a gapless slot there for every document, and its shard after one more joins."""
+    work_dir(spark)
+    tree = layout(shards)
+    text = F.coalesce("text", F.lit(""))
+    placed = table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"),
+        place(F.col("doc_id"), tree).alias("shard"), place(F.col("doc_id"), grown(tree, shards)).alias("grown_shard")).checkpoint()
+    return number_within(placed, "shard", "doc_id", "slot")
