@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from .licenses import scan_licenses
+from .nearest import nearest
 from .numbering import number_within
+from .packing import pack, tokenizer_file
 from .personal_data import find_personal_data
+from .pieces import encode_pieces
+from .quality import fit_quality, score_quality
 from .sharding import grown, layout, place
 from .text_copies import near_copies
+from .toxicity import CATEGORIES, fit_toxicity, score_toxicity
+from .vector_copies import near_vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +59,40 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataF
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"),
         place(F.col("doc_id"), tree).alias("shard"), place(F.col("doc_id"), grown(tree, shards)).alias("grown_shard")).checkpoint()
     return number_within(placed, "shard", "doc_id", "slot")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    found = nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def vector_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Near copies among all embeddings, at a cosine of 0.95."""
+    return near_vectors(table(spark, folder, "embeddings"), cosine=0.95).withColumnRenamed("id", "vec_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a model that has seen labels of three quarters of the ids only."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_quality(docs, labels.where(~held_out))
+    return (score_quality(docs.select("doc_id", "text"), model, name="score")
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
+
+
+def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Probabilities of the toxicity categories for every document, and whether the last reaches ``threshold``."""
+    docs = table(spark, folder, "documents")
+    scored = score_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs, table(spark, folder, "labels")))
+    return scored.select("doc_id", *(F.col(f"toxicity.{c}").alias(c) for c in CATEGORIES)).withColumn("rejected", F.col("toxic") >= threshold)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids in sequences of 4,096."""
+    return pack(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json").decode())
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, with checks against the library and of the way back."""
+    return encode_pieces(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
