@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..session import work_dir
 from .numbering import number_within
 from .tokens import fingerprint, id_bytes, spaced_words
-from .worker import kept
+from .worker import kept, text_lists
 
 WINDOW = 4096
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -37,12 +37,12 @@ def cut_into_pieces(docs: DataFrame, model: str, end_id: int, window: int = WIND
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end = kept(("spaced words", name), lambda: spaced_words(model)), id_bytes([end_id])
         for batch in batches:
-            keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            rows = []
-            for key, ids in zip(keys, words.texts([(t or "").replace("\n", " ").split(" ") for t in texts])):
-                ids += end
-                total = len(ids) // 4
-                rows += [(key, at, min(window, total - at), zlib.crc32(ids[4 * at:4 * (at + window)]), total) for at in range(0, total, window)]
+            keys, rows = batch.column(0).to_pylist(), []
+            for first, texts in text_lists(batch.column(1)):
+                for key, ids in zip(keys[first:], words.texts([t.replace("\n", " ").split(" ") for t in texts])):
+                    ids += end
+                    total = len(ids) // 4
+                    rows += [(key, at, min(window, total - at), zlib.crc32(ids[4 * at:4 * (at + window)]), total) for at in range(0, total, window)]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 5, ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
     return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(run, _PIECES)

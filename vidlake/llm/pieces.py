@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tokens import PieceIds, fingerprint, from_piece_model
-from .worker import kept
+from .worker import kept, text_lists
 
 
 def encode_pieces(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -25,11 +25,12 @@ def encode_pieces(docs: DataFrame, model: bytes, id_column: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept(("pieces", name), lambda: PieceIds(model))
         for batch in batches:
-            words = [encoder.split(t or "") for t in batch.column(1).to_pylist()]
-            ids = encoder.texts(words)
-            ends = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
-            flags = [pa.array([not bad or bad.isdisjoint(w) for w in words], pa.bool_()) for bad in (encoder.differing, encoder.changed)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32)), *flags], ["id", "ids", "parity", "restored"])
+            for first, texts in text_lists(batch.column(1)):
+                words = [encoder.split(t) for t in texts]
+                ids = encoder.texts(words)
+                ends = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
+                flags = [pa.array([not bad or bad.isdisjoint(w) for w in words], pa.bool_()) for bad in (encoder.differing, encoder.changed)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32)), *flags], ["id", "ids", "parity", "restored"])
 
     return docs.select(F.col(id_column).cast("long").alias("id"), text_column).mapInArrow(run, "id long, ids array<int>, parity boolean, restored boolean").withColumnRenamed("id", id_column)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import string
 from collections.abc import Callable
@@ -10,10 +11,15 @@ from collections.abc import Callable
 import numpy as np
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-KEPT_WORDS = 1 << 20
+KEPT_WORDS = 1 << 19
 WORDS_AT_ONCE = 256
 
 
+def _few_threads() -> None:
+    """Let a worker encode on two threads unless told otherwise; each thread holds memory of its own."""
+    os.environ.setdefault("RAYON_NUM_THREADS", "2")
+
+
 def id_bytes(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
     return np.array(ids, "<u4").tobytes()
@@ -51,6 +57,7 @@ def spaced_words(model: str) -> WordIds:
     where the tokenizer lowers them, so fewer words are new. Words of letters
     are encoded many at a time and told apart by the mark of a word's end.
     """
+    _few_threads()
     tokenizer = Tokenizer.from_str(model)
     mark = getattr(tokenizer.model, "end_of_word_suffix", None)
     last = np.zeros(tokenizer.get_vocab_size(), bool)
@@ -124,6 +131,7 @@ class PieceIds(WordIds):
     def __init__(self, data: bytes) -> None:
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+        _few_threads()
         super().__init__(self._checked)
         self.tokenizer, self.library = from_piece_model(data), SentencePieceProcessor(model_proto=data)
         rules = sentencepiece_model_pb2.ModelProto.FromString(data).normalizer_spec

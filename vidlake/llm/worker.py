@@ -43,3 +43,14 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, "right")) - 1)
         yield first, raw[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
         first = last
+
+
+def text_lists(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """(first row, whole texts) a few megabytes at a time, so that splitting a batch into words stays small. Null texts are empty."""
+    lengths = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(column):
+        before = lengths[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(lengths, before + 2 * BLOCK_BYTES, "right")))
+        yield first, [t or "" for t in column.slice(first, last - first).to_pylist()]
+        first = last
