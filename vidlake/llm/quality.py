@@ -104,11 +104,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
     """``docs`` with the chance (0 to 1) that each whole text is good. Null and empty texts get the model's prior."""
     weights, bias = model.weights, model.bias
 
-    @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-
-        column = pa.array(texts, pa.large_string(), from_pandas=True)
-        return pd.Series(np.concatenate([*QualityModel(weights, bias).score(column), np.zeros(0)]))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([*QualityModel(weights, bias).score(texts), np.zeros(0)]))
 
     return docs.withColumn(name, score(F.col(text_column)))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import string
 from collections.abc import Callable
+from unicodedata import is_normalized
 
 import numpy as np
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 KEPT_WORDS = 1 << 19
 WORDS_AT_ONCE = 256
@@ -35,16 +37,20 @@ def _by_word(ids: list[int], starts: np.ndarray, words: int) -> list[bytes] | No
 
 
 class WordIds:
-    """The ids of words seen so far, as bytes; at most about ``KEPT_WORDS`` of them."""
+    """The ids of words seen so far, as bytes.
+
+    Beyond ``KEPT_WORDS`` only those that come up again are kept.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]) -> None:
         self._encode, self.known = encode, {}
 
     def texts(self, texts: list[list[str]]) -> list[bytes]:
         """The joined ids of each text, given as its words."""
+        here = set().union(*texts)
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        new = list(set().union(*texts).difference(self.known))
+            self.known = {w: self.known[w] for w in here.intersection(self.known)}
+        new = list(here.difference(self.known))
         self.known.update(zip(new, self._encode(new)))
         return [b"".join(map(self.known.__getitem__, words)) for words in texts]
 
@@ -55,13 +61,19 @@ def spaced_words(model: str) -> WordIds:
     Texts come split at blanks and line ends. Marks behind a word are encoded
     apart from its letters, as such tokenizers do, and ASCII words in lower case
     where the tokenizer lowers them, so fewer words are new. Words of letters
-    are encoded many at a time and told apart by the mark of a word's end.
+    are encoded many at a time and told apart by the mark of a word's end; they
+    need none of the tokenizer's rules for normalising and splitting.
     """
     _few_threads()
     tokenizer = Tokenizer.from_str(model)
     mark = getattr(tokenizer.model, "end_of_word_suffix", None)
     last = np.zeros(tokenizer.get_vocab_size(), bool)
     last[[i for token, i in tokenizer.get_vocab().items() if mark and token.endswith(mark)]] = True
+    letters_only = tokenizer
+    if mark:
+        bpe = json.loads(model)["model"]
+        letters_only = Tokenizer(models.BPE(bpe["vocab"], [tuple(m.split(" ") if isinstance(m, str) else m) for m in bpe["merges"]], cache_capacity=0, end_of_word_suffix=mark))
+        letters_only.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
     lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("Aa") == "aa"
 
     def parts(word: str) -> tuple[str, str]:
@@ -74,10 +86,10 @@ def spaced_words(model: str) -> WordIds:
     def encode(words: list[str]) -> list[bytes]:
         split = [parts(w) for w in words]
         distinct = list({p for pair in split for p in pair})
-        plain = [w for w in distinct if mark and w.isalpha()]
+        plain = [w for w in distinct if mark and w.isalpha() and (w.isascii() or w == w.lower() and is_normalized("NFC", w))]
         groups = [plain[i:i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
         ids = {}
-        for group, encoded in zip(groups, tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+        for group, encoded in zip(groups, letters_only.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
             found = encoded.ids
             ids.update(zip(group, _by_word(found, np.concatenate(([True], last[found][:-1])), len(group)) or ()))
         rest = [w for w in distinct if w not in ids]

@@ -151,11 +151,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityChain, text_column: str = "te
     """
     parts = (model.features, model.weights, model.earlier, model.bias)
 
-    @F.pandas_udf(", ".join(f"{c} double" for c in CATEGORIES))
-    def score(texts):
-        import pandas as pd
-
-        column = pa.array(texts, pa.large_string(), from_pandas=True)
-        return pd.DataFrame(np.concatenate([*ToxicityChain(*parts).score(column), np.zeros((0, len(CATEGORIES)))]).astype(float), columns=list(CATEGORIES))
+    @F.arrow_udf(", ".join(f"{c} double" for c in CATEGORIES))
+    def score(texts: pa.Array) -> pa.Array:
+        found = np.concatenate([*ToxicityChain(*parts).score(texts), np.zeros((0, len(CATEGORIES)))]).astype(float)
+        return pa.StructArray.from_arrays([pa.array(x) for x in found.T.copy()], list(CATEGORIES))
 
     return docs.withColumn(name, score(F.col(text_column)))

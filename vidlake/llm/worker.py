@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES, LIST_BYTES = 1 << 18, 1 << 21
 
 
 def kept(key: Any, build: Callable[[], Any]) -> Any:
@@ -27,7 +27,7 @@ def kept(key: Any, build: Callable[[], Any]) -> Any:
 
 
 def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, UTF-8 bytes, bounds of the rows in them) for whole texts, about a megabyte at a time.
+    """(first row, UTF-8 bytes, bounds of the rows in them) for whole texts, about 256 KB at a time.
 
     Null texts are empty. A text is never split, so one longer than a block
     is a block of its own.
@@ -46,11 +46,11 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
 
 
 def text_lists(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """(first row, whole texts) a few megabytes at a time, so that splitting a batch into words stays small. Null texts are empty."""
+    """(first row, whole texts) about 2 MB at a time, so that splitting a batch into words stays small. Null texts are empty."""
     lengths = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     first = 0
     while first < len(column):
         before = lengths[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(lengths, before + 2 * BLOCK_BYTES, "right")))
+        last = max(first + 1, int(np.searchsorted(lengths, before + LIST_BYTES, "right")))
         yield first, [t or "" for t in column.slice(first, last - first).to_pylist()]
         first = last
