@@ -42,17 +42,17 @@ class Codes:
         return (vectors - self.centre) @ self.planes > 0
 
 
-def learn_codes(vectors: DataFrame, bits: int, rows: int = SAMPLE_ROWS, rounds: int = 20, seed: int = 11) -> Codes:
+def learn_codes(vectors: DataFrame, bits: int, rows: int = SAMPLE_ROWS, rounds: int = 20, seed: int = 11, centred: bool = True) -> Codes:
     """Learn codes of ``bits`` bits on at most ``rows`` rows of (id, vector), those with the smallest hashes of their ids.
 
-    The sample is centred and turned to its principal axes. From a random
+    The sample is centred, unless angles from the origin matter, and turned to its principal axes. From a random
     start, each rotation is fitted so that the turned vectors lie close to the
     corners of a cube, which balances their bits. One rotation gives as many
     bits as a vector has components; longer codes take several.
     """
     table = vectors.orderBy(F.xxhash64("id"), "id").limit(rows).select("vector").toArrow()
     sample = matrix(table.column(0))
-    centre = sample.mean(axis=0) if len(sample) else np.zeros(1)
+    centre = sample.mean(axis=0) * centred if len(sample) else np.zeros(1)
     sample = sample - centre
     axes = np.linalg.svd(sample.T @ sample)[0] if len(sample) else np.eye(1)
     turned, rng, planes = sample @ axes, np.random.default_rng(seed), []

@@ -69,7 +69,7 @@ class HammingTables:
         return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
 
-def nearest(rows: DataFrame, queries: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding", effort: int = 12) -> DataFrame:
+def nearest(rows: DataFrame, queries: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding", effort: int = 16) -> DataFrame:
     """(query_id, rank, id, score): for each row where ``queries`` holds, the ``k`` others with the largest inner products.
 
     Ties go to the smaller id. Every query gets ``k`` rows, or all others if
@@ -86,7 +86,7 @@ def nearest(rows: DataFrame, queries: Column, k: int = 20, id_column: str = "vec
     norm, n = longest[0] or 0.0, longest[1]
     length = F.aggregate("vector", F.lit(0.0), lambda s, c: s + c * c)
     stored = vectors.withColumn("vector", F.concat("vector", F.array(F.sqrt(F.greatest(F.lit(norm * norm) - length, F.lit(0.0))))))
-    codes = learn_codes(stored, 8 * SUBSTRINGS)
+    codes = learn_codes(stored, 8 * SUBSTRINGS, centred=False)
     sought = vectors.join(asked, "id", "left_semi").withColumn("vector", F.concat("vector", F.array(F.lit(0.0)))).checkpoint()
     lines, columns = max(1, -(-sought.count() // QUERY_ROWS)), max(1, -(-n // INDEX_ROWS))
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
