@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from vidlake.operators import cascade, enrich, ingest
 from vidlake.plans import refresh
-from vidlake.sources import fs
+from vidlake.sources import files, fs, ntriples
 from vidlake.sources.files import read_json_records, read_keyed_json
 
 CATEGORY = StructType([StructField("id", StringType()), StructField("title", StringType()),
@@ -103,3 +103,15 @@ def test_loading_into_existing_tables_twice(spark, data_root, scratch):
     assert second["video"].duplicates == first["video"].inserted
     stored = spark.read.parquet(os.path.join(root, "comment", "version=000002"))
     assert stored.count() == first["comment"].inserted
+
+
+def test_exports_keep_odd_texts_and_iris(spark, scratch):
+    """The texts are made up to look like markers and escapes."""
+    texts = spark.createDataFrame([("\\N",), ("",), (None,), ("NULL",), ('"',)], "text string")
+    files.write_csv_export(texts, f"{scratch}/csv")
+    assert {r[0] for r in files.read_csv(spark, f"{scratch}/csv", texts.schema).collect()} == {"\\N", "", None, "NULL", '"'}
+    rows = [("g", "http://a.example/x y<z>", "http://a.example/p\\u0020", "nul \u0000 and \\u0000", False, None, None), ("g", "http://a.example/s", "http://a.example/p", "http://a.example/{o}", True, None, None)]
+    triples = spark.createDataFrame(rows, "graph string, s string, p string, o string, o_is_iri boolean, datatype string, lang string")
+    ntriples.write_triples(triples, f"{scratch}/nt")
+    back, rejects = ntriples.read_triples(spark, f"{scratch}/nt")
+    assert {tuple(r) for r in back.select(*triples.columns).collect()} == set(rows) and rejects.count() == 0

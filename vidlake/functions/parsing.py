@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO 8601 durations: days, then a time part of hours, minutes and seconds.
-ISO_DURATION = r"^P(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?$"
+# ISO 8601 durations: weeks and days, then a time part of hours, minutes and seconds, these with a fraction at will.
+ISO_DURATION = r"^P(?:(\d+)W)?(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:[.,]\d+)?S)?)?$"
+PLAIN_NUMBER = r"^\s*([+-]?\d*)(?:\.\d*)?\s*$"
+SCIENTIFIC_NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)[eE][+-]?\d+\s*$"
+LAST_MILLISECOND = 253402300799999  # of the year 9999
 
 # Prompt echoes a summarisation model leaves in its output, removed in this order:
 # a sentence starting with the first phrase up to the next full stop, a lead-in
@@ -29,10 +32,10 @@ def _col(c) -> Column:
 
 
 def iso_duration_seconds(c) -> Column:
-    """ISO 8601 duration text to whole seconds; null when null, empty or invalid."""
+    """ISO 8601 duration text to whole seconds, fractions dropped; null when null, empty or invalid."""
     c = _col(c)
-    parts = [F.regexp_extract(c, ISO_DURATION, i) for i in range(1, 5)]
-    weights = [86400, 3600, 60, 1]
+    parts = [F.regexp_extract(c, ISO_DURATION, i) for i in range(1, 6)]
+    weights = [604800, 86400, 3600, 60, 1]
     total = None
     for part, weight in zip(parts, weights):
         term = F.coalesce(part.try_cast("bigint"), F.lit(0)) * weight
@@ -63,23 +66,27 @@ def whole_int(c, default: int = 0) -> Column:
 
 def truncated_int(c, default: int = 0) -> Column:
     """Text read as a number and truncated toward zero, else ``default``."""
-    d = _col(c).try_cast("double")
-    ok = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(9.2e18))
-    return F.coalesce(F.when(ok, d.cast("bigint")), F.lit(default).cast("bigint"))
+    c = _col(c)
+    whole = F.when(c.rlike(PLAIN_NUMBER) & c.rlike(r"\d"), F.regexp_extract(c, PLAIN_NUMBER, 1).try_cast("bigint"))
+    large = F.when(c.rlike(SCIENTIFIC_NUMBER), c.try_cast("double"))
+    return F.coalesce(whole, F.when(F.abs(large) < F.lit(9.2e18), large.cast("bigint")), F.lit(default).cast("bigint"))
 
 
-def utc_instant_ntz(c, session_tz: str = "UTC") -> Column:
+def utc_instant_ntz(c) -> Column:
     """ISO 8601 instant text, or epoch milliseconds as digits, to a UTC ``timestamp_ntz``.
 
-    Anything else is null. The instant is parsed with its own offset and then
-    written as UTC wall-clock time, whatever the session zone is.
+    Anything else is null, and so are years after 9999. Text without an offset
+    is in UTC. The result counts from the epoch, so the session's zone and its
+    clock changes don't matter.
     """
     c = _col(c)
-    iso = F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"),
-                 c.try_cast("timestamp"))
-    millis = F.when(c.rlike(r"^\d{1,15}$"), F.timestamp_millis(c.try_cast("bigint")))
-    instant = F.coalesce(iso, millis)
-    return F.convert_timezone(F.lit(session_tz), F.lit("UTC"), instant.cast("timestamp_ntz"))
+    local = c.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?$")
+    zoned = c.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})$")
+    iso = F.unix_micros(F.when(local, F.concat(c, F.lit("Z"))).when(zoned, c).try_cast("timestamp"))
+    digits = F.when(c.rlike(r"^\d+$"), c.try_cast("bigint"))
+    micros = F.coalesce(iso, F.when(digits <= LAST_MILLISECOND, digits * 1000))
+    seconds = (micros.cast("decimal(20,0)") / 1000000).cast("decimal(18,6)")
+    return F.lit("1970-01-01T00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def comment_date(c) -> Column:
@@ -111,7 +118,7 @@ def parse_vector(c, dims: int = 384) -> Column:
     """Vector text ``"[v1, v2, ...]"`` to ``array<float>``.
 
     Null when the text is null, empty, not a bracketed comma-separated list of
-    numbers, of another length than ``dims``, or all zeros.
+    finite numbers, of another length than ``dims``, or all zeros.
     """
     c = _col(c)
     arr = F.from_json(c, "array<float>")
@@ -119,7 +126,7 @@ def parse_vector(c, dims: int = 384) -> Column:
         c.rlike(r"^\s*\[[^\[\]]*\]\s*$")
         & arr.isNotNull()
         & (F.size(arr) == dims)
-        & ~F.exists(arr, lambda x: x.isNull() | F.isnan(x))
+        & ~F.exists(arr, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
         & F.exists(arr, lambda x: x != 0)
     )
     return F.when(ok, arr)

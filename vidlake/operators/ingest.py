@@ -156,19 +156,17 @@ def video_rows(video_api: DataFrame, channels: DataFrame, allowed: Sequence[str]
 
 
 def load_videos(video_api: DataFrame, topics: DataFrame, channels: DataFrame,
-                allowed: Sequence[str] = ALLOWED_CATEGORIES, published_fallback: Column | None = None,
-                session_tz: str = "UTC") -> DataFrame:
+                allowed: Sequence[str] = ALLOWED_CATEGORIES, published_fallback: Column | None = None) -> DataFrame:
     """Video table: valid items of the allowed categories, per id the earliest fetch wins."""
     raw_cols = ["title", "description", "published_raw", "id_category", "id_channel", "language", "thumb_url",
                 "views_raw", "likes_raw", "comments_raw", "duration_raw"]
     ok = video_rows(video_api, channels, allowed).filter(F.col("reason").isNull())
     picked = pick_per_key(ok, "id", ["fetched_at"], raw_cols, latest=False)
-    return normalize_videos(picked, topics, published_fallback, session_tz)
+    return normalize_videos(picked, topics, published_fallback)
 
 
-def normalize_videos(picked: DataFrame, topics: DataFrame, published_fallback: Column | None = None,
-                     session_tz: str = "UTC") -> DataFrame:
-    published = utc_instant_ntz(F.col("published_raw"), session_tz)
+def normalize_videos(picked: DataFrame, topics: DataFrame, published_fallback: Column | None = None) -> DataFrame:
+    published = utc_instant_ntz(F.col("published_raw"))
     if published_fallback is not None:
         published = F.coalesce(published, published_fallback.cast("timestamp_ntz"))
     return picked.join(topics, "id", "left").select(
@@ -264,13 +262,12 @@ class LoadedTables:
 
 
 def load_all(category_feed: DataFrame, channel_feed: DataFrame, video_api: DataFrame, video_summaries: DataFrame,
-             comment_feed: DataFrame | None = None, allowed: Sequence[str] = ALLOWED_CATEGORIES,
-             session_tz: str = "UTC") -> LoadedTables:
+             comment_feed: DataFrame | None = None, allowed: Sequence[str] = ALLOWED_CATEGORIES) -> LoadedTables:
     """Run the loaders in parent-before-child order, lazily."""
     categories = load_categories(category_feed)
     channels = load_channels(channel_feed)
     topics = video_topics(video_api, video_summaries)
-    videos = load_videos(video_api, topics, channels, allowed, session_tz=session_tz)
+    videos = load_videos(video_api, topics, channels, allowed)
     comments = load_comments(comment_feed, videos) if comment_feed is not None else None
     feeds = {"category_feed": category_feed, "channel_feed": channel_feed, "video_api": video_api,
              "video_summaries": video_summaries}

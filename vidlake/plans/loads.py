@@ -24,10 +24,6 @@ from ..sources.tables import read_table
 _CATALOGS: dict = {}
 
 
-def session_tz(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone") or "UTC"
-
-
 def _fingerprint(spark: SparkSession, folder: str) -> tuple:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
@@ -87,8 +83,7 @@ class FeedCatalog:
 
     @property
     def videos(self) -> DataFrame:
-        return self._get("videos", lambda: ingest.load_videos(self.feed("video_api"), self.topics, self.channels,
-                                                              session_tz=session_tz(self.spark)))
+        return self._get("videos", lambda: ingest.load_videos(self.feed("video_api"), self.topics, self.channels))
 
     @property
     def comments(self) -> DataFrame:
@@ -187,4 +182,4 @@ def load_from_feeds(spark: SparkSession, folder: str, with_comments: bool = True
              for name in ("category_feed", "channel_feed", "video_api", "video_summaries")}
     comment_feed = read_table(spark, folder, "comment_feed") if with_comments else None
     return load_all(feeds["category_feed"], feeds["channel_feed"], feeds["video_api"], feeds["video_summaries"],
-                    comment_feed, session_tz=session_tz(spark))
+                    comment_feed)

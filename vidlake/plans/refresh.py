@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import documents, graph, ingest, vectors
 from ..sources import fs
 from ..sources.tables import read_table
-from .loads import session_tz
 
 TARGETS = ("category", "channel", "video", "comment", "video_documents", "comment_documents", "channel_documents",
            "triples")
@@ -32,7 +31,7 @@ def refresh_all(spark: SparkSession, folder: str, out_root: str, resume: bool =
 
     def videos() -> DataFrame:
         topics = ingest.video_topics(feed("video_api"), feed("video_summaries"))
-        return ingest.load_videos(feed("video_api"), topics, table("channel"), session_tz=session_tz(spark))
+        return ingest.load_videos(feed("video_api"), topics, table("channel"))
 
     steps = {
         "category": lambda: ingest.load_categories(feed("category_feed")),

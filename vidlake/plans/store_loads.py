@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ..operators import documents, ingest
 from ..sources.tables import read_table
-from .loads import session_tz
 
 
 def _store(spark: SparkSession, root: str, entity: str) -> documents.DocumentStore:
@@ -55,7 +54,7 @@ def load_into(spark: SparkSession, folder: str, root: str, batch: int) -> DataFr
 
     channel_table = _store(spark, root, "channel").read()
     topics = ingest.video_topics(feed("video_api"), feed("video_summaries"))
-    videos = ingest.load_videos(feed("video_api"), topics, channel_table, session_tz=session_tz(spark))
+    videos = ingest.load_videos(feed("video_api"), topics, channel_table)
     report = documents.insert_new(_store(spark, root, "video"), videos)
     rejected = ingest.video_rejects(feed("video_api"), channel_table)
     rejected.write.mode("overwrite").parquet(f"{rejects_root}/video/batch={batch}")

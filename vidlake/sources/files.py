@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Stands for null in exports. U+FFFF is no character, so no text is equal to it.
+NULL_MARK = "\uffff"
+
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -20,7 +23,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "nullValue": "\\N",
+    "nullValue": NULL_MARK,
 }
 
 
@@ -50,7 +53,7 @@ def write_csv_export(df: DataFrame, path: str, rows_per_file: int = 10000) -> No
     """CSV parts with a header and at most ``rows_per_file`` rows each.
 
     Every string is quoted, quotes are doubled, leading and trailing spaces
-    are kept, an empty string is written as ``""`` and a null as ``\\N``, so
+    are kept, an empty string is written as ``""`` and a null as ``NULL_MARK``, so
     that '' and null stay apart when the files are read back.
     """
     writer = df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).option("quoteAll", "true")

@@ -28,20 +28,39 @@ LINE_PATTERN = (
 # Stand-in for an escaped backslash while the other escapes are decoded; the
 # NUL character cannot occur in an N-Triples line.
 _HOLD = "\u0000"
+_NUL = "\uffff"
+# Characters that an IRI can't hold as they are, written as \\uXXXX.
+_IRI_ESCAPES = {chr(i): f"\\u{i:04X}" for i in (*range(0x21), *map(ord, '<>"{}|^`\\'))}
+
+
+def encode_iri(c: Column) -> Column:
+    """Escape blanks, controls, brackets and the like in an IRI."""
+    out = F.replace(c, F.lit("\\"), F.lit(_IRI_ESCAPES["\\"]))
+    for plain, escaped in _IRI_ESCAPES.items():
+        out = out if plain == "\\" else F.replace(out, F.lit(plain), F.lit(escaped))
+    return F.when(c.rlike(r'[\x00-\x20<>"{}|^`\\]'), out).otherwise(c)
+
+
+def decode_iri(c: Column) -> Column:
+    """Undo :func:`encode_iri`."""
+    out = c
+    for plain, escaped in _IRI_ESCAPES.items():
+        out = out if plain == "\\" else F.replace(out, F.lit(escaped), F.lit(plain))
+    return F.when(c.contains("\\u"), F.replace(out, F.lit(_IRI_ESCAPES["\\"]), F.lit("\\"))).otherwise(c)
 
 
 def decode_literal(c: Column) -> Column:
     """Decode the escapes ``\\\\``, ``\\"``, ``\\n``, ``\\r`` and ``\\t`` in one left-to-right reading."""
     out = F.replace(c, F.lit("\\\\"), F.lit(_HOLD))
-    for escaped, plain in (('\\"', '"'), ("\\n", "\n"), ("\\r", "\r"), ("\\t", "\t")):
+    for escaped, plain in (('\\"', '"'), ("\\n", "\n"), ("\\r", "\r"), ("\\t", "\t"), ("\\u0000", _NUL)):
         out = F.replace(out, F.lit(escaped), F.lit(plain))
-    return F.replace(out, F.lit(_HOLD), F.lit("\\"))
+    return F.replace(F.replace(out, F.lit(_HOLD), F.lit("\\")), F.lit(_NUL), F.lit("\u0000"))
 
 
 def encode_literal(c: Column) -> Column:
     """Escape a literal for an N-Triples line (backslash first)."""
     out = c
-    for plain, escaped in (("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
+    for plain, escaped in (("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t"), ("\u0000", "\\u0000")):
         out = F.replace(out, F.lit(plain), F.lit(escaped))
     return out
 
@@ -62,9 +81,9 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, Da
     is_iri = c.rlike(rf"^{_IRI}{_SEP}{_IRI}{_SEP}{_IRI}")
     parsed = lines.filter(ok).select(
         "graph",
-        grp(1).alias("s"),
-        grp(2).alias("p"),
-        F.when(is_iri, obj_iri).otherwise(decode_literal(grp(4))).alias("o"),
+        decode_iri(grp(1)).alias("s"),
+        decode_iri(grp(2)).alias("p"),
+        F.when(is_iri, decode_iri(obj_iri)).otherwise(decode_literal(grp(4))).alias("o"),
         is_iri.alias("o_is_iri"),
         F.when(~is_iri & (grp(6) != ""), grp(6)).alias("datatype"),
         F.when(~is_iri & (grp(5) != ""), grp(5)).alias("lang"),
@@ -75,12 +94,12 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, Da
 
 def to_lines(triples: DataFrame) -> DataFrame:
     """Triples to ``(graph, line)`` N-Triples text."""
-    obj = F.when(F.col("o_is_iri"), F.concat(F.lit("<"), F.col("o"), F.lit(">"))).otherwise(
+    obj = F.when(F.col("o_is_iri"), F.concat(F.lit("<"), encode_iri(F.col("o")), F.lit(">"))).otherwise(
         F.concat(F.lit('"'), encode_literal(F.col("o")), F.lit('"'),
                  F.when(F.col("datatype").isNotNull(), F.concat(F.lit("^^<"), F.col("datatype"), F.lit(">")))
                  .when(F.col("lang").isNotNull(), F.concat(F.lit("@"), F.col("lang")))
                  .otherwise(F.lit(""))))
-    line = F.concat(F.lit("<"), F.col("s"), F.lit("> <"), F.col("p"), F.lit("> "), obj, F.lit(" ."))
+    line = F.concat(F.lit("<"), encode_iri(F.col("s")), F.lit("> <"), encode_iri(F.col("p")), F.lit("> "), obj, F.lit(" ."))
     return triples.select("graph", line.alias("line"))
 
 
