@@ -2,11 +2,12 @@
 
 import json
 import os
+import shutil
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from vidlake.operators import cascade, enrich, ingest
+from vidlake.operators import cascade, documents, enrich, ingest
 from vidlake.plans import refresh
 from vidlake.sources import files, fs, ntriples
 from vidlake.sources.files import read_json_records, read_keyed_json
@@ -70,13 +71,37 @@ def test_refresh_resumes_and_reruns(spark, data_root, scratch):
     first = {r.target: r.rows for r in refresh.refresh_all(spark, folder, out).collect()}
     assert set(first) == set(refresh.TARGETS)
     # A failed run leaves some targets unfinished: only those are rebuilt, with the same counts.
-    fs.write_marker(spark, os.path.join(out, "_done", "triples"), "")
     os.remove(os.path.join(out, "_done", "triples"))
     again = {r.target: r.rows for r in refresh.refresh_all(spark, folder, out).collect()}
     assert again == first
     assert spark.read.parquet(os.path.join(out, "load_report")).count() == 4
 
 
+def test_an_older_batch_changes_nothing(spark, scratch):
+    """Made-up channels, merged in both orders."""
+    schema = "id string, name string, fetched_at int"
+    old, new = spark.createDataFrame([("a", "old", 1), ("b", "old", 1)], schema), spark.createDataFrame([("a", "new", 2)], schema)
+    tables = []
+    for k, batches in enumerate(((old, new), (new, old))):
+        store = documents.DocumentStore(spark, f"{scratch}/{k}")
+        for batch in batches:
+            store.publish(batch, order=["fetched_at"])
+        tables.append(sorted(map(tuple, store.read().collect())))
+    assert tables[0] == tables[1] == [("a", "new", 2), ("b", "old", 1)]
+
+
+def test_refresh_rebuilds_after_a_feed_changed(spark, data_root, scratch):
+    folder, out = os.path.join(scratch, "feeds"), os.path.join(scratch, "out")
+    shutil.copytree(os.path.join(data_root, "odd"), folder, copy_function=shutil.copyfile)
+    before = {r.target: r.rows for r in refresh.refresh_all(spark, folder, out).collect()}
+    gone = spark.read.parquet(os.path.join(out, "video")).groupBy("id_channel").count().orderBy(F.desc("count")).first()["id_channel"]
+    kept = spark.read.parquet(os.path.join(data_root, "odd", "channel_feed.parquet")).where(F.col("id") != gone).toPandas()
+    os.chmod(folder, 0o755)
+    kept.to_parquet(os.path.join(folder, "channel_feed.parquet"), coerce_timestamps="us")
+    after = {r.target: r.rows for r in refresh.refresh_all(spark, folder, out).collect()}
+    assert after["channel"] == before["channel"] - 1 and after["video"] < before["video"]
+
+
 def test_cascade_updates_refuses_and_nulls(spark):
     child = spark.createDataFrame([("v1", "c1", "27"), ("v2", "c2", "28")], "id string, id_channel string, id_category string")
     changes = spark.createDataFrame([("c1", "n1", "update"), ("c2", None, "delete"), ("c3", None, "delete")],

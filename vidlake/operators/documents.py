@@ -11,12 +11,14 @@ version intact and a repeated publish leaves the same documents.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import fs
+from .merge import pick_per_key
 
 VIDEO_STRINGS = ("title_raw", "title_processed", "description", "language", "thumbnails", "topic", "id_channel",
                  "id_category")
@@ -86,9 +88,12 @@ class DocumentStore:
         v = self.current_version()
         return self.spark.read.parquet(f"{self.root}/{v}") if v else None
 
-    def publish(self, docs: DataFrame) -> PublishReport:
+    def publish(self, docs: DataFrame, order: Sequence[str] = ()) -> PublishReport:
         """Replace documents by id; create the store when it is absent.
 
+        With ``order``, the greater row by these columns stays, stored or new,
+        so an older batch that comes late changes nothing.
+
         Documents without an id cannot be addressed and count as failed.
         Within one publish the last document per id is not defined by order,
         so callers pass one document per id (the builders above do).
@@ -103,7 +108,10 @@ class DocumentStore:
         good = observed.filter(F.col(self.key).isNotNull())
         if current:
             old = self.spark.read.parquet(f"{self.root}/{current}")
-            merged = old.join(good.select(self.key), self.key, "left_anti").unionByName(good)
+            if order:
+                merged = pick_per_key(old.unionByName(good), self.key, order, latest=True).select(*old.columns)
+            else:
+                merged = old.join(good.select(self.key), self.key, "left_anti").unionByName(good)
         else:
             merged = good
         merged.write.mode("errorifexists").parquet(f"{self.root}/{version}")

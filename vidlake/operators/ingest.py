@@ -52,12 +52,12 @@ def _known(df: DataFrame, col: str, parent_ids: DataFrame, flag: str) -> DataFra
 
 # ---------------------------------------------------------------- categories
 
-def load_categories(feed: DataFrame) -> DataFrame:
-    """Category table: per id the latest fetch wins; ties go to the greatest title."""
+def load_categories(feed: DataFrame, fetch_time: bool = False) -> DataFrame:
+    """Category table: per id the latest fetch wins; ties go to the greatest title. ``fetch_time`` adds ``fetched_at``."""
     rows = feed.filter(F.col("id").isNotNull()).select(
         "id", "fetched_at", "title", F.coalesce("assignable", F.lit(False)).alias("assignable"), "channel_id")
     picked = pick_per_key(rows, "id", ["fetched_at", "title"], ["title", "assignable", "channel_id"], latest=True)
-    return picked.select(*CATEGORY_COLUMNS)
+    return picked.select(*CATEGORY_COLUMNS, *["fetched_at"] * fetch_time)
 
 
 # ------------------------------------------------------------------ channels
@@ -76,18 +76,18 @@ def channel_rows(feed: DataFrame) -> DataFrame:
                        link.alias("category_link"), "handle", "fetched_at", channel_reason(feed).alias("reason"))
 
 
-def load_channels(feed: DataFrame) -> DataFrame:
+def load_channels(feed: DataFrame, fetch_time: bool = False) -> DataFrame:
     """Channel table: accepted rows only, per id the latest fetch wins.
 
     Ties on fetch time go to the greater subscriber count, then the greater
     name. A rejected newer row never hides an older accepted one, because
-    rejects are removed before the pick.
+    rejects are removed before the pick. ``fetch_time`` adds ``fetched_at``.
     """
     ok = channel_rows(feed).filter(F.col("reason").isNull())
     picked = pick_per_key(ok, "id", ["fetched_at", "subscriber_count", "name"],
                           ["name", "language", "description", "subscriber_count", "banner", "category_link", "handle"],
                           latest=True)
-    return picked.select(*CHANNEL_COLUMNS)
+    return picked.select(*CHANNEL_COLUMNS, *["fetched_at"] * fetch_time)
 
 
 def load_channels_with_handles(feed: DataFrame) -> DataFrame:

@@ -18,22 +18,12 @@ from pyspark.sql import functions as F
 from ..operators import documents, graph, ingest, textsearch, vectors
 from ..operators.ingest import LoadedTables, load_all
 from ..session import fresh_path
-from ..sources import ntriples
+from ..sources import fs, ntriples
 from ..sources.tables import read_table
 
 _CATALOGS: dict = {}
 
 
-def _fingerprint(spark: SparkSession, folder: str) -> tuple:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return ()
-    return tuple(sorted((str(s.getPath().getName()), int(s.getLen()), int(s.getModificationTime()))
-                        for s in fs.listStatus(path)))
-
-
 class FeedCatalog:
     """Lazily built, written tables of one feed folder."""
 
@@ -165,7 +155,7 @@ class FeedCatalog:
 
 def catalog(spark: SparkSession, folder: str) -> FeedCatalog:
     """The catalog of ``folder`` for this Spark application (rebuilt when the feed files change)."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), _fingerprint(spark, folder))
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), fs.fingerprint(spark, folder))
     if key not in _CATALOGS:
         _CATALOGS[key] = FeedCatalog(spark, folder)
     return _CATALOGS[key]

@@ -9,6 +9,8 @@ gives the same tables and counts.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import documents, graph, ingest, vectors
@@ -20,7 +22,11 @@ TARGETS = ("category", "channel", "video", "comment", "video_documents", "commen
 
 
 def refresh_all(spark: SparkSession, folder: str, out_root: str, resume: bool = True) -> DataFrame:
-    """Run every load into ``out_root``; returns ``(target, rows)`` per target."""
+    """Run every load into ``out_root``; returns ``(target, rows)`` per target.
+
+    A target is done for the feed files it was built from: after a stop the
+    rest is built, and after a change of any feed everything.
+    """
     out_root = out_root.rstrip("/")
 
     def feed(name: str) -> DataFrame:
@@ -45,12 +51,13 @@ def refresh_all(spark: SparkSession, folder: str, out_root: str, resume: bool =
         "channel_documents": lambda: documents.channel_documents(table("channel")),
         "triples": lambda: graph.build_triples(table("channel"), table("category"), table("video"), table("comment")),
     }
+    feeds = hashlib.sha256(repr(fs.fingerprint(spark, folder)).encode()).hexdigest()
     for name in TARGETS:
         done = f"{out_root}/_done/{name}"
-        if resume and fs.exists(spark, done):
+        if resume and fs.read_marker(spark, done) == feeds:
             continue
         steps[name]().write.mode("overwrite").parquet(f"{out_root}/{name}")
-        fs.write_marker(spark, done, name)
+        fs.write_marker(spark, done, feeds)
     write_load_report(spark, folder, out_root)
     counts = [(name, table(name).count()) for name in TARGETS]
     return spark.createDataFrame(counts, "target string, rows bigint")

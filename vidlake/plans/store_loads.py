@@ -2,7 +2,7 @@
 
 Each entity's batch winners come from the load rules of ``ingest``; they are
 then merged into a versioned table under ``root/<entity>``: categories and
-channels by upsert (the new row replaces the stored one), videos and
+channels by upsert (the row fetched last stays, whichever feed came first), videos and
 comments by insert-if-new (the stored row stays). Rejected input rows are
 written to ``root/rejects/<entity>/batch=<n>``. Loading the same feeds again
 changes no table and reports no insert.
@@ -25,8 +25,8 @@ def _count_updates(store: documents.DocumentStore, rows: DataFrame) -> tuple[int
     stored = store.read()
     if stored is None:
         return rows.count(), 0
-    flagged = rows.select(store.key).join(stored.select(store.key).withColumn("__s", F.lit(True)), store.key, "left")
-    c = flagged.agg(F.count_if(F.col("__s").isNull()).alias("i"), F.count_if(F.col("__s")).alias("u")).first()
+    flagged = rows.select(store.key, "fetched_at").join(stored.select(store.key, F.col("fetched_at").alias("__s")), store.key, "left")
+    c = flagged.agg(F.count_if(F.col("__s").isNull()).alias("i"), F.count_if(F.col("fetched_at") >= F.col("__s")).alias("u")).first()
     return int(c["i"]), int(c["u"])
 
 
@@ -38,16 +38,16 @@ def load_into(spark: SparkSession, folder: str, root: str, batch: int) -> DataFr
     counts = []
     rejects_root = f"{root.rstrip('/')}/rejects"
 
-    categories = ingest.load_categories(feed("category_feed"))
+    categories = ingest.load_categories(feed("category_feed"), fetch_time=True)
     store = _store(spark, root, "category")
     inserted, updated = _count_updates(store, categories)
-    store.publish(categories)
+    store.publish(categories, order=["fetched_at", "title"])
     counts.append(("category", inserted, updated, 0, 0))
 
-    channels = ingest.load_channels(feed("channel_feed"))
+    channels = ingest.load_channels(feed("channel_feed"), fetch_time=True)
     store = _store(spark, root, "channel")
     inserted, updated = _count_updates(store, channels)
-    store.publish(channels)
+    store.publish(channels, order=["fetched_at", "subscriber_count", "name"])
     rejected = ingest.channel_rejects(feed("channel_feed"))
     rejected.write.mode("overwrite").parquet(f"{rejects_root}/channel/batch={batch}")
     counts.append(("channel", inserted, updated, 0, rejected.count()))

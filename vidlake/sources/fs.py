@@ -6,6 +6,8 @@ the jobs never assume a machine-local disk.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -33,15 +35,39 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def fingerprint(spark: SparkSession, folder: str) -> tuple:
+    """Name, length and time of every file under ``folder``, at any depth; changes whenever one of them does."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return ()
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        s = files.next()
+        found.append((str(s.getPath()).rpartition(p.getName())[2], int(s.getLen()), int(s.getModificationTime())))
+    return tuple(sorted(found))
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create (or replace) a small text file; used as a commit marker."""
+    """Create or replace a small text file, used as a commit marker.
+
+    It is written under another name and renamed, so a reader sees the old
+    text or the new one, also after a crash.
+    """
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    fresh = p.suffix(f".{uuid.uuid4().hex}")
+    out = fs.create(fresh, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    how = sc._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(p.toUri(), sc._jsc.hadoopConfiguration()).rename(fs.makeQualified(fresh), fs.makeQualified(p), how)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker, or None without one. An empty marker is damaged and raises an error."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return None
@@ -51,4 +77,6 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+    if not data:
+        raise RuntimeError(f"the marker {path} is empty")
     return str(data)
