@@ -2,43 +2,79 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from vidlake.operators import documents, duplicates, ingest
+from vidlake.sources import fs
 from vidlake.sources.files import read_csv, write_csv_export
 from vidlake.streaming import loads as streams
-from vidlake.streaming.state_table import VersionedTable
 
 FEED_SCHEMA = ("id string, text string, published_at string, like_count string, sentiment_score int, "
                "id_video string, export_seq bigint")
 
 
+# Made-up export rows; the last file holds the smaller export position of c1, which must win.
+COMMENT_PARTS = [
+    [("c1", "second", "2024-01-02T10:00:00Z", "5", 4, "v1", 9), ("c2", "Hi", "2024-01-01", "3.7", 5, "v2", 2)],
+    [("c3", None, "junk", "x", 1, "v9", 3), ("c4", "Hi", None, None, 2, "v1", 4), ("c5", "x", None, "1", None, "v1", 5)],
+    [("c1", "first", "2024-01-01T10:00:00Z", "1", 3, "v1", 1), ("c2", "Hi", "2024-01-01", "3.7", 5, "v2", 2)],
+]
+
+
+def rows_of(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def write_parts(spark, path, parts, schema):
+    for rows in parts:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+
+
 def test_comment_stream_matches_batch_load_in_any_split(spark, scratch):
     videos = spark.createDataFrame([("v1",), ("v2",)], "id string")
-    # Made-up export rows; the later file holds the smaller export position of c1, which must win.
-    parts = [
-        [("c1", "second", "2024-01-02T10:00:00Z", "5", 4, "v1", 9), ("c2", "Hi", "2024-01-01", "3.7", 5, "v2", 2)],
-        [("c3", None, "junk", "x", 1, "v9", 3), ("c4", "Hi", None, None, 2, "v1", 4), ("c5", "x", None, "1", None, "v1", 5)],
-        [("c1", "first", "2024-01-01T10:00:00Z", "1", 3, "v1", 1), ("c2", "Hi", "2024-01-01", "3.7", 5, "v2", 2)],
-    ]
-    src = os.path.join(scratch, "feed")
-    for i, rows in enumerate(parts):
-        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
-        spark.read.parquet(os.path.join(src, f"part{i}")).coalesce(1).write.mode("append").parquet(src + "-flat")
-    run = streams.StreamRun(os.path.join(scratch, "run"))
-    streamed = streams.comment_stream(spark, src + "-flat", videos, run, max_files_per_trigger=1,
-                                      groups_root=os.path.join(scratch, "groups"))
-    batch = ingest.load_comments(spark.createDataFrame([r for p in parts for r in p], FEED_SCHEMA), videos)
-    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    src, run = os.path.join(scratch, "feed"), streams.StreamRun(os.path.join(scratch, "run"))
+    write_parts(spark, src, COMMENT_PARTS, FEED_SCHEMA)
+    feed = spark.createDataFrame([r for p in COMMENT_PARTS for r in p], FEED_SCHEMA)
+    batch = ingest.load_comments(feed, videos)
+    streamed = streams.comment_stream(spark, src, videos, run)
+    assert rows_of(streamed) == rows_of(batch)
     assert streamed.filter(F.col("id") == "c1").first().text == "first"
-    # A restart with no new files changes nothing and repeats nothing.
-    again = streams.comment_stream(spark, src + "-flat", videos, run, max_files_per_trigger=1,
-                                   groups_root=os.path.join(scratch, "groups"))
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, batch.collect()))
-    groups = VersionedTable(spark, os.path.join(scratch, "groups", "groups"), key="text").read().select(*duplicates.GROUP_COLUMNS)
-    want = duplicates.duplicate_groups(batch)
-    assert sorted(map(tuple, groups.collect())) == sorted(map(tuple, want.collect()))
+    assert rows_of(streams.rejects(spark, run, "comment")) == rows_of(ingest.comment_rejects(feed, videos))
+    groups = duplicates.duplicate_groups(streamed)
+    assert rows_of(groups) == rows_of(duplicates.duplicate_groups(batch))
     assert [r.frequency for r in groups.collect()] == [2]
+    # A restart without new files changes nothing; neither does merging the batches before more arrive.
+    assert rows_of(streams.comment_stream(spark, src, videos, run)) == rows_of(batch)
+    streams.merge_batches(spark, run)
+    late = [("c6", "late", None, "1", 3, "v2", 10), ("c4", "older", None, None, 2, "v1", 0)]
+    write_parts(spark, src, [late], FEED_SCHEMA)
+    want = ingest.load_comments(feed.unionByName(spark.createDataFrame(late, FEED_SCHEMA)), videos)
+    assert rows_of(streams.comment_stream(spark, src, videos, run)) == rows_of(want)
+    assert len(os.listdir(run.rows)) == 5
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_stream_stopped_around_the_storing_of_a_batch_goes_on_without_loss_or_repeats(spark, scratch, monkeypatch, stored):
+    videos = spark.createDataFrame([("v1",), ("v2",)], "id string")
+    src, run = os.path.join(scratch, "feed"), streams.StreamRun(os.path.join(scratch, "run"))
+    write_parts(spark, src, COMMENT_PARTS, FEED_SCHEMA)
+    feed = spark.createDataFrame([r for p in COMMENT_PARTS for r in p], FEED_SCHEMA)
+    rename = fs.rename
+
+    def stop(session, source, target):
+        if stored or not target.endswith("1"):
+            rename(session, source, target)
+        if target.endswith("1"):
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(fs, "rename", stop)
+    with pytest.raises(Exception, match="stopped"):
+        streams.comment_stream(spark, src, videos, run)
+    assert len(os.listdir(run.rows)) == 1 + stored
+    monkeypatch.setattr(fs, "rename", rename)
+    assert rows_of(streams.comment_stream(spark, src, videos, run)) == rows_of(ingest.load_comments(feed, videos))
+    assert rows_of(streams.rejects(spark, run, "comment")) == rows_of(ingest.comment_rejects(feed, videos))
 
 
 def test_csv_export_round_trip(spark, scratch):
@@ -79,11 +115,15 @@ def test_video_stream_keeps_the_earliest_fetch_arriving_last(spark, scratch, dat
     with_s.filter(F.col("__s") > mid).drop("__s").coalesce(1).write.mode("append").parquet(src)
     with_s.filter(F.col("__s") <= mid).drop("__s").coalesce(1).write.mode("append").parquet(src)
     run = streams.StreamRun(os.path.join(scratch, "run"))
-    streamed = streams.video_stream(spark, src, channels, summaries, run, max_files_per_trigger=1)
-    topics = ingest.video_topics(feed, summaries)
-    batch = ingest.load_videos(feed, topics, channels)
-    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
-    assert len([n for n in os.listdir(os.path.join(run.rejects)) if n.startswith("batch=")]) == 2
+    batch = rows_of(ingest.load_videos(feed, ingest.video_topics(feed, summaries), channels))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert rows_of(streams.video_stream(spark, src, channels, summaries, run, max_files_per_trigger=1)) == batch
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert len(os.listdir(run.rows)) == 2
+    assert rows_of(streams.rejects(spark, run, "video")) == rows_of(ingest.video_rejects(feed, channels))
 
 
 def test_json_export_in_bounded_parts(spark, scratch):
@@ -113,5 +153,5 @@ def test_channel_stream_keeps_the_latest_fetch_when_an_older_one_arrives_later(s
     run = streams.StreamRun(os.path.join(scratch, "run"))
     got = [tuple(r) for r in streams.channel_stream(spark, src, run, max_files_per_trigger=1).collect()]
     assert got == [("UC1", "A", "es", None, 20, "b", "@a")]
-    rejected = spark.read.parquet(run.rejects).collect()
+    rejected = streams.rejects(spark, run, "channel").collect()
     assert [(r.id, r.reason) for r in rejected] == [("UC2", "missing_field")]

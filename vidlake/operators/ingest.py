@@ -25,6 +25,7 @@ ALLOWED_CATEGORIES = ("27", "28", "35")
 NO_THUMBNAIL = "No thumbnail available"
 UNKNOWN_CATEGORY = "Desconocido"  # name given to a category id missing from the category list
 TOPIC_MAX_CHARS = 500
+FILTERED = "filtered"  # reason of an item outside the allowed categories, where it is kept at all
 
 CATEGORY_COLUMNS = ["id", "title", "assignable", "channel_id"]
 CHANNEL_COLUMNS = ["id", "name", "language", "description", "subscriber_count", "banner", "category_link"]
@@ -83,7 +84,12 @@ def load_channels(feed: DataFrame, fetch_time: bool = False) -> DataFrame:
     name. A rejected newer row never hides an older accepted one, because
     rejects are removed before the pick. ``fetch_time`` adds ``fetched_at``.
     """
-    ok = channel_rows(feed).filter(F.col("reason").isNull())
+    return keep_channels(channel_rows(feed), fetch_time)
+
+
+def keep_channels(rows: DataFrame, fetch_time: bool = False) -> DataFrame:
+    """The channel table from checked rows, those of ``channel_rows``."""
+    ok = rows.filter(F.col("reason").isNull())
     picked = pick_per_key(ok, "id", ["fetched_at", "subscriber_count", "name"],
                           ["name", "language", "description", "subscriber_count", "banner", "category_link", "handle"],
                           latest=True)
@@ -107,14 +113,13 @@ def channel_rejects(feed: DataFrame) -> DataFrame:
 
 def video_topics(video_api: DataFrame, summaries: DataFrame, max_chars: int = TOPIC_MAX_CHARS) -> DataFrame:
     """Topic per video: its latest summary, cleaned, else its first-fetched title; cut to ``max_chars``."""
-    first_title = pick_per_key(
-        video_api.filter(F.col("id").isNotNull()).select("id", "fetched_at", F.col("snippet.title").alias("title")),
-        "id", ["fetched_at"], ["title"], latest=False)
-    return topics_from_titles(first_title, summaries, max_chars)
+    return topics_of_items(video_api.select("id", "fetched_at", F.col("snippet.title").alias("title")), summaries, max_chars)
 
 
-def topics_from_titles(first_title: DataFrame, summaries: DataFrame, max_chars: int = TOPIC_MAX_CHARS) -> DataFrame:
-    """Topic per ``(id, title)`` row: the latest cleaned summary, else the title, cut to ``max_chars``."""
+def topics_of_items(items: DataFrame, summaries: DataFrame, max_chars: int = TOPIC_MAX_CHARS) -> DataFrame:
+    """The same from items flattened to (id, fetched_at, title)."""
+    first_title = pick_per_key(items.filter(F.col("id").isNotNull()).select("id", "fetched_at", "title"),
+                               "id", ["fetched_at"], ["title"], latest=False)
     latest = pick_per_key(summaries.select(F.col("video_id").alias("id"), "generated_at", "summary"),
                           "id", ["generated_at", "summary"], ["summary"], latest=True)
     joined = first_title.join(latest, "id", "left")
@@ -158,9 +163,14 @@ def video_rows(video_api: DataFrame, channels: DataFrame, allowed: Sequence[str]
 def load_videos(video_api: DataFrame, topics: DataFrame, channels: DataFrame,
                 allowed: Sequence[str] = ALLOWED_CATEGORIES, published_fallback: Column | None = None) -> DataFrame:
     """Video table: valid items of the allowed categories, per id the earliest fetch wins."""
+    return keep_videos(video_rows(video_api, channels, allowed), topics, published_fallback)
+
+
+def keep_videos(rows: DataFrame, topics: DataFrame, published_fallback: Column | None = None) -> DataFrame:
+    """The video table from checked items, those of ``video_rows``."""
     raw_cols = ["title", "description", "published_raw", "id_category", "id_channel", "language", "thumb_url",
                 "views_raw", "likes_raw", "comments_raw", "duration_raw"]
-    ok = video_rows(video_api, channels, allowed).filter(F.col("reason").isNull())
+    ok = rows.filter(F.col("reason").isNull())
     picked = pick_per_key(ok, "id", ["fetched_at"], raw_cols, latest=False)
     return normalize_videos(picked, topics, published_fallback)
 
@@ -212,7 +222,12 @@ def comment_rows(feed: DataFrame, videos: DataFrame) -> DataFrame:
 
 def load_comments(feed: DataFrame, videos: DataFrame, published_fallback: Column | None = None) -> DataFrame:
     """Comment table: valid rows, per id the smallest export position wins."""
-    ok = comment_rows(feed, videos).filter(F.col("reason").isNull())
+    return keep_comments(comment_rows(feed, videos), published_fallback)
+
+
+def keep_comments(rows: DataFrame, published_fallback: Column | None = None) -> DataFrame:
+    """The comment table from checked rows, those of ``comment_rows``."""
+    ok = rows.filter(F.col("reason").isNull())
     picked = pick_per_key(ok, "id", ["export_seq"], ["text", "published_at", "like_count", "sentiment_score", "id_video"],
                           latest=False)
     return normalize_comments(picked, published_fallback)

@@ -20,7 +20,6 @@ from ..sources import ntriples
 from ..sources.files import read_csv, write_csv_export
 from ..sources.tables import read_table
 from ..streaming import loads as streams
-from ..streaming.state_table import VersionedTable
 from . import refresh
 from .loads import catalog, loaded
 
@@ -571,14 +570,11 @@ def stream_channel_upserts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_duplicate_comment_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Duplicate-comment groups maintained while the comment export streams in."""
+    """Duplicate-comment groups of the comments that have streamed in, each comment counted once."""
     videos = loaded(spark, folder, with_comments=False).videos
-    run = _stream_run(spark, "comment-group-stream")
-    groups_root = f"{run.root}/groups"
-    streams.comment_stream(spark, f"{folder.rstrip('/')}/comment_feed.parquet", videos, run,
-                           groups_root=groups_root)
-    out = streams.read_state(spark, VersionedTable(spark, f"{groups_root}/groups", key="text"), streams.GROUP_STATE)
-    return out.select(*duplicates.GROUP_COLUMNS)
+    comments = streams.comment_stream(spark, f"{folder.rstrip('/')}/comment_feed.parquet", videos,
+                                      _stream_run(spark, "comment-group-stream"))
+    return duplicates.duplicate_groups(comments)
 
 
 # ------------------------------------------------------------- whole load

@@ -35,6 +35,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new name that isn't taken yet, in one step on file systems that can."""
+    fs, p = _fs(spark, target)
+    fs.mkdirs(p.getParent())
+    if fs.exists(p) or not fs.rename(_fs(spark, source)[1], p):
+        raise RuntimeError(f"{source} could not be renamed to {target}")
+
+
 def fingerprint(spark: SparkSession, folder: str) -> tuple:
     """Name, length and time of every file under ``folder``, at any depth; changes whenever one of them does."""
     fs, p = _fs(spark, folder)

@@ -1,65 +1,76 @@
-"""Loads fed as streams: videos, comments, channel upserts and duplicate groups.
-
-Each stream reads a feed folder of Parquet files with Structured Streaming,
-cuts it into micro-batches (``max_files_per_trigger``) and merges every batch
-into a :class:`VersionedTable` from ``foreachBatch``. The table keeps, per
-key, the aggregate that decides the winner (earliest fetch, smallest export
-position, latest fetch), so a winner that arrives after a loser still wins
-and a replayed batch changes nothing. Rejected rows of each batch are
-written to ``rejects/batch=<id>``. Progress lives in the streaming
-checkpoint; a stopped stream resumes from its last committed batch.
+"""Loads fed as streams: videos, comments and channel upserts.
+
+Each stream reads a feed folder of Parquet files with Structured Streaming and
+cuts it into micro-batches. A batch checks its rows and stores them, rejects
+with their reason, in a folder of its own. The table is what the batch load's
+rule picks per key from the rows of all folders, so neither the split into
+batches nor their order matters.
+
+A batch is written under another name and renamed when it is complete. After
+a stop at any point it is there whole or not at all, and a batch that the
+stream repeats is not stored again.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import duplicates, ingest
+from ..operators import ingest
 from ..sources import fs
-from ..operators.merge import pick_per_key
-from .state_table import VersionedTable
-
-VIDEO_STATE = ("id string, kind string, fetched_at timestamp_ntz, title string, description string, "
-               "published_raw string, id_category string, id_channel string, language string, thumb_url string, "
-               "views_raw string, likes_raw string, comments_raw string, duration_raw string")
-COMMENT_STATE = ("id string, export_seq bigint, text string, published_at string, like_count string, "
-                 "sentiment_score int, id_video string")
-CHANNEL_STATE = ("id string, fetched_at timestamp_ntz, name string, language string, description string, "
-                 "subscriber_count bigint, banner string, category_link string, handle string")
-GROUP_STATE = ("text string, frequency bigint, first_date date, last_date date, videos bigint, "
-               "video_ids array<string>, avg_likes double")
 
-VIDEO_RAW = ["title", "description", "published_raw", "id_category", "id_channel", "language", "thumb_url",
-             "views_raw", "likes_raw", "comments_raw", "duration_raw"]
-COMMENT_RAW = ["text", "published_at", "like_count", "sentiment_score", "id_video"]
-CHANNEL_RAW = ["name", "language", "description", "subscriber_count", "banner", "category_link", "handle"]
+BATCH, MERGED = "batch=", "merged="
 
 
 @dataclass
 class StreamRun:
-    """Where a stream keeps its state, rejects and checkpoint."""
+    """Where a stream keeps its checked rows and its checkpoint."""
 
     root: str
 
     @property
-    def state(self) -> str:
-        return f"{self.root}/state"
-
-    @property
-    def rejects(self) -> str:
-        return f"{self.root}/rejects"
+    def rows(self) -> str:
+        return f"{self.root}/rows"
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
 
-def _run_stream(spark: SparkSession, source_path: str, schema, run: StreamRun,
-                on_batch: Callable[[DataFrame, int], None], max_files_per_trigger: int = 1) -> None:
+def _folders(spark: SparkSession, run: StreamRun) -> tuple[int, list[str]]:
+    """The last stored batch (-1 without one), and the folders to read: the newest merged one and the batches after it."""
+    names = fs.list_names(spark, run.rows)
+    merged = max((n for n in names if n.startswith(MERGED)), default=f"{MERGED}-1")
+    upto = int(merged.removeprefix(MERGED))
+    later = [n for n in names if n.startswith(BATCH) and int(n.removeprefix(BATCH)) > upto]
+    last = int(later[-1].removeprefix(BATCH)) if later else upto
+    return last, [f"{run.rows}/{n}" for n in [*([merged] if upto >= 0 else []), *later]]
+
+
+def _store(rows: DataFrame, run: StreamRun, name: str) -> None:
+    unfinished = f"{run.root}/unfinished/{uuid.uuid4().hex}"
+    rows.write.parquet(unfinished)
+    fs.rename(rows.sparkSession, unfinished, f"{run.rows}/{name}")
+
+
+def merge_batches(spark: SparkSession, run: StreamRun) -> None:
+    """Rewrite the small files of all batches as fewer large ones, while the stream is stopped.
+
+    The folders of merged batches are not read any more and may be removed.
+    """
+    last, folders = _folders(spark, run)
+    if len(folders) > 1:
+        _store(spark.read.parquet(*folders), run, f"{MERGED}{last:012d}")
+
+
+def _stream(spark: SparkSession, source_path: str, run: StreamRun, check: Callable[[DataFrame], DataFrame],
+            max_files_per_trigger: int) -> DataFrame:
+    """Run the stream over the files that have arrived; returns the checked rows of all batches."""
+    schema = spark.read.parquet(source_path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.is_dir(spark, source_path):
         stream = reader.parquet(source_path)
@@ -67,152 +78,44 @@ def _run_stream(spark: SparkSession, source_path: str, schema, run: StreamRun,
         # A single Parquet file: stream its folder, restricted to that file's name.
         parent, name = source_path.rstrip("/").rsplit("/", 1)
         stream = reader.option("pathGlobFilter", name).parquet(parent)
-    query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", run.checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
 
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > _folders(spark, run)[0]:
+            _store(check(batch), run, f"{BATCH}{batch_id:012d}")
 
-def _merge_min(stored: DataFrame | None, batch: DataFrame, key: str, order: list[str], payload: list[str],
-               latest: bool) -> DataFrame:
-    rows = batch if stored is None else stored.unionByName(batch)
-    return pick_per_key(rows, key, order, payload, latest=latest).select(key, *order, *payload)
-
-
-def read_state(spark: SparkSession, table: VersionedTable, ddl: str) -> DataFrame:
-    """The table's rows, or an empty frame of ``ddl`` when nothing was stored yet."""
-    rows = table.read()
-    return rows if rows is not None else spark.createDataFrame([], ddl)
-
+    (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", run.checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    empty = check(spark.createDataFrame([], schema))
+    folders = _folders(spark, run)[1]
+    return spark.read.schema(empty.schema).parquet(*folders) if folders else empty
 
-def _write_rejects(run: StreamRun, rejects: DataFrame, batch_id: int) -> None:
-    rejects.write.mode("overwrite").parquet(f"{run.rejects}/batch={batch_id:012d}")
 
+def rejects(spark: SparkSession, run: StreamRun, entity: str) -> DataFrame:
+    """(entity, id, reason) of every row that the stream has rejected; it must have run once."""
+    rows = spark.read.parquet(*_folders(spark, run)[1])
+    return rows.filter(F.col("reason") != ingest.FILTERED).select(F.lit(entity).alias("entity"), "id", "reason")
 
-# ------------------------------------------------------------------ videos
 
 def video_stream(spark: SparkSession, source_path: str, channels: DataFrame, summaries: DataFrame, run: StreamRun,
                  allowed=ingest.ALLOWED_CATEGORIES, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream landed video items into the video table, first write wins; returns the final table.
 
-    The state keeps per id the earliest valid item (``pick``) and the
-    earliest-fetched title of any item (for the topic fallback).
+    Items of other categories are stored too: a video's topic may come from the title of any of its items.
     """
-    schema = spark.read.parquet(source_path).schema
-    state = VersionedTable(spark, run.state)
-    channel_ids = channels.select("id").cache()
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = ingest.video_rows(batch, channel_ids, allowed)
-        _write_rejects(run, rows.filter(F.col("reason").isNotNull()).select(
-            F.lit("video").alias("entity"), "id", "reason"), batch_id)
-        valid = rows.filter(F.col("reason").isNull()).select(
-            "id", F.lit("pick").alias("kind"), "fetched_at", *VIDEO_RAW)
-        titles = batch.filter(F.col("id").isNotNull()).select(
-            "id", F.lit("title").alias("kind"), "fetched_at", F.col("snippet.title").alias("title"),
-            *[F.lit(None).cast("string").alias(c) for c in VIDEO_RAW if c != "title"])
-        incoming = valid.unionByName(titles)
-
-        def merge(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-            rows_ = rows if stored is None else stored.unionByName(rows)
-            return pick_per_key(rows_, ["id", "kind"], ["fetched_at"], VIDEO_RAW, latest=False).select(
-                "id", "kind", "fetched_at", *VIDEO_RAW)
-
-        state.commit(batch_id, incoming, merge)
+    def check(batch: DataFrame) -> DataFrame:
+        others = ingest.video_items(ingest.filtered_video_items(batch, allowed))
+        return ingest.video_rows(batch, channels, allowed).unionByName(others.withColumn("reason", F.lit(ingest.FILTERED)))
 
-    _run_stream(spark, source_path, schema, run, on_batch, max_files_per_trigger)
-    return final_videos(read_state(spark, state, VIDEO_STATE), summaries)
+    rows = _stream(spark, source_path, run, check, max_files_per_trigger)
+    return ingest.keep_videos(rows, ingest.topics_of_items(rows, summaries))
 
 
-def final_videos(state: DataFrame, summaries: DataFrame) -> DataFrame:
-    picks = state.filter(F.col("kind") == "pick").select("id", *VIDEO_RAW)
-    first_title = state.filter(F.col("kind") == "title").select("id", "title")
-    return ingest.normalize_videos(picks, ingest.topics_from_titles(first_title, summaries))
-
-
-# ---------------------------------------------------------------- comments
-
 def comment_stream(spark: SparkSession, source_path: str, videos: DataFrame, run: StreamRun,
-                   max_files_per_trigger: int = 1, groups_root: str | None = None) -> DataFrame:
-    """Stream the comment export into the comment table, first write wins; returns the final table.
-
-    With ``groups_root`` the duplicate-comment groups are maintained too,
-    incrementally: a text-bucketed index of the winning comments is updated
-    with the winners each batch replaced and added, and only the groups of
-    the texts involved are recomputed, from the index buckets of those texts.
-    """
-    schema = spark.read.parquet(source_path).schema
-    state = VersionedTable(spark, run.state)
-    groups = VersionedTable(spark, f"{groups_root}/groups", key="text") if groups_root else None
-    index = VersionedTable(spark, f"{groups_root}/by_text", key="text") if groups_root else None
-    video_ids = videos.select("id").cache()
+                   max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream the comment export into the comment table, first write wins; returns the final table."""
+    return ingest.keep_comments(_stream(spark, source_path, run, lambda batch: ingest.comment_rows(batch, videos), max_files_per_trigger))
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = ingest.comment_rows(batch, video_ids)
-        _write_rejects(run, rows.filter(F.col("reason").isNotNull()).select(
-            F.lit("comment").alias("entity"), "id", "reason"), batch_id)
-        valid = rows.filter(F.col("reason").isNull()).select("id", "export_seq", *COMMENT_RAW)
-        ids = valid.select("id").distinct()
-        before = state.read_keys(ids) if groups is not None else None
-        state.commit(batch_id, valid, lambda stored, rows_: _merge_min(
-            stored, rows_, "id", ["export_seq"], COMMENT_RAW, latest=False))
-        if groups is not None and groups.committed_batch() < batch_id:
-            _refresh_groups(spark, groups, index, before, state.read_keys(ids), ids, batch_id)
-
-    _run_stream(spark, source_path, schema, run, on_batch, max_files_per_trigger)
-    return ingest.normalize_comments(read_state(spark, state, COMMENT_STATE).select("id", *COMMENT_RAW))
-
-
-def _refresh_groups(spark: SparkSession, groups: VersionedTable, index: VersionedTable, before: DataFrame | None,
-                    after: DataFrame | None, ids: DataFrame, batch_id: int) -> None:
-    """Move the batch's replaced and new winners in the text index, then rebuild the touched groups."""
-    empty = spark.createDataFrame([], COMMENT_STATE)
-    old = ingest.normalize_comments((before if before is not None else empty).select("id", *COMMENT_RAW))
-    new = ingest.normalize_comments((after if after is not None else empty).select("id", *COMMENT_RAW))
-    # Old winners only mark their text buckets as touched; they are dropped from the index by id.
-    moves = new.withColumn("__drop", F.lit(False)).unionByName(old.withColumn("__drop", F.lit(True)))
-
-    def merge_index(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-        added = rows.filter(~F.col("__drop")).drop("__drop")
-        if stored is None:
-            return added
-        return stored.join(ids, "id", "left_anti").unionByName(added)
-
-    if index.committed_batch() < batch_id:
-        index.commit(batch_id, moves, merge_index)
-    touched = moves.select("text").distinct()
-    members = index.read_keys(touched)
-    fresh = duplicates.duplicate_groups(members if members is not None else new.limit(0))
-    # Every touched text is rewritten: its fresh group, or nothing once it is no longer duplicated.
-    incoming = touched.join(fresh, "text", "left")
-
-    def merge(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-        kept = fresh if stored is None else stored.join(rows.select("text"), "text", "left_anti").unionByName(fresh)
-        return kept.select(*duplicates.GROUP_COLUMNS)
-
-    groups.commit(batch_id, incoming, merge)
-
-
-# ---------------------------------------------------------------- channels
 
 def channel_stream(spark: SparkSession, source_path: str, run: StreamRun, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the channel feed as upserts, last write wins; returns the final table."""
-    schema = spark.read.parquet(source_path).schema
-    state = VersionedTable(spark, run.state)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = ingest.channel_rows(batch)
-        _write_rejects(run, rows.filter(F.col("reason").isNotNull()).select(
-            F.lit("channel").alias("entity"), "id", "reason"), batch_id)
-        ok = rows.filter(F.col("reason").isNull()).select("id", "fetched_at", *CHANNEL_RAW)
-        order = ["fetched_at", "subscriber_count", "name"]
-
-        def merge(stored: DataFrame | None, rows_: DataFrame) -> DataFrame:
-            both = rows_ if stored is None else stored.unionByName(rows_)
-            return pick_per_key(both, "id", order, CHANNEL_RAW, latest=True).select("id", "fetched_at", *CHANNEL_RAW)
-
-        state.commit(batch_id, ok, merge)
-
-    _run_stream(spark, source_path, schema, run, on_batch, max_files_per_trigger)
-    return read_state(spark, state, CHANNEL_STATE).select(*ingest.CHANNEL_COLUMNS)
+    return ingest.keep_channels(_stream(spark, source_path, run, ingest.channel_rows, max_files_per_trigger))
