@@ -129,6 +129,18 @@ def test_nearest_finds_nine_tenths(spark):
     assert nearest(vectors(spark, []), F.lit(True)).count() == 0
 
 
+def test_one_long_vector_hides_no_neighbours(spark):
+    x = np.random.default_rng(5).normal(size=(8192, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[7] *= 3
+    x = x.astype(np.float32)
+    found = nearest(vectors(spark, x), F.col("vec_id") % 50 == 0, k=20).toPandas()
+    exact = x.astype(float) @ x.astype(float).T
+    np.fill_diagonal(exact, -np.inf)
+    hits = sum(len(set(np.argsort(-exact[q])[:20]) & set(g.id)) for q, g in found.groupby("query_id"))
+    assert len(found) == 20 * 164 and hits >= 0.9 * len(found)
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     x = np.concatenate([rng.normal(size=(500, 32)), np.repeat(rng.normal(size=(10, 32)), 40, axis=0) + rng.normal(size=(400, 32)) * 0.12, np.ones((30, 32))]).astype(np.float32)

@@ -9,6 +9,8 @@ are reranked by their vectors.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +21,7 @@ from .codes import learn_codes, matrix, usable
 
 SUBSTRINGS = 32  # of eight bits each
 INDEX_ROWS, QUERY_ROWS = 8192, 4096
+LENGTH_RATIO = 1.1  # between the longest and the shortest vector of a class
 
 
 class HammingTables:
@@ -46,7 +49,9 @@ class HammingTables:
         most a bits in some substring. So a grows until enough codes lie
         within that distance.
         """
-        wanted, m = min(wanted, len(self.codes)), self.codes.shape[1]
+        if wanted >= len(self.codes):
+            return np.repeat(np.arange(len(queries)), len(self.codes)), np.tile(np.arange(len(self.codes)), len(queries))
+        m = self.codes.shape[1]
         found, waiting = [], np.arange(len(queries))
         words = np.ascontiguousarray(queries).view(np.uint64)
         for a in range(9):
@@ -69,42 +74,62 @@ class HammingTables:
         return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
 
+def index_columns(counts: list[int]) -> list[tuple[int, int]]:
+    """(first column, columns) of the index for classes of so many vectors: large ones are dealt into several, small neighbours share one."""
+    places, column, filled = [], 0, 0
+    for n in counts:
+        if filled and filled + n > INDEX_ROWS:
+            column, filled = column + 1, 0
+        parts = -(-n // INDEX_ROWS)
+        places.append((column, parts))
+        column, filled = (column, filled + n) if parts == 1 else (column + parts, 0)
+    return places
+
+
 def nearest(rows: DataFrame, queries: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding", effort: int = 16) -> DataFrame:
     """(query_id, rank, id, score): for each row where ``queries`` holds, the ``k`` others with the largest inner products.
 
     Ties go to the smaller id. Every query gets ``k`` rows, or all others if
     there are fewer. In each block of the index, ``effort`` times ``k`` codes
-    at least are reranked for a query, all that tie with the last included.
-    Vectors that can't be compared take no part. Vectors may have any length:
-    each is extended by one component that makes all equally long, which turns
-    largest inner products into smallest angles.
+    at least of every class are reranked for a query, all that tie with the
+    last included. Vectors that can't be compared take no part. Vectors may
+    have any length: those of similar length form a class, and each is extended
+    by one component that makes its class equally long, which turns largest
+    inner products into smallest angles. A single class would not do: next to
+    one long vector, all others would point almost the same way.
     """
     work_dir(rows.sparkSession)
     vectors = usable(rows.withColumn("_query", queries), id_column, vector_column)
     asked = rows.where(queries).select(F.col(id_column).cast("long").alias("id")).distinct()
-    longest = vectors.select(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, c: s + c * c))), F.count("*")).first()
-    norm, n = longest[0] or 0.0, longest[1]
-    length = F.aggregate("vector", F.lit(0.0), lambda s, c: s + c * c)
-    stored = vectors.withColumn("vector", F.concat("vector", F.array(F.sqrt(F.greatest(F.lit(norm * norm) - length, F.lit(0.0))))))
-    codes = learn_codes(stored, 8 * SUBSTRINGS, centred=False)
+    length = F.greatest(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, c: s + c * c)), F.lit(1e-150))
+    classed = vectors.withColumn("length", length).withColumn("class", F.round(F.log("length") / math.log(LENGTH_RATIO)).cast("int"))
+    classes = classed.groupBy("class").agg(F.max("length").alias("longest"), F.count("*").alias("n")).orderBy("class").collect()
+    places = index_columns([c["n"] for c in classes])
+    layout = rows.sparkSession.createDataFrame([(c["class"], c["longest"], *place) for c, place in zip(classes, places)], "class int, longest double, first int, parts int")
+    extension = F.sqrt(F.greatest(F.col("longest") * F.col("longest") - F.col("length") * F.col("length"), F.lit(0.0)))
+    stored = classed.join(F.broadcast(layout), "class").withColumn("vector", F.concat("vector", F.array(extension)))
+    codes = learn_codes(stored.withColumn("vector", F.transform("vector", lambda c: c / F.col("longest"))), 8 * SUBSTRINGS, centred=False)
     sought = vectors.join(asked, "id", "left_semi").withColumn("vector", F.concat("vector", F.array(F.lit(0.0)))).checkpoint()
-    lines, columns = max(1, -(-sought.count() // QUERY_ROWS)), max(1, -(-n // INDEX_ROWS))
+    lines, columns = max(1, -(-sought.count() // QUERY_ROWS)), max((first + parts for first, parts in places), default=1)
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    deal = lambda parts: F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
-    cells = (stored.withColumn("column", deal(columns)).withColumn("line", every(lines)).withColumn("query", F.lit(False))
-             .unionByName(sought.withColumn("line", deal(lines)).withColumn("column", every(columns)).withColumn("query", F.lit(True))))
+    deal = lambda parts: F.pmod(F.xxhash64("id"), parts).cast("int")
+    cells = (stored.select("id", "vector", "class", (F.col("first") + deal(F.col("parts"))).alias("column"), every(lines).alias("line"))
+             .unionByName(sought.select("id", "vector", F.lit(None).cast("int").alias("class"), every(columns).alias("column"), deal(F.lit(lines)).alias("line"))))
 
     def search(cell: pa.Table) -> pa.Table:
-        ids, query, every_vector = cell.column("id").to_numpy(), cell.column("query").to_numpy(), matrix(cell.column("vector"))
+        ids, every_vector = cell.column("id").to_numpy(), matrix(cell.column("vector"))
+        query, classes = cell.column("class").is_null().to_numpy(), cell.column("class").fill_null(0).to_numpy()
         own, others = np.flatnonzero(query), np.flatnonzero(~query)
         packed = np.packbits(codes.bits(every_vector), axis=1)
         out = []
         if len(own) and len(others):
-            tables = HammingTables(packed[others])
+            members = [others[classes[others] == c] for c in np.unique(classes[others])]
+            tables = [HammingTables(packed[m]) for m in members]
             for first in range(0, len(own), 64):
                 part = own[first:first + 64]
-                line, code = tables.within(packed[part], effort * k + 1)
-                line, code = part[line], others[code]
+                met = [table.within(packed[part], effort * k + 1) for table in tables]
+                line = np.concatenate([part[line] for line, _ in met])
+                code = np.concatenate([m[code] for m, (_, code) in zip(members, met)])
                 real = ids[line] != ids[code]
                 line, code = line[real], code[real]
                 score = np.einsum("ij,ij->i", every_vector[line, :-1], every_vector[code, :-1])
