@@ -151,6 +151,15 @@ def test_near_vectors_equal_brute_force(spark):
     assert rows.component_id[900:930].eq(900).all() and rows.kept[len(x):].all()
 
 
+def test_near_vectors_with_a_common_direction_equal_brute_force(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(500, 32)) + 2
+    x = np.concatenate([x, x + rng.normal(size=x.shape) * 0.7]).astype(np.float32)
+    rows = near_vectors(vectors(spark, x)).orderBy("id").toPandas()
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    assert (rows.n_links == (unit @ unit.T >= 0.95).sum(axis=1) - 1).mean() > 0.998
+
+
 def test_models_learn_from_labels(spark):
     good = [" ".join(words(k, 60)) for k in range(150)]
     bad = [" ".join([words(k, 1)[0]] * 50) for k in range(150, 300)]

@@ -33,27 +33,25 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 @dataclass
 class Codes:
-    """Hyperplanes whose sides are the bits of a vector's code."""
+    """Hyperplanes through the origin whose sides are the bits of a vector's code."""
 
-    centre: np.ndarray
     planes: np.ndarray
 
     def bits(self, vectors: np.ndarray) -> np.ndarray:
-        return (vectors - self.centre) @ self.planes > 0
+        return vectors @ self.planes > 0
 
 
-def learn_codes(vectors: DataFrame, bits: int, rows: int = SAMPLE_ROWS, rounds: int = 20, seed: int = 11, centred: bool = True) -> Codes:
+def learn_codes(vectors: DataFrame, bits: int, rows: int = SAMPLE_ROWS, rounds: int = 20, seed: int = 11) -> Codes:
     """Learn codes of ``bits`` bits on at most ``rows`` rows of (id, vector), those with the smallest hashes of their ids.
 
-    The sample is centred, unless angles from the origin matter, and turned to its principal axes. From a random
-    start, each rotation is fitted so that the turned vectors lie close to the
-    corners of a cube, which balances their bits. One rotation gives as many
-    bits as a vector has components; longer codes take several.
+    The sample is turned to its principal axes, but not centred, as angles from
+    the origin matter. From a random start, each rotation is fitted in
+    ``rounds`` steps so that the turned vectors lie close to the corners of a
+    cube; without any, the planes stay random. One rotation gives as many bits
+    as a vector has components; longer codes take several.
     """
     table = vectors.orderBy(F.xxhash64("id"), "id").limit(rows).select("vector").toArrow()
     sample = matrix(table.column(0))
-    centre = sample.mean(axis=0) * centred if len(sample) else np.zeros(1)
-    sample = sample - centre
     axes = np.linalg.svd(sample.T @ sample)[0] if len(sample) else np.eye(1)
     turned, rng, planes = sample @ axes, np.random.default_rng(seed), []
     while sum(p.shape[1] for p in planes) < bits:
@@ -62,4 +60,4 @@ def learn_codes(vectors: DataFrame, bits: int, rows: int = SAMPLE_ROWS, rounds:
             left, _, right = np.linalg.svd(turned.T @ np.where(turned @ rotation > 0, 1.0, -1.0))
             rotation = left @ right
         planes.append(axes @ rotation)
-    return Codes(centre, np.concatenate(planes, axis=1)[:, :bits])
+    return Codes(np.concatenate(planes, axis=1)[:, :bits])

@@ -108,7 +108,7 @@ def nearest(rows: DataFrame, queries: Column, k: int = 20, id_column: str = "vec
     layout = rows.sparkSession.createDataFrame([(c["class"], c["longest"], *place) for c, place in zip(classes, places)], "class int, longest double, first int, parts int")
     extension = F.sqrt(F.greatest(F.col("longest") * F.col("longest") - F.col("length") * F.col("length"), F.lit(0.0)))
     stored = classed.join(F.broadcast(layout), "class").withColumn("vector", F.concat("vector", F.array(extension)))
-    codes = learn_codes(stored.withColumn("vector", F.transform("vector", lambda c: c / F.col("longest"))), 8 * SUBSTRINGS, centred=False)
+    codes = learn_codes(stored.withColumn("vector", F.transform("vector", lambda c: c / F.col("longest"))), 8 * SUBSTRINGS)
     sought = vectors.join(asked, "id", "left_semi").withColumn("vector", F.concat("vector", F.array(F.lit(0.0)))).checkpoint()
     lines, columns = max(1, -(-sought.count() // QUERY_ROWS)), max((first + parts for first, parts in places), default=1)
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))

@@ -1,4 +1,4 @@
-"""Near copies among vectors: learned binary codes, tables of substrings, exact cosines."""
+"""Near copies among vectors: binary codes, tables of substrings, exact cosines."""
 
 from __future__ import annotations
 
@@ -20,7 +20,8 @@ MISSED = 1e-4
 def table_sizes(rows: int, cosine: float) -> tuple[int, int]:
     """(tables, bits of each): buckets of a few rows, and enough tables that a pair at ``cosine`` shares one but for a chance of ``MISSED``.
 
-    A bit separates two vectors with the chance of their angle over pi.
+    A bit separates two vectors with the chance of their angle over pi. That
+    holds for random planes through the origin, wherever the vectors lie.
     """
     bits = max(12, math.ceil(math.log2(max(rows, 1) / 8)))
     same = (1 - math.acos(cosine) / math.pi) ** bits
@@ -42,7 +43,7 @@ def near_vectors(rows: DataFrame, cosine: float = 0.95, id_column: str = "vec_id
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, c: s + c * c))
     vectors = vectors.withColumn("length", length).select("id", F.transform("vector", lambda c: c / F.col("length")).alias("vector"))
     tables, bits = table_sizes(vectors.count(), cosine)
-    codes = learn_codes(vectors, tables * bits)
+    codes = learn_codes(vectors, tables * bits, rounds=0)
 
     def encode(batches):
         powers = 1 << np.arange(bits, dtype=np.int64)
