@@ -71,6 +71,12 @@ def test_personal_data_is_confirmed_and_redacted(spark):
     assert clean[2] is None and clean[3] == ""
 
 
+def test_a_card_of_single_digits_is_redacted(spark):
+    text = "pay 4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1"  # made up: a common test number
+    docs = spark.createDataFrame([(1, text, None), (2, text.replace(" 1", "-1"), None)], DOCS)
+    assert [r["text"] for r in redact(find_personal_data(docs)).orderBy("doc_id").collect()] == ["pay [CARD]"] * 2
+
+
 def test_license_expressions():
     parse = licenses.parse_expression
     assert parse("(MIT or Apache-2.0) and GPL-2.0 with Classpath-exception-2.0") == ["mit", "apache-2.0", "or", "gpl-2.0", "classpath-exception-2.0", "with", "and"]

@@ -93,7 +93,7 @@ def _spans(text: Column, kind: str) -> Column:
         score = F.lit(BASE_SCORE[kind]) + F.when(near.rlike(rf"(?i)\b(?:{words})"), 0.2).otherwise(0.0)
         return F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), score.alias("score"))
 
-    possible = F.contains(text, F.lit(needs)) if needs else text.rlike("[0-9]{2}")
+    possible = F.contains(text, F.lit(needs)) if needs else text.rlike(r"[0-9][\x20-]?[0-9]" if kind == "card" else "[0-9]{2}")
     return F.when(possible, F.transform(real, scored)).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
