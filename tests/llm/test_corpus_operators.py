@@ -86,6 +86,14 @@ def test_license_expressions():
     assert (count, places, tagged, readable) == (17, [(0, licenses.TAG), (6, "under the mit license"), (10, "under the mit license"), (14, "cc by nc")], ["isc", "mit"], True)
 
 
+def test_license_tags_are_read_when_words_follow():
+    tagged = lambda text: licenses.scan_text(f"SPDX-License-Identifier: {text}")[2:]
+    assert tagged("MIT Copyright 2020 A. Writer") == (["mit"], True)
+    assert tagged("(MIT OR ISC) AND Zlib. All of it (see below)") == (["isc", "mit", "zlib"], True)
+    assert tagged("MIT */ and more SPDX-License-Identifier: ISC int main()") == (["mit", "isc"], True)
+    assert tagged("MIT) OR") == (["mit"], True) and tagged("(MIT") == tagged("OR MIT") == ([], False)
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     tree = layout(16)
     rows = spark.range(20_000).select(place(F.col("id"), tree).alias("a"), place(F.col("id"), grown(tree, 16)).alias("b")).toPandas()

@@ -35,7 +35,9 @@ MORE_NOTICES = {
 TAG = "spdx license identifier"
 # Word characters are digits, letters and everything outside ASCII; A-Z are read in lower case.
 _WORDS = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
-_TAG_LINE = re.compile(r"spdx-license-identifier:([^\r\n]*)", re.I)
+_TAG_START = re.compile("spdx-license-identifier:", re.I)
+_TAG_END = re.compile(r"[\r\n]|\*/|-->")
+_TOKEN = re.compile(r"[()]|[A-Za-z0-9+](?:[.:-]*[A-Za-z0-9+])*")
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 
@@ -43,10 +45,10 @@ def parse_expression(text: str) -> list[str] | None:
     """A licence expression in postfix order, or None if it isn't well formed.
 
     ``with`` binds closer than ``and``, that closer than ``or``; round brackets
-    group. Comment ends such as ``*/`` and ``-->`` are ignored.
+    group. Other punctuation is ignored.
     """
     output, waiting, operand = [], [], True
-    for token in re.findall(r"[()]|[A-Za-z0-9.+:-]+", re.sub(r"\*/|-->", " ", text)):
+    for token in _TOKEN.findall(text):
         word = token.lower()
         if operand:
             if word == "(":
@@ -72,6 +74,22 @@ def parse_expression(text: str) -> list[str] | None:
     return None if operand or "(" in waiting else output + waiting[::-1]
 
 
+def leading_expression(text: str) -> str:
+    """The longest beginning of a text that is a well-formed expression, or nothing: other words may follow a tag on its line."""
+    end, depth, operand = 0, 0, True
+    for token in _TOKEN.finditer(text):
+        word = token[0].lower()
+        if operand != (word == "(" or word != ")" and word not in _PRECEDENCE):
+            break
+        depth += (word == "(") - (word == ")")
+        if depth < 0:
+            break
+        operand = word == "(" or word in _PRECEDENCE
+        if not operand and not depth:
+            end = token.end()
+    return text[:end]
+
+
 def expression_choices(postfix: list[str]) -> list[frozenset[str]]:
     """The sets of licences that satisfy an expression: any one set will do."""
     stack: list[list[frozenset[str]]] = []
@@ -111,8 +129,8 @@ def scan_text(text: str) -> tuple[int, list[tuple[int, str]], list[str], bool]:
         places.append((seen, phrase))
     tagged, readable = [], True
     if any(phrase == TAG for _, phrase in places):
-        for line in _TAG_LINE.findall(text):
-            postfix = parse_expression(line)
+        for rest in _TAG_START.split(text)[1:]:
+            postfix = parse_expression(leading_expression(_TAG_END.split(rest, maxsplit=1)[0]))
             readable &= postfix is not None
             tagged += sorted({x for choice in expression_choices(postfix) for x in choice}) if postfix else []
     return len(words), places, tagged, readable
