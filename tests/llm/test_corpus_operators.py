@@ -174,6 +174,13 @@ def test_near_vectors_with_a_common_direction_equal_brute_force(spark):
     assert (rows.n_links == (unit @ unit.T >= 0.95).sum(axis=1) - 1).mean() > 0.998
 
 
+def test_vectors_of_every_dimension_take_part(spark):
+    rows = vectors(spark, [[1, 0, 0], [1, 0, 0], [0, 1, 0], [3, 4], [3, 4], [1]])
+    found = nearest(rows, F.lit(True), k=5).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["id"]) for r in found] == [(0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1), (3, 4), (4, 3)]
+    assert [(r["n_links"], r["component_id"]) for r in near_vectors(rows).orderBy("id").collect()] == [(1, 0), (1, 0), (0, 2), (1, 3), (1, 3), (0, 5)]
+
+
 def test_models_learn_from_labels(spark):
     good = [" ".join(words(k, 60)) for k in range(150)]
     bad = [" ".join([words(k, 1)[0]] * 50) for k in range(150, 300)]

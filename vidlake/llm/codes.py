@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 SAMPLE_ROWS = 20_000
 
 
-def usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """(id, vector) of the vectors that can be compared, in double precision.
+def usable(rows: DataFrame, id_column: str, vector_column: str) -> list[DataFrame]:
+    """(id, vector) of the vectors that can be compared, in double precision: a table for each number of components, one at least.
 
-    Null, empty and zero vectors, those with a null or non-finite component,
-    and those of another length than most are left out, as are null ids.
+    Null, empty and zero vectors and those with a null or non-finite component
+    are left out, as are null ids.
     """
     x = F.col("vector")
     fine = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))) & F.exists(x, lambda c: c != 0)
     rows = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector")).where(F.col("id").isNotNull() & F.coalesce(fine, F.lit(False)))
-    length = rows.groupBy(F.size(x).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size(x) == (length["n"] if length else 0))
+    sizes = sorted(r["n"] for r in rows.select(F.size(x).alias("n")).distinct().collect())
+    return [rows.where(F.size(x) == n) for n in sizes or [0]]
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -10,6 +10,7 @@ are reranked by their vectors.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -86,26 +87,19 @@ def index_columns(counts: list[int]) -> list[tuple[int, int]]:
     return places
 
 
-def nearest(rows: DataFrame, queries: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding", effort: int = 16) -> DataFrame:
-    """(query_id, rank, id, score): for each row where ``queries`` holds, the ``k`` others with the largest inner products.
+def _search(vectors: DataFrame, asked: DataFrame, k: int, effort: int) -> DataFrame:
+    """(query_id, id, score) of the best in each block of the index, for vectors with the same number of components.
 
-    Ties go to the smaller id. Every query gets ``k`` rows, or all others if
-    there are fewer. In each block of the index, ``effort`` times ``k`` codes
-    at least of every class are reranked for a query, all that tie with the
-    last included. Vectors that can't be compared take no part. Vectors may
-    have any length: those of similar length form a class, and each is extended
-    by one component that makes its class equally long, which turns largest
-    inner products into smallest angles. A single class would not do: next to
-    one long vector, all others would point almost the same way.
+    Vectors may have any length: those of similar length form a class, and each
+    is extended by one component that makes its class equally long, which turns
+    largest inner products into smallest angles. A single class would not do:
+    next to one long vector, all others would point almost the same way.
     """
-    work_dir(rows.sparkSession)
-    vectors = usable(rows.withColumn("_query", queries), id_column, vector_column)
-    asked = rows.where(queries).select(F.col(id_column).cast("long").alias("id")).distinct()
     length = F.greatest(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, c: s + c * c)), F.lit(1e-150))
     classed = vectors.withColumn("length", length).withColumn("class", F.round(F.log("length") / math.log(LENGTH_RATIO)).cast("int"))
     classes = classed.groupBy("class").agg(F.max("length").alias("longest"), F.count("*").alias("n")).orderBy("class").collect()
     places = index_columns([c["n"] for c in classes])
-    layout = rows.sparkSession.createDataFrame([(c["class"], c["longest"], *place) for c, place in zip(classes, places)], "class int, longest double, first int, parts int")
+    layout = vectors.sparkSession.createDataFrame([(c["class"], c["longest"], *place) for c, place in zip(classes, places)], "class int, longest double, first int, parts int")
     extension = F.sqrt(F.greatest(F.col("longest") * F.col("longest") - F.col("length") * F.col("length"), F.lit(0.0)))
     stored = classed.join(F.broadcast(layout), "class").withColumn("vector", F.concat("vector", F.array(extension)))
     codes = learn_codes(stored.withColumn("vector", F.transform("vector", lambda c: c / F.col("longest"))), 8 * SUBSTRINGS)
@@ -140,7 +134,21 @@ def nearest(rows: DataFrame, queries: Column, k: int = 20, id_column: str = "vec
                     out.append((ids[q], ids[code[best]], score[best]))
         return pa.table([pa.array([x[0] for x in out], pa.int64()), pa.array([x[1] for x in out], pa.list_(pa.int64())), pa.array([x[2] for x in out], pa.list_(pa.float64()))], ["query_id", "ids", "scores"])
 
-    found = (cells.groupBy("line", "column").applyInArrow(search, "query_id long, ids array<long>, scores array<double>")
-             .select("query_id", F.explode(F.arrays_zip("ids", "scores")).alias("x")).select("query_id", F.col("x.ids").alias("id"), F.col("x.scores").alias("score")))
+    return (cells.groupBy("line", "column").applyInArrow(search, "query_id long, ids array<long>, scores array<double>")
+            .select("query_id", F.explode(F.arrays_zip("ids", "scores")).alias("x")).select("query_id", F.col("x.ids").alias("id"), F.col("x.scores").alias("score")))
+
+
+def nearest(rows: DataFrame, queries: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding", effort: int = 16) -> DataFrame:
+    """(query_id, rank, id, score): for each row where ``queries`` holds, the ``k`` others with the largest inner products.
+
+    Ties go to the smaller id. Every query gets ``k`` rows, or all others if
+    there are fewer. In each block of the index, ``effort`` times ``k`` codes
+    at least of every class are reranked for a query, all that tie with the
+    last included. Vectors that can't be compared take no part; those with
+    different numbers of components are no neighbours.
+    """
+    work_dir(rows.sparkSession)
+    asked = rows.where(queries).select(F.col(id_column).cast("long").alias("id")).distinct()
+    found = reduce(DataFrame.unionByName, [_search(vectors, asked, k, effort) for vectors in usable(rows, id_column, vector_column)])
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +29,14 @@ def table_sizes(rows: int, cosine: float) -> tuple[int, int]:
     return max(1, math.ceil(math.log(MISSED) / math.log1p(-same))) if same < 1 else 1, min(bits, 62)
 
 
-def near_vectors(rows: DataFrame, cosine: float = 0.95, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
-    """(id, n_links, component_id, kept) for every row.
+def _links(vectors: DataFrame, cosine: float) -> DataFrame:
+    """(id, n, root): parts of the link counts and of a spanning forest, for vectors with the same number of components.
 
-    Vectors are linked if their cosine, in double precision, is at least
-    ``cosine``. Vectors that can't be compared (null, zero, non-finite) link
-    with nothing. Pairs are compared within buckets of equal substrings of
-    their codes, and counted in the first table where they meet. A large
-    bucket is dealt into cells, each pair of cells a task of its own; only
-    counts and a spanning forest leave a task. Rows without an id are left out.
+    Pairs are compared within buckets of equal substrings of their codes, and
+    counted in the first table where they meet. A large bucket is dealt into
+    cells, each pair of cells a task of its own; only counts and a spanning
+    forest leave a task.
     """
-    work_dir(rows.sparkSession)
-    vectors = usable(rows, id_column, vector_column)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, c: s + c * c))
     vectors = vectors.withColumn("length", length).select("id", F.transform("vector", lambda c: c / F.col("length")).alias("vector"))
     tables, bits = table_sizes(vectors.count(), cosine)
@@ -87,7 +84,19 @@ def near_vectors(rows: DataFrame, cosine: float = 0.95, id_column: str = "vec_id
         linked = counts > 0
         return pa.table({"id": ids[linked], "n": counts[linked], "root": component[linked]})
 
-    linked = cells.groupBy("table", "deal").applyInArrow(link, "id long, n long, root long").checkpoint()
+    return cells.groupBy("table", "deal").applyInArrow(link, "id long, n long, root long").checkpoint()
+
+
+def near_vectors(rows: DataFrame, cosine: float = 0.95, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+    """(id, n_links, component_id, kept) for every row.
+
+    Vectors are linked if their cosine, in double precision, is at least
+    ``cosine``. Vectors that can't be compared (null, zero, non-finite) link
+    with nothing, nor do vectors with different numbers of components. Rows
+    without an id are left out.
+    """
+    work_dir(rows.sparkSession)
+    linked = reduce(DataFrame.unionByName, [_links(vectors, cosine) for vectors in usable(rows, id_column, vector_column)])
     found = connected_components(linked.select(F.col("id").alias("a"), F.col("root").alias("b")))
     return (rows.select(F.col(id_column).cast("long").alias("id")).where("id is not null")
             .join(linked.groupBy("id").agg(F.sum("n").alias("n_links")), "id", "left").join(found.withColumnRenamed("node", "id"), "id", "left")
