@@ -1,8 +1,8 @@
 """The operators applied to the corpus tables of a folder.
 
 Each function takes (spark, folder) and reads whole tables: ``documents``
-(doc_id, text, ...), ``embeddings`` (vec_id, embedding, ...) and ``labels``
-(doc_id, quality, toxic).
+(doc_id, text, ...), ``embeddings`` (vec_id, embedding, ...), ``labels`` (doc_id, quality, toxic)
+and ``benchmark`` (text, ...).
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
+from .filter_audit import audit_filters
 from .licenses import scan_licenses
 from .nearest import nearest
 from .numbering import number_within
@@ -18,6 +19,8 @@ from .packing import pack, tokenizer_file
 from .personal_data import find_personal_data
 from .pieces import encode_pieces
 from .quality import fit_quality, score_quality
+from .resampling import resample
+from .secrets import KINDS, find_secrets
 from .sharding import grown, layout, place
 from .text_copies import near_copies
 from .toxicity import CATEGORIES, fit_toxicity, score_toxicity
@@ -96,3 +99,21 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, with checks against the library and of the way back."""
     return encode_pieces(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of those drawn: five per cent."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in each of their orders, per language."""
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of secrets per document, a digest of the three base kinds, and all spans."""
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return find_secrets(table(spark, folder, "documents")).select(
+        "doc_id", *(count(kind) for kind in KINDS), F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(*KINDS))), 256).alias("base_sha256"), listed("secrets").alias("spans"))
