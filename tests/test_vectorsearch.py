@@ -1,6 +1,7 @@
 """Vector search against brute force, and approximate search recall."""
 
 import numpy as np
+import pytest
 
 from vidlake.operators import vectorsearch
 from vidlake.operators.vectorsearch import PLUS_ONE, SearchSpec
@@ -38,18 +39,17 @@ def brute(corpus, queries, k, mask=None):
 
 def test_exact_knn_matches_brute_force(spark):
     corpus, queries, cdf, qdf = frames(spark)
-    res = vectorsearch.exact_knn(qdf, cdf, SearchSpec(k=5, corpus_blocks=4)).collect()
+    res = vectorsearch.exact_knn(qdf, cdf, SearchSpec(k=5)).collect()
     want = brute(corpus, queries, 5)
     for i in range(len(queries)):
         got = sorted([(r.rank, r.id, r.score) for r in res if r.query_id == i])
         assert [g[1] for g in got] == [w[0] for w in want[i]]
         assert all(abs(g[2] - w[1]) < 1e-6 for g, w in zip(got, want[i]))
-        assert all(r.n_candidates == len(corpus) for r in res if r.query_id == i)
 
 
-def test_blocked_plan_matches_brute_force(spark):
+def test_chunked_queries_match_brute_force(spark):
     corpus, queries, cdf, qdf = frames(spark)
-    spec = SearchSpec(k=5, corpus_blocks=3, query_blocks=2, required_keys=[("grp_filter", "grp")])
+    spec = SearchSpec(k=5, chunk_bytes=300, required_keys=[("grp_filter", "grp")])
     res = vectorsearch.exact_knn(qdf, cdf, spec).collect()
     want = brute(corpus, queries, 5, mask=lambda i, j: j % 3 == 1)
     for i in range(len(queries)):
@@ -61,7 +61,7 @@ def test_blocked_plan_matches_brute_force(spark):
 
 def test_optional_filters_and_exclusion(spark):
     corpus, queries, cdf, qdf = frames(spark)
-    spec = SearchSpec(k=3, optional_filters=[("grp_filter", "grp")], corpus_blocks=3)
+    spec = SearchSpec(k=3, optional_filters=[("grp_filter", "grp")], chunk_bytes=200)
     res = vectorsearch.exact_knn(qdf, cdf, spec).collect()
     want = brute(corpus, queries, 3, mask=lambda i, j: i % 2 == 0 or j % 3 == 1)
     for i in range(len(queries)):
@@ -77,16 +77,33 @@ def test_missing_vectors_score_given_value(spark):
     assert res == {"a": 1.0, "b": 0.0}
 
 
-def test_approx_knn_recall(spark):
-    corpus, queries, cdf, qdf = frames(spark, n=3000, q=20, dims=32, clusters=40)
-    approx = vectorsearch.approx_knn(qdf, cdf, k=10, budget=150, dims=32).collect()
+def test_equal_vectors_keep_the_smallest_ids(spark):
+    cdf = spark.createDataFrame([(f"d{i:05d}", [1.0, 1.0]) for i in range(5000)], "id string, vec array<float>").repartition(7)
+    qdf = spark.createDataFrame([(i, [1.0, i / 100]) for i in range(300)] + [(900, None)], "query_id bigint, qvec array<float>")
+    rows = vectorsearch.exact_knn(qdf, cdf, SearchSpec(k=3)).toPandas()
+    assert len(rows) == 900 and set(rows["id"]) == {"d00000", "d00001", "d00002"}
+    assert vectorsearch.exact_knn(qdf.where("qvec is null"), cdf, SearchSpec(k=3)).count() == 0
+    assert vectorsearch.approx_knn(qdf, cdf, k=3).count() == 900 and vectorsearch.approx_knn(qdf, cdf.limit(0), k=3).count() == 0
+    assert vectorsearch.approx_knn(qdf, cdf.limit(2), k=3).count() == 600
+
+
+@pytest.mark.parametrize("near", [True, False])
+@pytest.mark.parametrize("size", [50, 3000])
+def test_approx_knn_recall(spark, near, size):
+    """Queries near the data's clusters, and queries far from all of them."""
+    corpus, queries, cdf, qdf = frames(spark, n=size, q=60, dims=32, clusters=40)
+    if not near:
+        _, queries, _, qdf = frames(spark, n=1, q=60, dims=32, seed=11)
+    approx = vectorsearch.approx_knn(qdf, cdf, k=10).toPandas()
     want = brute(corpus, queries, 10)
-    recalls = []
-    for i in range(len(queries)):
-        got = {r.id for r in approx if r.query_id == i}
-        recalls.append(len(got & {w[0] for w in want[i]}) / 10)
-        exact = dict(want[i])
-        for r in approx:
-            if r.query_id == i and r.id in exact:
-                assert abs(r.score - exact[r.id]) < 1e-6
-    assert np.mean(recalls) >= 0.9
+    exact = {(i, name): score for i, hits in brute(corpus, queries, size).items() for name, score in hits}
+    assert approx.groupby("query_id").size().eq(10).all() and approx["query_id"].nunique() == 60
+    assert all(abs(score - exact[i, name]) < 1e-6 for i, name, score in zip(approx["query_id"], approx["id"], approx["score"]))
+    assert np.mean([len(set(hits["id"]) & {w[0] for w in want[i]}) / 10 for i, hits in approx.groupby("query_id")]) >= 0.9
+
+
+def test_near_queries_visit_few_cells(spark):
+    _, queries, cdf, _ = frames(spark, n=3000, q=60, dims=32, clusters=40)
+    index = vectorsearch.CellIndex.build(cdf)
+    unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+    assert index.sizes.sum() == 3000 and index.probes(unit, 10, 0.97) < len(index.sizes) / 3

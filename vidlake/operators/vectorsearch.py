@@ -1,39 +1,40 @@
 """Nearest-neighbour search over vector columns, for whole batches of queries.
 
-Exact search compares every query with every candidate, but it never
-materialises those pairs as rows. Queries and corpus are cut into blocks by
-a hash of their ids; each (query block, corpus block) pair meets in one
-``cogroup`` task that scores the block with one NumPy matrix product and
-emits only its local top-k per query. A final ``row_number`` top-k (planned
-as a partial ``WindowGroupLimit``) merges the blocks. Work per task is
-bounded by the block sizes, whatever the skew of the data, and the shuffle
-carries each vector once per block pair rather than once per pair of rows.
-
-Equality filters that must hold (same channel) become part of the cogroup
-key, so only matching blocks ever meet; optional filters (a null filter
-matches everything) are masks inside the task.
-
-``approx_knn`` trades exactness for a bounded candidate set: sign random
-projections give band keys, an equi-join on the bands finds candidates, a
-budget keeps the nearest by Hamming distance, and the exact score re-ranks.
+Queries travel to the corpus: they are cut into chunks of a bounded size, each
+chunk is broadcast, and every corpus partition is scored where it lies, a
+block at a time, with one matrix product. A task keeps only the best ``k``
+rows per query of all it has read; a final top-k (planned as a partial
+``WindowGroupLimit``) merges the tasks. The corpus is never shuffled, no pair
+of rows is written out, and memory depends on the chunk size, not on the data.
+
+Equality filters that must hold (same channel) decide which queries a row is
+scored against at all; optional filters (a null filter matches everything)
+are masks over the scores.
+
+``CellIndex`` makes the search approximate and cheaper: vectors are dealt into
+trained cells, and a query is scored against the cells nearest to it only.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import fresh_path
 from .textsearch import top_k
 
 HALF = "half"          # (1 + cos) / 2
 PLUS_ONE = "plus_one"  # cos + 1
 
+SCORES_AT_ONCE = 1 << 22  # scores of one block, 32 MB
+DIGITS = 6                # scores are compared after rounding
+
 
 @dataclass
 class SearchSpec:
@@ -45,229 +46,236 @@ class SearchSpec:
     required_keys: Sequence[tuple[str, str]] = ()      # (query column, corpus column) that must be equal
     exclude_col: str | None = None                     # query column holding an id the results must not contain
     missing_score: float | None = None                 # score of candidates without a vector; None = not candidates
-    corpus_blocks: int | None = None                   # None: sized from the corpus count
-    query_blocks: int | None = None                    # None: sized from the query count
-    corpus_rows_per_block: int = 20000
-    query_rows_per_block: int = 1000
-    broadcast_limit_bytes: int = 64 << 20             # largest query side sent whole to every task
+    chunk_bytes: int = 64 << 20                        # query vectors sent to every task at a time
+
 
+@dataclass
+class _Chunk:
+    """Queries as arrays. ``members`` lists, per key of corpus rows, the queries to score such rows against."""
 
-def _to_matrix(series: pd.Series) -> np.ndarray:
-    if len(series) == 0:
-        return np.zeros((0, 0))
-    return np.stack([np.asarray(v, dtype=np.float64) for v in series.to_numpy()])
+    ids: np.ndarray
+    vectors: np.ndarray
+    filters: list[np.ndarray] = field(default_factory=list)
+    excluded: np.ndarray | None = None
+    members: dict[tuple, np.ndarray] | None = None
 
 
-def _normalise(m: np.ndarray) -> np.ndarray:
-    if m.size == 0:
-        return m
-    norms = np.linalg.norm(m, axis=1, keepdims=True)
+def _unit_rows(vectors: pd.Series) -> np.ndarray:
+    matrix = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
+    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
     norms[norms == 0] = 1.0
-    return m / norms
-
-
-def _block_scorer(spec: SearchSpec, key_cols: list[str]):
-    k = spec.k
-
-    def score_block(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "id": pd.Series([], dtype="object"),
-                              "score": pd.Series([], dtype="float64"), "n_candidates": pd.Series([], dtype="int64")})
-        if len(q) == 0 or len(c) == 0:
-            return empty
-        has_vec = c["__cvec"].notna().to_numpy()
-        cids = c["__cid"].to_numpy().astype(object)
-        sims = np.full((len(q), len(c)), np.nan)
-        if has_vec.any():
-            cm = _normalise(_to_matrix(c.loc[has_vec, "__cvec"]))
-            qm = _normalise(_to_matrix(q["__qvec"]))
-            cos = qm @ cm.T
-            sims[:, has_vec] = (1.0 + cos) / 2.0 if spec.score == HALF else cos + 1.0
-        if spec.missing_score is not None:
-            sims[:, ~has_vec] = spec.missing_score
-        out = []
-        for i in range(len(q)):
-            row = q.iloc[i]
-            mask = ~np.isnan(sims[i])
-            for qc, cc in spec.optional_filters:
-                val = row[qc]
-                if val is not None and not (isinstance(val, float) and np.isnan(val)):
-                    mask &= (c[cc].to_numpy() == val)
-            if spec.exclude_col is not None and row[spec.exclude_col] is not None:
-                mask &= cids != row[spec.exclude_col]
-            for kname in key_cols:
-                mask &= (c[kname].to_numpy() == row[kname])
-            idx = np.nonzero(mask)[0]
-            n = len(idx)
-            if n == 0:
+    return matrix / norms
+
+
+class _Best:
+    """The best ``k`` hits per query among all that were added: score rounded, then id."""
+
+    def __init__(self, k: int, queries: int):
+        self.k, self.limit, self.size, self.parts = k, max(4 * k * queries, 1 << 16), 0, []
+
+    def add(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        self.parts.append((query, ids, scores))
+        self.size += len(query)
+        if self.size > self.limit:
+            self.reduce()
+
+    def reduce(self) -> pd.DataFrame:
+        query, ids, scores = (np.concatenate(c) for c in zip(*self.parts)) if self.parts else (np.zeros(0, int), np.zeros(0, object), np.zeros(0))
+        order = np.lexsort((pd.factorize(ids, sort=True)[0], -np.round(scores, DIGITS), query))
+        query = query[order]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        kept = order[place < self.k]
+        query, ids, scores = query[place < self.k], ids[kept], scores[kept]
+        self.parts, self.size = [(query, ids, scores)], len(query)
+        return pd.DataFrame({"query": query, "id": ids, "score": scores})
+
+
+def _score_block(chunk: _Chunk, asked: np.ndarray, rows: pd.DataFrame, spec: SearchSpec, best: _Best) -> None:
+    """Score ``rows`` against the queries ``asked`` and keep each query's best."""
+    has_vector = rows["vec"].notna().to_numpy()
+    ids = rows["id"].to_numpy().astype(object)
+    corpus = _unit_rows(rows["vec"][has_vector]) if has_vector.any() else None
+    step = max(1, SCORES_AT_ONCE // len(rows))
+    for first in range(0, len(asked), step):
+        some = asked[first:first + step]
+        scores = np.full((len(some), len(rows)), -np.inf if spec.missing_score is None else spec.missing_score)
+        if corpus is not None:
+            cosine = chunk.vectors[some] @ corpus.T
+            scores[:, has_vector] = (1.0 + cosine) / 2.0 if spec.score == HALF else cosine + 1.0
+        for (_, column), wanted in zip(spec.optional_filters, chunk.filters):
+            wanted = wanted[some]
+            scores[pd.notna(wanted)[:, None] & (wanted[:, None] != rows[column].to_numpy().astype(object)[None, :])] = -np.inf
+        if chunk.excluded is not None:
+            scores[chunk.excluded[some][:, None] == ids[None, :]] = -np.inf
+        rounded = np.round(scores, DIGITS)
+        if len(rows) > spec.k:
+            least = np.partition(rounded, len(rows) - spec.k, axis=1)[:, [len(rows) - spec.k]]
+            query, row = np.nonzero((rounded >= least) & (rounded > -np.inf))
+        else:
+            query, row = np.nonzero(rounded > -np.inf)
+        best.add(some[query], ids[row], scores[query, row])
+
+
+def _search(chunk: _Chunk, corpus: DataFrame, keys: list[str], spec: SearchSpec, id_type: str) -> DataFrame:
+    """Each task's best hits of a chunk: (query_id, id, score)."""
+    shipped = corpus.sparkSession.sparkContext.broadcast(chunk)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        queries = shipped.value
+        best, everyone = _Best(spec.k, len(queries.ids)), np.arange(len(queries.ids))
+        for batch in batches:
+            if queries.members is None:
+                if len(batch):
+                    _score_block(queries, everyone, batch, spec, best)
                 continue
-            s = sims[i, idx]
-            order = np.lexsort((cids[idx], -np.round(s, 6)))[:k]
-            # The block's candidate count rides on its first row only, so a sum over rows counts each block once.
-            counts = np.zeros(len(order), dtype=np.int64)
-            counts[0] = n
-            out.append(pd.DataFrame({"query_id": row["__qid"], "id": cids[idx[order]], "score": s[order],
-                                     "n_candidates": counts}))
-        return pd.concat(out, ignore_index=True) if out else empty
+            for key, rows in batch.groupby(keys, sort=False).indices.items():
+                asked = queries.members.get(key if isinstance(key, tuple) else (key,))
+                if asked is not None:
+                    _score_block(queries, asked, batch.iloc[rows], spec, best)
+        found = best.reduce()
+        yield pd.DataFrame({"query_id": queries.ids[found["query"].to_numpy()], "id": found["id"], "score": found["score"]})
+
+    return corpus.mapInPandas(run, f"query_id {id_type}, id string, score double")
+
 
-    return score_block
+def _chunks(queries: DataFrame, chunk_bytes: int) -> Iterator[pd.DataFrame]:
+    """The queries, a bounded number at a time; one empty chunk if there are none."""
+    size = queries.agg(F.sum(F.size("qvec") * 8)).first()[0] or 0
+    parts = math.ceil(size / chunk_bytes) or 1
+    for part in range(parts):
+        yield (queries.where(F.pmod(F.xxhash64("query_id"), F.lit(parts)) == part) if parts > 1 else queries).toPandas()
 
 
 def exact_knn(queries: DataFrame, corpus: DataFrame, spec: SearchSpec, qid: str = "query_id", qvec: str = "qvec",
               cid: str = "id", cvec: str = "vec") -> DataFrame:
-    """Per query the ``spec.k`` best candidates: ``(query_id, id, score, rank, n_candidates)``.
-
-    ``n_candidates`` is the number of candidates the query was scored against,
-    the same on every row of the query.
-
-    Two physical plans, chosen by a checked size. When the query side (its
-    row count times the vector width) fits in ``broadcast_limit_bytes``, it
-    is broadcast and every corpus partition is scored where it lies
-    (``mapInPandas``), so the corpus is never shuffled. Otherwise queries and
-    corpus are cut into blocks of about ``query_rows_per_block`` and
-    ``corpus_rows_per_block`` rows that meet in ``cogroup`` tasks. Either way
-    a task emits only its top-k per query, and a final partial-then-final
-    top-k merges them.
+    """Per query the ``spec.k`` best candidates: ``(query_id, id, score, rank)``.
+
+    Queries without a vector, or with a null in a required key, give no rows.
+    With required keys, corpus rows are first joined to the keys that queries
+    ask for, so others are never scored.
     """
-    opt_q = [q for q, _ in spec.optional_filters]
-    opt_c = [c for _, c in spec.optional_filters]
-    req_q = [q for q, _ in spec.required_keys]
-    req_c = [c for _, c in spec.required_keys]
-    excl = [spec.exclude_col] if spec.exclude_col else []
-    keys = [f"__key{i}" for i in range(len(spec.required_keys))]
-
-    q = queries.select(F.col(qid).alias("__qid"), F.col(qvec).alias("__qvec"), *opt_q, *excl,
-                       *[F.col(c).alias(kname) for c, kname in zip(req_q, keys)])
-    q = q.filter(F.col("__qvec").isNotNull())
-    for kname in keys:
-        q = q.filter(F.col(kname).isNotNull())
-    c = corpus.select(F.col(cid).alias("__cid"), F.col(cvec).alias("__cvec"), *opt_c,
-                      *[F.col(col).alias(kname) for col, kname in zip(req_c, keys)])
+    optional, required = [q for q, _ in spec.optional_filters], [q for q, _ in spec.required_keys]
+    asked = queries.select(F.col(qid).alias("query_id"), F.col(qvec).alias("qvec"), *(F.col(c).alias(f"filter{i}") for i, c in enumerate(optional)),
+                           *(F.col(c).alias(f"key{i}") for i, c in enumerate(required)), *([F.col(spec.exclude_col).alias("excluded")] if spec.exclude_col else []))
+    keys = [f"key{i}" for i in range(len(required))]
+    asked = asked.dropna(subset=["qvec", *keys])
+    rows = corpus.select(F.col(cid).alias("id"), F.col(cvec).alias("vec"), *{c: F.col(c) for _, c in spec.optional_filters}.values(),
+                         *(F.col(c).alias(key) for (_, c), key in zip(spec.required_keys, keys)))
     if spec.missing_score is None:
-        c = c.filter(F.col("__cvec").isNotNull())
-    scorer = _block_scorer(spec, keys)
-    schema = f"query_id {queries.schema[qid].dataType.simpleString()}, id string, score double, n_candidates bigint"
-
-    n_queries = q.count()
-    dims = q.select(F.max(F.size("__qvec"))).first()[0] or 0
-    if spec.query_blocks is None and n_queries * max(dims, 1) * 8 <= spec.broadcast_limit_bytes:
-        blocks = _scored_in_place(q, c, scorer, schema)
-    else:
-        blocks = _scored_in_blocks(q, c, scorer, schema, spec, keys, n_queries)
-    # Candidate totals come from the same pass as the top-k: a window sum over the (at most k per
-    # task) rows of each query, in the same partitioning as the top-k window.
-    totals = F.sum("n_candidates").over(Window.partitionBy("query_id"))
-    best = top_k(blocks.withColumn("n_candidates", totals), "query_id", spec.k)
-    return best.select("query_id", "id", "score", "rank", F.col("n_candidates").cast("bigint"))
-
-
-def _scored_in_place(q: DataFrame, c: DataFrame, scorer, schema: str) -> DataFrame:
-    """Broadcast the (size-checked) queries; score each corpus batch where it lies."""
-    spark = q.sparkSession
-    shipped = spark.sparkContext.broadcast(q.toPandas())
-
-    def score_partition(batches):
-        queries_pdf = shipped.value
-        for batch in batches:
-            out = scorer(queries_pdf, batch)
-            if len(out):
-                yield out
-
-    return c.mapInPandas(score_partition, schema=schema)
-
-
-def _scored_in_blocks(q: DataFrame, c: DataFrame, scorer, schema: str, spec: SearchSpec, keys: list[str],
-                      n_queries: int) -> DataFrame:
-    """Cut both sides into blocks of bounded rows; each pair of blocks meets in one cogroup task."""
-    cb, qb = spec.corpus_blocks, spec.query_blocks
-    if cb is None:
-        cb = max(1, math.ceil(c.count() / spec.corpus_rows_per_block))
-    if qb is None:
-        qb = max(1, math.ceil(n_queries / spec.query_rows_per_block))
-    # Each query block is sent to every corpus block and vice versa.
-    q = (q.withColumn("__qb", F.pmod(F.xxhash64("__qid"), F.lit(qb)).cast("long"))
-          .withColumn("__cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1)))))
-    c = (c.withColumn("__cb", F.pmod(F.xxhash64("__cid"), F.lit(cb)).cast("int"))
-          .withColumn("__qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
-    q = q.withColumn("__cb", F.col("__cb").cast("int"))
-    c = c.withColumn("__qb", F.col("__qb").cast("long"))
-    group = ["__qb", "__cb", *keys]
-    return q.groupBy(*group).cogroup(c.groupBy(*group)).applyInPandas(lambda qdf, cdf: scorer(qdf, cdf),
-                                                                      schema=schema)
+        rows = rows.where(F.col("vec").isNotNull())
+    if keys:
+        rows = rows.join(asked.select(*keys).distinct(), keys, "left_semi")
+    found = None
+    for part in _chunks(asked, spec.chunk_bytes):
+        chunk = _Chunk(part["query_id"].to_numpy(), _unit_rows(part["qvec"]) if len(part) else np.zeros((0, 0)),
+                       [part[f"filter{i}"].to_numpy().astype(object) for i in range(len(optional))],
+                       part["excluded"].to_numpy().astype(object) if spec.exclude_col else None,
+                       {key if isinstance(key, tuple) else (key,): at for key, at in part.groupby(keys).indices.items()} if keys else None)
+        hits = _search(chunk, rows if len(part) else rows.limit(0), keys, spec, asked.schema["query_id"].dataType.simpleString())
+        found = hits if found is None else found.unionByName(hits)
+    return top_k(found, "query_id", spec.k).select("query_id", "id", "score", "rank")
 
 
 # ------------------------------------------------------------ approximate
 
-def _signature_bits(dims: int, n_bits: int, seed: int) -> np.ndarray:
-    rng = np.random.default_rng(seed)
-    return rng.standard_normal((dims, n_bits))
+SAMPLED_VECTORS, SAMPLED_QUERIES, MOST_CELLS = 1 << 15, 500, 4096
 
 
-def approx_knn(queries: DataFrame, corpus: DataFrame, k: int = 10, budget: int | None = None, n_bands: int = 16,
-               band_bits: int | None = None, dims: int = 384, seed: int = 7, qid: str = "query_id",
-               qvec: str = "qvec", cid: str = "id", cvec: str = "vec", probe_neighbours: bool = True) -> DataFrame:
-    """Approximate top-k by cosine within a per-query candidate budget.
+def train_cells(vectors: np.ndarray, cells: int, rounds: int = 10, seed: int = 7) -> np.ndarray:
+    """Centres of ``cells`` groups of unit vectors (k-means by cosine)."""
+    centres = vectors[np.random.default_rng(seed).choice(len(vectors), cells, replace=False)]
+    for _ in range(rounds):
+        nearest = np.argmax(vectors @ centres.T, axis=1)
+        order = np.argsort(nearest, kind="stable")
+        used, first = np.unique(nearest[order], return_index=True)
+        sums = np.add.reduceat(vectors[order], first, axis=0)
+        norms = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres[used] = np.where(norms > 0, sums / np.maximum(norms, 1e-12), centres[used])
+    return centres
 
-    Each vector gets ``n_bands * band_bits`` sign bits of random projections
-    (one Arrow-batched pass per side). Candidates share at least one band
-    with the query, or one of the buckets a single bit away from the query's
-    (multi-probe): an equi-join on ``(band, bucket)``. Per query the
-    ``budget`` candidates closest in Hamming distance over all bits are kept
-    (ties by id) and re-ranked by their exact score ``(1 + cos) / 2``.
 
-    Without ``band_bits`` the band width follows from one count of the
-    corpus; a corpus no larger than the budget is searched exactly.
+@dataclass
+class CellIndex:
+    """Vectors stored by the trained cell whose centre is nearest.
+
+    ``rows`` is a written table (id, vec, cell), sorted by cell within files.
+    The centres, the size of each cell and a sample of the vectors stay with the
+    driver; all are bounded by MOST_CELLS and SAMPLED_VECTORS.
     """
-    budget = budget or max(100, 10 * k)
-    if band_bits is None:
-        # Size the buckets from the corpus: about ``budget`` expected collisions per query over all bands.
-        n = corpus.filter(F.col(cvec).isNotNull()).count()
-        if n <= budget:
-            # The whole corpus fits in the budget: every vector is a candidate.
-            exact = exact_knn(queries, corpus, SearchSpec(k=k), qid=qid, qvec=qvec, cid=cid, cvec=cvec)
-            return exact.select("query_id", "id", "score", "rank")
-        band_bits = int(min(24, max(1, round(math.log2(n_bands * n / budget)))))
-    n_bits = n_bands * band_bits
-    planes = _signature_bits(dims, n_bits, seed)
-    weights = (1 << np.arange(band_bits)).astype(np.int64)
-
-    @F.pandas_udf("array<bigint>")
-    def band_keys(vecs: pd.Series) -> pd.Series:
-        out = []
-        for v in vecs:
-            bits = (np.asarray(v, dtype=np.float64) @ planes) > 0
-            out.append((bits.reshape(n_bands, band_bits).astype(np.int64) * weights).sum(axis=1).tolist())
-        return pd.Series(out)
-
-    def sides(df: DataFrame, key: str, vec: str, prefix: str) -> DataFrame:
-        keyed = df.filter(F.col(vec).isNotNull()).select(F.col(key).alias(f"{prefix}id"), F.col(vec).alias(f"{prefix}vec"))
-        keyed = keyed.withColumn(f"{prefix}bands", band_keys(F.col(f"{prefix}vec")))
-        return keyed
-
-    q = sides(queries, qid, qvec, "q")
-    c = sides(corpus, cid, cvec, "c")
-    qb = q.select("qid", F.posexplode("qbands").alias("band", "key"))
-    if probe_neighbours:
-        # Multi-probe: also visit the buckets one bit away from the query's own in each band.
-        flips = F.array(F.col("key"), *[F.col("key").bitwiseXOR(F.lit(1 << j)) for j in range(band_bits)])
-        qb = qb.select("qid", "band", F.explode(flips).alias("bucket"))
-    else:
-        qb = qb.withColumnRenamed("key", "bucket")
-    cbx = c.select("cid", F.posexplode("cbands").alias("band", "bucket"))
-    pairs = qb.join(cbx, ["band", "bucket"]).select("qid", "cid").distinct()
-    # Hamming distance over all bands' bits: popcount of the xor of each band key. Only the band
-    # keys travel with the pairs; vectors join back for the candidates within the budget.
-    ham = F.aggregate(F.zip_with("qbands", "cbands", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
-                      F.lit(0), lambda acc, x: acc + x)
-    cand = (pairs.join(q.select("qid", "qbands"), "qid").join(c.select("cid", "cbands"), "cid")
-            .withColumn("neg", -ham.cast("double")))
-    cand = top_k(cand, "qid", budget, score="neg", tiebreak="cid", rank="crank").select("qid", "cid")
-    cand = cand.join(q.select("qid", "qvec"), "qid").join(c.select("cid", "cvec"), "cid")
-    dot = F.aggregate(F.zip_with("qvec", "cvec", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0),
-                      lambda acc, x: acc + x)
-    nq = F.sqrt(F.aggregate(F.transform("qvec", lambda a: a.cast("double") * a.cast("double")), F.lit(0.0),
-                            lambda acc, x: acc + x))
-    nc = F.sqrt(F.aggregate(F.transform("cvec", lambda a: a.cast("double") * a.cast("double")), F.lit(0.0),
-                            lambda acc, x: acc + x))
-    scored = cand.select(F.col("qid").alias("query_id"), F.col("cid").alias("id"),
-                         ((1 + dot / (nq * nc)) / 2).alias("score"))
-    return top_k(scored, "query_id", k).select("query_id", "id", "score", "rank")
+
+    rows: DataFrame
+    centres: np.ndarray
+    sizes: np.ndarray
+    sample: np.ndarray
+
+    @classmethod
+    def build(cls, corpus: DataFrame, cid: str = "id", cvec: str = "vec") -> CellIndex:
+        """Train cells on a sample, as many as the square root of the corpus has rows, and store every vector by its cell.
+
+        Rows without a vector are left out.
+        """
+        spark = corpus.sparkSession
+        rows = corpus.select(F.col(cid).alias("id"), F.col(cvec).alias("vec")).where(F.col("vec").isNotNull())
+        sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLED_VECTORS).toPandas()
+        vectors = _unit_rows(sample["vec"]) if len(sample) else np.zeros((0, 1))
+        total = len(sample) if len(sample) < SAMPLED_VECTORS else rows.count()
+        centres = train_cells(vectors, min(MOST_CELLS, max(1, round(total ** 0.5)))) if total else np.zeros((1, 1))
+        shipped = spark.sparkContext.broadcast(centres)
+
+        def nearest_cell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                if len(batch):
+                    yield batch.assign(cell=np.argmax(_unit_rows(batch["vec"]) @ shipped.value.T, axis=1))
+
+        path = fresh_path(spark, "vector-cells")
+        rows.mapInPandas(nearest_cell, "id string, vec array<float>, cell long").sortWithinPartitions("cell").write.parquet(path)
+        stored = spark.read.parquet(path)
+        sizes = np.zeros(len(centres), np.int64)
+        for cell, count in stored.groupBy("cell").count().collect():
+            sizes[cell] = count
+        return cls(stored, centres, sizes, vectors)
+
+    def probes(self, queries: np.ndarray, k: int, recall: float) -> int:
+        """How many cells a query must visit to find ``recall`` of its ``k`` nearest, measured on the sample.
+
+        Vectors of a sample lie further apart than those of the whole corpus, so
+        true neighbours of a larger corpus need no more cells than these.
+        """
+        if not len(queries) or not len(self.sample):
+            return 1
+        near = np.argsort(-(queries @ self.sample.T), axis=1, kind="stable")[:, :k]
+        cell_of = np.argmax(self.sample @ self.centres.T, axis=1)
+        places = np.argsort(np.argsort(-(queries @ self.centres.T), axis=1, kind="stable"), axis=1)
+        needed = np.sort(np.take_along_axis(places, cell_of[near], axis=1).ravel())
+        return int(needed[math.ceil(recall * len(needed)) - 1]) + 1
+
+    def search(self, queries: DataFrame, k: int = 10, recall: float = 0.97, qid: str = "query_id", qvec: str = "qvec",
+               chunk_bytes: int = 64 << 20) -> DataFrame:
+        """Per query about its ``k`` nearest vectors: ``(query_id, id, score, rank)`` with exact scores ``(1 + cos) / 2``.
+
+        Each chunk of queries visits as many cells as its own sample needs for
+        ``recall``, so queries far from the data, whose neighbours are spread
+        over many cells, visit more. Cells are added until they hold ``k`` vectors.
+        """
+        asked = queries.select(F.col(qid).alias("query_id"), F.col(qvec).alias("qvec")).where(F.col("qvec").isNotNull())
+        found, spec = None, SearchSpec(k)
+        for part in _chunks(asked, chunk_bytes):
+            rows, members = self.rows.limit(0), {}
+            vectors = _unit_rows(part["qvec"]) if len(part) else np.zeros((0, 1))
+            if len(part) and self.sizes.any():
+                order = np.argsort(-(vectors @ self.centres.T), axis=1, kind="stable")
+                enough = (np.cumsum(self.sizes[order], axis=1) < k).sum(axis=1) + 1
+                sampled = np.random.default_rng(0).permutation(len(vectors))[:SAMPLED_QUERIES]
+                visited = np.arange(order.shape[1]) < np.maximum(enough, self.probes(vectors[sampled], k, recall))[:, None]
+                query, place = np.nonzero(visited)
+                members = {(cell,): at.index.to_numpy() for cell, at in pd.Series(order[query, place], index=query).groupby(order[query, place])}
+                rows = self.rows.where(F.col("cell").isin([int(c) for (c,) in members])) if len(members) < len(self.sizes) else self.rows
+            hits = _search(_Chunk(part["query_id"].to_numpy(), vectors, members=members), rows, ["cell"], spec, asked.schema["query_id"].dataType.simpleString())
+            found = hits if found is None else found.unionByName(hits)
+        return top_k(found, "query_id", k).select("query_id", "id", "score", "rank")
+
+
+def approx_knn(queries: DataFrame, corpus: DataFrame, k: int = 10, recall: float = 0.97, qid: str = "query_id",
+               qvec: str = "qvec", cid: str = "id", cvec: str = "vec") -> DataFrame:
+    """Approximate top-k by cosine; keep a ``CellIndex`` to search the same corpus again."""
+    return CellIndex.build(corpus, cid, cvec).search(queries, k, recall, qid, qvec)

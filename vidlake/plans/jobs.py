@@ -304,9 +304,15 @@ def knn_title_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_knn_title_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate ten nearest videos by title vector within a candidate budget."""
-    docs = video_documents(spark, folder).select("id", F.col("title_embedding").alias("vec"))
-    return vectorsearch.approx_knn(_request_vectors(spark, folder), docs, k=10)
+    """Approximate ten nearest videos by title vector, from the trained cells near each request vector."""
+    return catalog(spark, folder).title_cells.search(_request_vectors(spark, folder), k=10)
+
+
+def approx_knn_far_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for separately exported request vectors, which lie far from every topic."""
+    exported = read_table(spark, folder, "extra_vectors").where(F.col("kind") == "request")
+    requests = exported.select(F.col("export_seq").alias("query_id"), parse_vector("embedding").alias("qvec"))
+    return catalog(spark, folder).title_cells.search(requests, k=10)
 
 
 def topic_search_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,10 +363,12 @@ def positive_comments_for_topic(spark: SparkSession, folder: str, min_likes: int
     docs = comment_documents(spark, folder)
     qualifying = docs.filter((F.col("like_count") >= min_likes) & (F.col("sentiment_score") >= min_sentiment))
     corpus = qualifying.select("id", F.col("comment_embedding").alias("vec"))
+    # Every qualifying comment competes for every request, so their number is each request's total.
+    total = corpus.count()
     spec = SearchSpec(k=20, score=PLUS_ONE, missing_score=0.0)
     res = vectorsearch.exact_knn(_request_vectors(spark, folder), corpus, spec)
     return res.select("query_id", "id", "score", (F.col("score") - 1).alias("similarity"), "rank",
-                      F.col("n_candidates").alias("total_hits"))
+                      F.lit(total).cast("bigint").alias("total_hits"))
 
 
 def nearest_allowed_video(spark: SparkSession, folder: str) -> DataFrame:

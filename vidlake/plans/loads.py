@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import documents, graph, ingest, textsearch, vectors
+from ..operators import documents, graph, ingest, textsearch, vectors, vectorsearch
 from ..operators.ingest import LoadedTables, load_all
 from ..session import fresh_path
 from ..sources import fs, ntriples
@@ -30,6 +30,7 @@ class FeedCatalog:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self._tables: dict[str, DataFrame] = {}
+        self._title_cells: vectorsearch.CellIndex | None = None
 
     def feed(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -104,6 +105,13 @@ class FeedCatalog:
     def comment_documents(self) -> DataFrame:
         return self._get("comment_documents", lambda: documents.comment_documents(self.comments, self.comment_vectors))
 
+    @property
+    def title_cells(self) -> vectorsearch.CellIndex:
+        """Videos by title vector, indexed once for all approximate searches."""
+        if self._title_cells is None:
+            self._title_cells = vectorsearch.CellIndex.build(self.video_documents, cvec="title_embedding")
+        return self._title_cells
+
     # ------------------------------------------------------------ postings
     @property
     def video_term_stats(self) -> DataFrame:
