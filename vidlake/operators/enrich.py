@@ -132,9 +132,8 @@ def _safe_predict(model, texts: list[str], fallback):
         return out
 
 
-def embed_column(df: DataFrame, col: str, model_factory: Callable | None = None, dims: int = 384,
-                 out: str = "embedding") -> DataFrame:
-    """Add ``out``: the embedding of ``col``, computed once per distinct text."""
+def _embed(texts: DataFrame, model_factory: Callable | None, dims: int, out: str) -> DataFrame:
+    """(__text, ``out``) for each distinct text that isn't null; a text that the model fails on gets a zero vector."""
     factory = model_factory or hashing_embedder(dims)
     zero = [0.0] * dims
 
@@ -149,8 +148,20 @@ def embed_column(df: DataFrame, col: str, model_factory: Callable | None = None,
                 fixed.append(arr if arr.shape == (dims,) and np.isfinite(arr).all() else np.zeros(dims, np.float32))
             yield pd.Series(fixed)
 
-    distinct = df.select(F.col(col).alias("__text")).filter(F.col("__text").isNotNull()).distinct()
-    vectors = distinct.withColumn(out, run(F.col("__text")))
+    return texts.filter(F.col("__text").isNotNull()).distinct().withColumn(out, run(F.col("__text")))
+
+
+def text_vectors(texts: DataFrame, model_factory: Callable | None = None, dims: int = 384) -> DataFrame:
+    """(text, embedding) for each distinct text, without blank texts and all-zero vectors."""
+    filled = texts.select(F.col("text").alias("__text")).where(F.col("text").rlike(r"(?U)\S"))
+    return (_embed(filled, model_factory, dims, "embedding").where(F.exists("embedding", lambda x: x != 0))
+            .select(F.col("__text").alias("text"), "embedding"))
+
+
+def embed_column(df: DataFrame, col: str, model_factory: Callable | None = None, dims: int = 384,
+                 out: str = "embedding") -> DataFrame:
+    """Add ``out``: the embedding of ``col``, computed once per distinct text."""
+    vectors = _embed(df.select(F.col(col).alias("__text")), model_factory, dims, out)
     joined = df.join(vectors, df[col].eqNullSafe(vectors["__text"]), "left").drop("__text")
     # A missing text embeds like a failed one: the zero vector.
     return joined.withColumn(out, F.coalesce(F.col(out), F.array_repeat(F.lit(0.0).cast("float"), dims)))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import parse_vector
-from ..operators import (analytics, documents, duplicates, enrich, graph, ingest, lookups, pairs, textsearch,
-                         vectorsearch)
+from ..operators import (analytics, communities, documents, duplicates, enrich, extracts, graph, ingest, lookups, pairs,
+                         textsearch, vectors, vectorsearch)
 from ..operators.vectorsearch import PLUS_ONE, SearchSpec
 from ..session import fresh_path
 from ..sources import ntriples
@@ -67,6 +67,31 @@ def resolve_channel_requests(spark: SparkSession, folder: str) -> DataFrame:
                                            catalog(spark, folder).channels_with_handles)
 
 
+# --------------------------------------------------------- raw extract files
+
+def _merge_extract_files(spark: SparkSession, folder: str) -> extracts.MergedExtracts:
+    """Merge all extract files of the folder into new tables, written with the rejects and the list of unreadable files."""
+    root = fresh_path(spark, "extracts")
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    merged = extracts.merge_extracts(read_table(spark, folder, "extract_files"), keep=keep)
+    merged.rejects, merged.unreadable = keep("rejects", merged.rejects), keep("unreadable", merged.unreadable)
+    return merged
+
+
+def load_extract_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The crawler's raw files loaded into four tables; one row per loaded record."""
+    return extracts.loaded_rows(_merge_extract_files(spark, folder).tables)
+
+
+def merge_extract_files(spark: SparkSession, folder: str) -> DataFrame:
+    """What each raw file inserts, updates and leaves as it is when the files are merged one by one."""
+    return _merge_extract_files(spark, folder).counts
+
+
 # ------------------------------------------------------------ statistics
 
 def channel_engagement(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,6 +354,31 @@ def topic_search_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
     return hits.unionByName(text.withColumn("source", F.lit("text")))
 
 
+def search_from_text(spark: SparkSession, folder: str, k_videos: int = 10, k_comments: int = 50, model_factory=None) -> DataFrame:
+    """Nearest videos for each request's text, and nearest comments for each seed comment's text.
+
+    One model embeds both sides, each distinct text once: the vectors are
+    stored by text and every search reads them from there. Texts that are blank, or
+    that the model gives an all-zero vector, neither search nor are found.
+    """
+    t = loaded(spark, folder)
+    requests = read_table(spark, folder, "search_requests")
+    titles = t.videos.select("id", F.col("title_raw").alias("text"))
+    comments = t.comments.select("id", "text")
+    asked = requests.select("query_id", F.col("query_text").alias("text"))
+    seeds = requests.select("query_id", F.col("seed_comment_id").alias("id")).join(comments, "id").select("query_id", F.col("id").alias("seed_id"), "text")
+    path = fresh_path(spark, "text-vectors")
+    enrich.text_vectors(titles.select("text").unionByName(comments.select("text")).unionByName(asked.select("text")), model_factory).write.parquet(path)
+    stored = spark.read.parquet(path)
+
+    def nearest(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
+        return vectorsearch.exact_knn(queries.join(stored.withColumnRenamed("embedding", "qvec"), "text"), corpus.join(stored.withColumnRenamed("embedding", "vec"), "text"), SearchSpec(k))
+
+    videos = nearest(asked, titles, k_videos).select("query_id", F.lit("video").alias("target"), "id", "score", "rank")
+    similar = nearest(seeds, comments, k_comments).join(seeds.select("query_id", F.col("seed_id").alias("id")), ["query_id", "id"], "left_anti")
+    return videos.unionByName(similar.select("query_id", F.lit("comment").alias("target"), "id", "score", "rank"))
+
+
 def _seed_comment_vectors(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
     req = read_table(spark, folder, "search_requests").filter(F.col("seed_comment_id").isNotNull())
     return req.select("query_id", F.col("seed_comment_id").alias("seed_id")).join(
@@ -389,6 +439,31 @@ def paired_comment_sets(spark: SparkSession, folder: str, min_comments: int = 10
                                      min_comments)
 
 
+def _extra_comment_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, id_video, comment_embedding) of the loaded comments with a vector among those exported apart."""
+    exported = read_table(spark, folder, "extra_vectors").where(F.col("kind") == "comment").withColumnRenamed("embedding", "comment_embedding")
+    comments = loaded(spark, folder).comments.select("id", "id_video").join(exported.select("id").distinct(), "id", "left_semi")
+    vectored = vectors.attach_comment_vectors(comments, exported).where(F.col("comment_embedding").isNotNull())
+    return vectored.join(comments, "id").select("id", "id_video", "comment_embedding")
+
+
+def paired_comment_sets_coverage(spark: SparkSession, folder: str, min_comments: int = 10) -> DataFrame:
+    """Comment vectors of every video with vectored comments and of the most similar such video, when both have enough."""
+    comments = _extra_comment_vectors(spark, folder)
+    docs = video_documents(spark, folder).where(F.col("title_embedding").isNotNull()).select("id", F.col("title_embedding").alias("vec"))
+    candidates = docs.join(comments.select(F.col("id_video").alias("id")).distinct(), "id", "left_semi")
+    seeds = candidates.select(F.col("id").alias("query_id"), F.col("vec").alias("qvec"), F.col("id").alias("seed_id"))
+    nearest = vectorsearch.exact_knn(seeds, candidates, SearchSpec(k=1, exclude_col="seed_id"))
+    neighbours = nearest.select("query_id", F.col("query_id").alias("seed_id"), F.col("id").alias("neighbour_id"))
+    sets = pairs.paired_comment_sets(neighbours, comments, min_comments)
+    return sets.select(F.col("query_id").alias("seed_id"), "role", "id_video", "id", "comment_embedding")
+
+
+def audience_communities(spark: SparkSession, folder: str, min_comments: int = 10) -> DataFrame:
+    """Communities of videos whose comments have similar vectors."""
+    return communities.audience_communities(_extra_comment_vectors(spark, folder), min_comments)
+
+
 def project_pairs_2d(spark: SparkSession, folder: str) -> DataFrame:
     """Joint two-dimensional coordinates of the paired comment vectors."""
     return pairs.project_2d(paired_comment_sets(spark, folder))

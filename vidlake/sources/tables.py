@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 FEEDS = (
     "category_feed", "channel_feed", "channel_requests", "video_api", "video_summaries",
     "comment_feed", "video_vectors", "comment_vectors", "search_requests", "video_allow_list",
-    "kg_lines", "kg_ref_lines",
+    "kg_lines", "kg_ref_lines", "extract_files", "channel_api", "parent_changes", "extra_vectors",
 )
 
 
