@@ -1,4 +1,4 @@
-"""Raw file readers, enrichment runners, the resumable whole load and key cascades."""
+"""Raw file readers, enrichment runners and the resumable whole load."""
 
 import json
 import os
@@ -7,7 +7,7 @@ import shutil
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from vidlake.operators import cascade, documents, enrich, ingest
+from vidlake.operators import documents, enrich, ingest
 from vidlake.plans import refresh
 from vidlake.sources import files, fs, ntriples
 from vidlake.sources.files import read_json_records, read_keyed_json
@@ -34,6 +34,14 @@ def test_keyed_json(spark, scratch):
     assert got == [("Eco TV", "UC1"), ("Iris", None)]
 
 
+def test_flatten_channel_resources(spark):
+    schema = """id string, snippet struct<title:string,description:string,customUrl:string,defaultLanguage:string,thumbnails:struct<high:struct<url:string>>>,
+                statistics struct<subscriberCount:string>"""
+    rows = [("c1", (" Name ", "d", "@n", None, (("u",),)), ("12",)), ("c2", None, None), ("c3", ("N", None, None, "es", (None,)), ("",)), ("c4", None, ("many",)), ("c5", None, ("-3",)), ("c2", None, None)]
+    got = sorted(tuple(r) for r in ingest.flatten_channel_resources(spark.createDataFrame(rows, schema)).collect())
+    assert got == [("c1", " Name ", "", "d", 12, "u", "@n", "@n"), *[("c2", "", "", "", 0, "", "", "")] * 2, ("c3", "N", "es", "", 0, "", "", "")]
+
+
 def test_flatten_categories(spark):
     raw = spark.createDataFrame(
         [([("27", ("Education", None, "UC"))],)],
@@ -102,20 +110,6 @@ def test_refresh_rebuilds_after_a_feed_changed(spark, data_root, scratch):
     assert after["channel"] == before["channel"] - 1 and after["video"] < before["video"]
 
 
-def test_cascade_updates_refuses_and_nulls(spark):
-    child = spark.createDataFrame([("v1", "c1", "27"), ("v2", "c2", "28")], "id string, id_channel string, id_category string")
-    changes = spark.createDataFrame([("c1", "n1", "update"), ("c2", None, "delete"), ("c3", None, "delete")],
-                                    "old_id string, new_id string, op string")
-    after, out = cascade.apply_parent_changes(child, "id_channel", changes, cascade.RESTRICT)
-    assert sorted(map(tuple, after.collect())) == [("v1", "n1", "27"), ("v2", "c2", "28")]
-    assert {r.old_id: r.outcome for r in out.collect()} == {"c1": "updated", "c2": "refused", "c3": "deleted"}
-    cats = spark.createDataFrame([("28", None, "delete")], "old_id string, new_id string, op string")
-    after2, out2 = cascade.apply_parent_changes(child, "id_category", cats, cascade.SET_NULL)
-    assert after2.filter(F.col("id_category").isNull()).count() == 1
-    parent = spark.createDataFrame([("c1",), ("c2",), ("c3",)], "id string")
-    assert sorted(r.id for r in cascade.apply_key_changes(parent, "id", changes, out).collect()) == ["c2", "n1"]
-
-
 def test_loading_into_existing_tables_twice(spark, data_root, scratch):
     from vidlake.plans import store_loads
     folder = os.path.join(data_root, "odd")

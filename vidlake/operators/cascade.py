@@ -1,54 +1,80 @@
-"""Parent key changes applied to child rows, as declared by the table references.
-
-A change is a row ``(old_id, new_id, op)`` with ``op`` 'update' (the key
-becomes ``new_id``) or 'delete'. Updates cascade into every child. A delete
-follows the rule declared on the foreign key: 'restrict' refuses the delete
-while children point to the parent (the blocking children are reported),
-'set_null' clears the foreign key in the children. Everything is joins on the key, so any number
-of changes applies in one pass.
+"""Key changes and deletes of parent rows, applied to the tables and every reference to them.
+
+A change (change_id, entity, old_id, new_id) renames a key, or deletes the row
+when ``new_id`` is null. All changes are judged on the rows as loaded and then
+applied together, with joins on the keys, so any number of them takes one pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RESTRICT = "restrict"
-SET_NULL = "set_null"
+APPLIED, REFUSED, DROPPED = "applied", "refused", "dropped"
+
+
+@dataclass(frozen=True)
+class Reference:
+    """A column of one table that names rows of another."""
+
+    child: str
+    column: str
+    parent: str
+    restricts: bool   # a parent row with children can't be deleted; else its delete empties the column
+
+
+REFERENCES = (Reference("video", "id_channel", "channel", True), Reference("video", "id_category", "category", False),
+              Reference("comment", "id_video", "video", True))
 
 
-def apply_parent_changes(child: DataFrame, fk: str, changes: DataFrame, on_delete: str = RESTRICT
-                         ) -> tuple[DataFrame, DataFrame]:
-    """Returns ``(child_after, outcomes)``.
+def judge_changes(tables: dict[str, DataFrame], changes: DataFrame, references: Sequence[Reference] = REFERENCES) -> DataFrame:
+    """``changes`` with their ``outcome``.
 
-    ``outcomes`` has one row per change: ``old_id, new_id, op, children`` (the
-    child rows pointing at ``old_id``) and ``outcome`` ('updated', 'deleted',
-    'refused' or 'nulled').
+    Dropped: changes of keys that aren't loaded, and all but the smallest
+    change_id of one key. Refused: renames to a key that is loaded already, all but
+    the smallest change_id of several renames to one new key, and deletes of rows
+    that a restricting reference names. Everything else is applied.
     """
-    # One change per key, chosen by value (not by arrival) so that a retried task picks the same one.
-    ch = (changes.groupBy("old_id").agg(F.min(F.struct("op", "new_id")).alias("c"))
-          .select("old_id", F.col("c.new_id").alias("new_id"), F.col("c.op").alias("op")))
-    refs = child.groupBy(F.col(fk).alias("old_id")).agg(F.count("*").alias("children"))
-    outcomes = ch.join(refs, "old_id", "left").withColumn("children", F.coalesce("children", F.lit(0)))
-    outcome = (F.when(F.col("op") == "update", "updated")
-               .when((F.col("children") > 0) & F.lit(on_delete == RESTRICT), "refused")
-               .when((F.col("children") > 0) & F.lit(on_delete == SET_NULL), "nulled")
-               .otherwise("deleted"))
-    outcomes = outcomes.withColumn("outcome", outcome)
-    effective = outcomes.filter(F.col("outcome").isin("updated", "nulled")).select(
-        F.col("old_id").alias(fk), F.col("new_id").alias("__new"), F.col("outcome").alias("__outcome"))
-    joined = child.join(effective, fk, "left")
-    new_fk = (F.when(F.col("__outcome") == "updated", F.col("__new"))
-              .when(F.col("__outcome") == "nulled", F.lit(None).cast("string"))
-              .otherwise(F.col(fk)))
-    after = joined.withColumn(fk, new_fk).drop("__new", "__outcome").select(*child.columns)
-    return after, outcomes.select("old_id", "new_id", "op", "children", "outcome")
-
-
-def apply_key_changes(parent: DataFrame, key: str, changes: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The parent table after its own accepted changes: keys renamed, deletes removed."""
-    accepted = outcomes.filter(F.col("outcome") != "refused")
-    upd = accepted.filter(F.col("op") == "update").select(F.col("old_id").alias(key), F.col("new_id").alias("__new"))
-    dele = accepted.filter(F.col("op") == "delete").select(F.col("old_id").alias(key))
-    kept = parent.join(dele, key, "left_anti").join(upd, key, "left")
-    return kept.withColumn(key, F.coalesce(F.col("__new"), F.col(key))).drop("__new").select(*parent.columns)
+    keys = None
+    for entity, table in tables.items():
+        own = table.select(F.lit(entity).alias("entity"), F.col("id").alias("key"))
+        keys = own if keys is None else keys.unionByName(own)
+    used = None
+    for r in (r for r in references if r.restricts):
+        named = tables[r.child].select(F.lit(r.parent).alias("entity"), F.col(r.column).alias("key")).distinct()
+        used = named if used is None else used.unionByName(named)
+
+    def flag(rows: DataFrame, known: DataFrame, column: str, name: str) -> DataFrame:
+        return rows.join(known.distinct().select("entity", F.col("key").alias(column), F.lit(True).alias(name)), ["entity", column], "left")
+
+    known = flag(changes.select("change_id", "entity", "old_id", "new_id"), keys, "old_id", "_loaded")
+    first = known.where("_loaded").groupBy("entity", "old_id").agg(F.min("change_id").alias("_first"))
+    judged = flag(flag(known.join(first, ["entity", "old_id"], "left"), keys, "new_id", "_taken"), used, "old_id", "_used")
+    standing = F.col("_loaded") & (F.col("change_id") == F.col("_first"))
+    winners = judged.where(standing & F.col("_taken").isNull() & F.col("new_id").isNotNull()).groupBy("entity", "new_id").agg(F.min("change_id").alias("_winner"))
+    refused = F.when(F.col("new_id").isNull(), F.col("_used")).otherwise(F.col("_taken").isNotNull() | (F.col("change_id") != F.col("_winner")))
+    outcome = F.when(F.coalesce(~standing, F.lit(True)), DROPPED).when(refused, REFUSED).otherwise(APPLIED)
+    return judged.join(winners, ["entity", "new_id"], "left").select("change_id", "entity", "old_id", "new_id", outcome.alias("outcome"))
+
+
+def apply_changes(tables: dict[str, DataFrame], judged: DataFrame, references: Sequence[Reference] = REFERENCES) -> dict[str, DataFrame]:
+    """The tables after all applied changes of ``judged``: keys renamed, rows deleted, references renamed or emptied."""
+    applied = judged.where(F.col("outcome") == APPLIED)
+
+    def renamed(rows: DataFrame, column: str, entity: str, deletes: bool = False) -> DataFrame:
+        moves = applied.where(F.col("entity") == entity).select(F.col("old_id").alias("_old"), F.col("new_id").alias("_new"))
+        joined = rows.join(moves, F.col(column) == F.col("_old"), "left")
+        if deletes:
+            joined = joined.where(F.col("_old").isNull() | F.col("_new").isNotNull())
+        return joined.withColumn(column, F.when(F.col("_old").isNull(), F.col(column)).otherwise(F.col("_new"))).select(*rows.columns)
+
+    after = {}
+    for entity, rows in tables.items():
+        for r in references:
+            if r.child == entity:
+                rows = renamed(rows, r.column, r.parent)
+        after[entity] = renamed(rows, "id", entity, deletes=True)
+    return after

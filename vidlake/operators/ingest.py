@@ -359,21 +359,24 @@ def resolve_channel_requests(requests: DataFrame, channels_with_handles: DataFra
 
 
 def flatten_channel_resources(raw: DataFrame) -> DataFrame:
-    """Channel API resources to channel records.
+    """Channel API resources to channel records, one per resource.
 
-    Picks the title, language, description, subscriber count (0 when absent),
-    the high thumbnail as banner and the custom URL from nested resources
-    ``{id, snippet{title, description, defaultLanguage, customUrl,
-    thumbnails{high{url}}}, statistics{subscriberCount}}``.
+    Picks the title, language, description, high thumbnail and custom URL (the
+    handle too) unchanged, '' where the value or a structure around it is null.
+    An absent or empty subscriber count is 0. A resource whose count is other
+    text than digits is no valid record and gives no row.
     """
-    return raw.select(
+    text = lambda path: F.coalesce(F.col(path), F.lit(""))
+    count = text("statistics.subscriberCount")
+    return raw.where((count == "") | count.rlike("^[0-9]+$")).select(
         "id",
-        F.col("snippet.title").alias("name"),
-        F.col("snippet.defaultLanguage").alias("language"),
-        F.col("snippet.description").alias("description"),
-        F.coalesce(F.col("statistics.subscriberCount").try_cast("bigint"), F.lit(0).cast("bigint")).alias("subscriber_count"),
-        F.col("snippet.thumbnails.high.url").alias("banner"),
-        F.col("snippet.customUrl").alias("custom_url"),
+        text("snippet.title").alias("name"),
+        text("snippet.defaultLanguage").alias("language"),
+        text("snippet.description").alias("description"),
+        whole_int(count).alias("subscriber_count"),
+        text("snippet.thumbnails.high.url").alias("banner"),
+        text("snippet.customUrl").alias("custom_url"),
+        text("snippet.customUrl").alias("handle"),
     )
 
 

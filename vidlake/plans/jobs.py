@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import parse_vector
-from ..operators import (analytics, communities, documents, duplicates, enrich, extracts, graph, ingest, lookups, pairs,
+from ..operators import (analytics, cascade, communities, documents, duplicates, enrich, extracts, graph, ingest, lookups, pairs,
                          textsearch, vectors, vectorsearch)
 from ..operators.vectorsearch import PLUS_ONE, SearchSpec
 from ..session import fresh_path
@@ -67,6 +67,23 @@ def resolve_channel_requests(spark: SparkSession, folder: str) -> DataFrame:
                                            catalog(spark, folder).channels_with_handles)
 
 
+def flatten_channel_resources(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed channel API resources as flat channel records."""
+    return ingest.flatten_channel_resources(read_table(spark, folder, "channel_api"))
+
+
+def cascade_parent_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos and comments after the key changes and deletes of their parents; every change's outcome is written."""
+    t = loaded(spark, folder)
+    tables = {"channel": t.channels, "category": t.categories, "video": t.videos, "comment": t.comments}
+    path = fresh_path(spark, "parent-change-outcomes")
+    cascade.judge_changes(tables, read_table(spark, folder, "parent_changes")).write.parquet(path)
+    after = cascade.apply_changes(tables, spark.read.parquet(path))
+    none = F.lit(None).cast("string")
+    return (after["video"].select(F.lit("video").alias("child"), "id", "id_channel", "id_category", none.alias("id_video"))
+            .unionByName(after["comment"].select(F.lit("comment").alias("child"), "id", none.alias("id_channel"), none.alias("id_category"), "id_video")))
+
+
 # --------------------------------------------------------- raw extract files
 
 def _merge_extract_files(spark: SparkSession, folder: str) -> extracts.MergedExtracts:
