@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from .numbering import number_within
-from .tokens import fingerprint, id_bytes, spaced_words
+from .tokens import SpacedWords, fingerprint, id_bytes
 from .worker import kept, text_lists
 
 WINDOW = 4096
@@ -35,11 +35,11 @@ def cut_into_pieces(docs: DataFrame, model: str, end_id: int, window: int = WIND
     name = fingerprint(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = kept(("spaced words", name), lambda: spaced_words(model)), id_bytes([end_id])
+        words, end = kept(("spaced words", name), lambda: SpacedWords(model)), id_bytes([end_id])
         for batch in batches:
             keys, rows = batch.column(0).to_pylist(), []
             for first, texts in text_lists(batch.column(1)):
-                for key, ids in zip(keys[first:], words.texts([t.replace("\n", " ").split(" ") for t in texts])):
+                for key, ids in zip(keys[first:], words.texts([words.split(t) for t in texts])):
                     ids += end
                     total = len(ids) // 4
                     rows += [(key, at, min(window, total - at), zlib.crc32(ids[4 * at:4 * (at + window)]), total) for at in range(0, total, window)]

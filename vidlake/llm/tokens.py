@@ -13,7 +13,7 @@ from unicodedata import is_normalized
 import numpy as np
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-KEPT_WORDS = 1 << 19
+KEPT_WORDS = 1 << 20
 WORDS_AT_ONCE = 256
 
 
@@ -55,48 +55,61 @@ class WordIds:
         return [b"".join(map(self.known.__getitem__, words)) for words in texts]
 
 
-def spaced_words(model: str) -> WordIds:
+class SpacedWords(WordIds):
     """Encoder for a tokenizer (its JSON) that drops white space between words.
 
-    Texts come split at blanks and line ends. Marks behind a word are encoded
-    apart from its letters, as such tokenizers do, and ASCII words in lower case
+    Texts are split at blanks and line ends. Marks behind a word are encoded
+    apart from its letters, as such tokenizers do, and whole texts in lower case
     where the tokenizer lowers them, so fewer words are new. Words of letters
     are encoded many at a time and told apart by the mark of a word's end; they
     need none of the tokenizer's rules for normalising and splitting.
     """
-    _few_threads()
-    tokenizer = Tokenizer.from_str(model)
-    mark = getattr(tokenizer.model, "end_of_word_suffix", None)
-    last = np.zeros(tokenizer.get_vocab_size(), bool)
-    last[[i for token, i in tokenizer.get_vocab().items() if mark and token.endswith(mark)]] = True
-    letters_only = tokenizer
-    if mark:
-        bpe = json.loads(model)["model"]
-        letters_only = Tokenizer(models.BPE(bpe["vocab"], [tuple(m.split(" ") if isinstance(m, str) else m) for m in bpe["merges"]], cache_capacity=0, end_of_word_suffix=mark))
-        letters_only.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-    lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("Aa") == "aa"
-
-    def parts(word: str) -> tuple[str, str]:
-        if "<" in word:
-            return word, ""
-        word = word.lower() if lowers and word.isascii() else word
-        letters = word.rstrip(string.punctuation)
-        return (letters, word[len(letters):]) if letters[-1:].isalpha() else (word, "")
-
-    def encode(words: list[str]) -> list[bytes]:
-        split = [parts(w) for w in words]
-        distinct = list({p for pair in split for p in pair})
-        plain = [w for w in distinct if mark and w.isalpha() and (w.isascii() or w == w.lower() and is_normalized("NFC", w))]
+
+    def __init__(self, model: str) -> None:
+        _few_threads()
+        super().__init__(self._by_parts)
+        self.tokenizer = tokenizer = Tokenizer.from_str(model)
+        self._mark = mark = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._last = np.zeros(tokenizer.get_vocab_size(), bool)
+        self._last[[i for token, i in tokenizer.get_vocab().items() if mark and token.endswith(mark)]] = True
+        if mark:
+            bpe = json.loads(model)["model"]
+            self._letters = Tokenizer(models.BPE(bpe["vocab"], [tuple(m.split(" ") if isinstance(m, str) else m) for m in bpe["merges"]], cache_capacity=0, end_of_word_suffix=mark))
+            self._letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self._lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("Aa") == "aa"
+
+    def split(self, text: str) -> list[str]:
+        """The words of a text, in lower case if that can't change its ids.
+
+        It could where the tokenizer composes characters before it lowers them, for
+        a sigma at a word's end, and for special tokens, which are case-sensitive.
+        """
+        if self._lowers and "<" not in text and "\u03a3" not in text:
+            lower = text.lower()
+            text = lower if lower.isascii() or is_normalized("NFC", lower) else text
+        return text.replace("\n", " ").split(" ")
+
+    def _by_parts(self, words: list[str]) -> list[bytes]:
+        """Encode words by their letters and the marks behind them, each part once."""
+        letters = [w.rstrip(string.punctuation) for w in words]
+        # Letters that turn into several characters in lower case may end in a mark of their own.
+        letters = [a if len(a) < len(w) and a[-1:].lower().isalpha() and "<" not in w else w for a, w in zip(letters, words)]
+        marks = [w[len(a):] for a, w in zip(letters, words)]
+        new = list({*letters, *marks}.difference(self.known))
+        ids = dict(zip(new, self._encode_new(new)))
+        found = [[ids[part] if part in ids else self.known[part] for part in parts] for parts in (letters, marks)]
+        return list(map(bytes.__add__, *found))
+
+    def _encode_new(self, words: list[str]) -> list[bytes]:
+        plain = [w for w in words if self._mark and w.isalpha() and (w.isascii() and w.islower() or w == w.lower() and is_normalized("NFC", w))]
         groups = [plain[i:i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
         ids = {}
-        for group, encoded in zip(groups, letters_only.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+        for group, encoded in zip(groups, self._letters.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False) if groups else ()):
             found = encoded.ids
-            ids.update(zip(group, _by_word(found, np.concatenate(([True], last[found][:-1])), len(group)) or ()))
-        rest = [w for w in distinct if w not in ids]
-        ids.update(zip(rest, (id_bytes(e.ids) for e in tokenizer.encode_batch_fast(rest, add_special_tokens=False))))
-        return [ids[a] + ids[b] for a, b in split]
-
-    return WordIds(encode)
+            ids.update(zip(group, _by_word(found, np.concatenate(([True], self._last[found][:-1])), len(group)) or ()))
+        rest = [w for w in words if w not in ids]
+        ids.update(zip(rest, (id_bytes(e.ids) for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))))
+        return [ids[w] for w in words]
 
 
 def from_piece_model(data: bytes) -> Tokenizer:
