@@ -6,6 +6,8 @@ mod 97 for bank accounts, number ranges), and words nearby adjust the score.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ HINTS = {
 # What a confirmed span scores without any such word nearby; a word adds 0.2.
 BASE_SCORE = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "national_id": 0.4}
 CONTEXT = 40
+# Long lists and texts are worked on a block at a time: adding to a list copies it, and finding a place in a text reads up to it.
+_MATCHES, _CHARACTERS = 256, 1 << 14
 _SPAN = "struct<kind:string,start:int,end:int,score:double>"
 
 
@@ -69,32 +73,53 @@ def _confirmed(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running(values: Column, start: Column) -> Column:
+    """``start`` plus the sum of all earlier ``values``, for each of them."""
+    state = F.struct(start.alias("sum"), F.array().cast("array<int>").alias("sums"))
+    step = lambda done, n: F.struct((done["sum"] + n).alias("sum"), F.concat(done["sums"], F.array(done["sum"])).alias("sums"))
+    return F.aggregate(values, state, step, lambda done: done["sums"])
+
+
+def _running_by_block(values: Column) -> Column:
+    """The sum of all earlier ``values``, for each of them, in time proportional to their number."""
+    last = lambda v: F.ceil(F.size(v) / _MATCHES).cast("int") - 1
+    blocks = lambda v: F.transform(F.sequence(F.lit(0), last(v)), lambda i: F.slice(v, i * _MATCHES + 1, _MATCHES))
+    total = lambda block: F.aggregate(block, F.lit(0), lambda sum, n: sum + n)
+    started = lambda b: F.zip_with(b, _running(F.transform(b, total), F.lit(0)), _running)
+    return _bind(values, lambda v: F.when(F.size(v) > 0, F.flatten(_bind(blocks(v), started))).otherwise(F.array().cast("array<int>")))
+
+
 def _spans(text: Column, kind: str) -> Column:
     """The confirmed spans of a kind, in code points.
 
     What lies between the matches, and the matches themselves, give the places
-    by their lengths.
+    by their lengths, and the words nearby: those around a match and the one before it.
     """
     pattern, (needs, words) = PATTERNS[kind], HINTS[kind]
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("spans"))
-
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), part["found"].alias("found")))).alias("spans"))
-
-    placed = F.aggregate(parts, state, step, lambda done: done["spans"])
-    real = F.filter(placed, lambda s: F.when(s["found"].isNull(), False).otherwise(_confirmed(kind, s["found"])))
-
-    def scored(s: Column) -> Column:
-        before = F.substring(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT)))
-        near = F.concat(before, F.lit(" "), F.substring(text, s["end"] + 1, F.lit(CONTEXT)))
-        score = F.lit(BASE_SCORE[kind]) + F.when(near.rlike(rf"(?i)\b(?:{words})"), 0.2).otherwise(0.0)
-        return F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), score.alias("score"))
-
+    length = lambda part: F.length(part["gap"]) + F.coalesce(F.length(part["found"]), F.lit(0))
+
+    def scored(p: Column, starts: Column) -> Column:
+        def score(part: Column, i: Column) -> Column:
+            start = F.get(starts, i) + F.length(part["gap"])
+            earlier, later = F.get(p, i - 1), F.get(p, i + 1)
+            before = F.concat(F.coalesce(F.substring(earlier["gap"], -CONTEXT, CONTEXT), F.lit("")), F.coalesce(earlier["found"], F.lit("")), F.substring(part["gap"], -CONTEXT, CONTEXT))
+            after = F.concat(F.coalesce(later["gap"], F.lit("")), F.coalesce(later["found"], F.lit("")))
+            near = F.concat(F.substring(before, -CONTEXT, CONTEXT), F.lit(" "), F.substring(after, 1, CONTEXT))
+            score = F.lit(BASE_SCORE[kind]) + F.when(near.rlike(rf"(?i)\b(?:{words})"), 0.2).otherwise(0.0)
+            span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(part["found"])).alias("end"), score.alias("score"))
+            return F.when(part["found"].isNotNull(), F.when(_confirmed(kind, part["found"]), span))
+
+        return F.filter(F.transform(p, score), lambda s: s.isNotNull())
+
+    found = _bind(parts, lambda p: _bind(_running_by_block(F.transform(p, length)), lambda starts: scored(p, starts)))
     possible = F.contains(text, F.lit(needs)) if needs else text.rlike(r"[0-9][\x20-]?[0-9]" if kind == "card" else "[0-9]{2}")
-    return F.when(possible, F.transform(real, scored)).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    return F.when(possible, found).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def find_personal_data(docs: DataFrame, text_column: str = "text", least_score: float = 0.5) -> DataFrame:
@@ -118,12 +143,18 @@ def redact(found: DataFrame, text_column: str = "text") -> DataFrame:
     """
     text = F.col(text_column)
     ordered = F.array_sort(F.transform("pii_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def step(done: Column, s: Column) -> Column:
-        new = F.array(F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= done["at"], F.concat(done["parts"], new)).otherwise(done["parts"]).alias("parts"))
+    def clean_block(block: Column, first: Column, spans: Column) -> Column:
+        """A block of the text that starts at ``first``; spans that began before it are named there."""
+        state = F.struct(first.alias("at"), F.array().cast("array<string>").alias("parts"))
+
+        def step(done: Column, s: Column) -> Column:
+            new = F.array(F.substring(block, done["at"] - first + 1, s["start"] - done["at"]), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
+            return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] >= done["at"], F.concat(done["parts"], new)).otherwise(done["parts"]).alias("parts"))
+
+        here = F.filter(spans, lambda s: (s["end"] > first) & (s["start"] < first + _CHARACTERS))
+        return F.aggregate(here, state, step, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(block, done["at"] - first + 1, F.lit(_CHARACTERS))))
 
-    clean = F.aggregate(ordered, state, step, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHARACTERS}}}"), F.lit(0))
+    clean = _bind(ordered, lambda spans: F.array_join(F.transform(blocks, lambda block, i: clean_block(block, i * _CHARACTERS, spans)), ""))
     return found.withColumn(text_column, F.when(F.size("pii_spans") > 0, clean).otherwise(text)).drop("pii_spans")
