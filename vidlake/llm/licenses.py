@@ -38,6 +38,9 @@ _WORDS = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or chr(b).isalnum
 _TAG_START = re.compile("spdx-license-identifier:", re.I)
 _TAG_END = re.compile(r"[\r\n]|\*/|-->")
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9+](?:[.:-]*[A-Za-z0-9+])*")
+# Licence identifiers that are one plain word. Others have a version number, name an exception or refer to a licence's text.
+PLAIN_NAMES = {"mit", "isc", "zlib", "unlicense", "wtfpl", "beerware", "curl", "ncsa", "openssl", "postgresql", "ruby", "vim", "apache", "bsd", "gpl", "lgpl", "agpl", "mpl"}
+_IDENTIFIER = re.compile("[a-z].*[0-9]|^[0-9]+[a-z]|exception|^licenseref-.")
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 
@@ -107,6 +110,26 @@ def expression_choices(postfix: list[str]) -> list[frozenset[str]]:
     return stack[0]
 
 
+def licences_named(postfix: list[str]) -> list[str]:
+    """The licences of an expression, each with its exception if it has one, in time proportional to its length.
+
+    Words that can't be a licence's identifier are left out: after a tag that is
+    only spoken of, prose follows.
+    """
+    stack: list[list[str]] = []
+    for word in postfix:
+        if word not in _PRECEDENCE:
+            stack.append([word] if word in PLAIN_NAMES or _IDENTIFIER.search(word) else [])
+            continue
+        right, left = stack.pop(), stack.pop()
+        if word == "with" and len(right) == 1:
+            stack.append([f"{name} with {right[0]}" for name in left])
+        else:
+            left += right
+            stack.append(left)
+    return stack[0]
+
+
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for phrase in [*NOTICES, *MORE_NOTICES, TAG]:
@@ -132,7 +155,7 @@ def scan_text(text: str) -> tuple[int, list[tuple[int, str]], list[str], bool]:
         for rest in _TAG_START.split(text)[1:]:
             postfix = parse_expression(leading_expression(_TAG_END.split(rest, maxsplit=1)[0]))
             readable &= postfix is not None
-            tagged += sorted({x for choice in expression_choices(postfix) for x in choice}) if postfix else []
+            tagged += sorted(set(licences_named(postfix))) if postfix else []
     return len(words), places, tagged, readable
 
 
