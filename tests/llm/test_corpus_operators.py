@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import time
 import zlib
 from itertools import combinations
 
@@ -12,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from vidlake.llm import licenses, tokens, toxicity, quality
+from vidlake.llm import licenses, quality, queries, tokens, toxicity
 from vidlake.llm.nearest import nearest
 from vidlake.llm.packing import pack, plan, tokenizer_file
 from vidlake.llm.personal_data import find_personal_data, redact
@@ -94,6 +96,45 @@ def test_license_tags_are_read_when_words_follow():
     assert tagged("MIT) OR") == (["mit"], True) and tagged("(MIT") == tagged("OR MIT") == ([], False)
 
 
+def test_license_tags_of_any_length_and_in_prose():
+    tagged = lambda text: licenses.scan_text(f"SPDX-License-Identifier: {text}")[2:]
+    pairs = " AND ".join(f"(L{i}-1.0 OR M{i}-2.0)" for i in range(4000))
+    start = time.perf_counter()
+    assert len(tagged(pairs)[0]) == 8000 and time.perf_counter() - start < 5
+    assert tagged("tags in every file") == tagged("some words") == ([], True)
+    assert tagged("GPL-2.0 WITH Classpath-exception-2.0 and some") == (["gpl-2.0 with classpath-exception-2.0"], True)
+
+
+def test_license_notices_equal_plain_expressions(spark, scratch):
+    draw = random.Random(7)
+    pieces = ["under the MIT license", "Apache License, Version 2", "cc", "by", "nc", "CC-BY-NC", "under", "the", "mit", " ", "\n", ", ", "É", "x1", "'"]
+    texts = [None, "", *(draw.choice([" ", "-", ""]).join(draw.choices(pieces, k=draw.randrange(1, 30))) for _ in range(2000))]
+    spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    for row in queries.license_labels(spark, scratch).collect():
+        text = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in texts[row["doc_id"]] or "")
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text)
+        places = sorted((i, label) for phrase, label in licenses.NOTICES.items() for i in range(len(found)) if found[i:i + len(phrase.split())] == phrase.split())
+        assert (row["n_words"], row["n_base"], row["base_labels"]) == (len(found), len(places), ",".join(sorted({label for _, label in places})))
+        assert (row["first_word"], row["last_word"]) == ((places[0][0], places[-1][0]) if places else (None, None))
+
+
+def test_shards_join_one_by_one(spark):
+    rows = spark.range(20_000).select(*(place(F.col("id"), layout(n)).alias(str(n)) for n in (15, 16, 17, 18)), place(F.col("id"), grown(layout(16), 16)).alias("grown")).toPandas()
+    assert (rows["17"] == rows["grown"]).all()
+    for n in (16, 17):
+        assert set(rows[str(n + 1)][rows[str(n)] != rows[str(n + 1)]]) == {n}
+    assert rows["18"].value_counts().between(850, 1400).all()
+
+
+def test_word_ids_equal_the_tokenizers(spark):
+    model, draw = tokenizer_file("word_bpe_49k.json").decode(), random.Random(9)
+    pieces = [*"aAbBİiIıΣσςßẞJjTtKÅéÉ.,;:!?'\"-()<>|/ \n\t_", "\u030c", "\u0307", "\u0301", "\u00a0", "²", "Ⅷ", "5", "日", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", " ", " "]
+    texts = ["TATİLİ.", "", *("".join(draw.choices(pieces, k=draw.randrange(1, 25))) for _ in range(20_000))]
+    words = tokens.SpacedWords(model)
+    real = tokens.Tokenizer.from_str(model).encode_batch(texts, add_special_tokens=False)
+    assert words.texts([words.split(t) for t in texts]) == [tokens.id_bytes(e.ids) for e in real]
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     tree = layout(16)
     rows = spark.range(20_000).select(place(F.col("id"), tree).alias("a"), place(F.col("id"), grown(tree, 16)).alias("b")).toPandas()

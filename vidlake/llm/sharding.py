@@ -22,8 +22,17 @@ class Node:
         return sum(c.weight for c in self.children) if self.children else self.own_weight
 
 
+BASE_SHARDS = 16
+
+
 def layout(shards: int, per_rack: int = 2, racks_per_region: int = 2) -> Node:
-    """Shards of equal weight in racks, racks in regions, filled in order."""
+    """Shards of equal weight in racks, racks in regions, filled in order.
+
+    Shards beyond ``BASE_SHARDS`` join one by one as in ``grown``, so a layout of
+    one more shard always differs from this one by rows that move into it.
+    """
+    if shards > BASE_SHARDS:
+        return grown(layout(shards - 1, per_rack, racks_per_region), shards - 1)
     leaves = [Node(f"shard{i}", shard=i) for i in range(shards)]
     group = lambda nodes, size, kind: [Node(f"{kind}{i // size}", tuple(nodes[i:i + size])) for i in range(0, len(nodes), size)]
     return Node("root", tuple(group(group(leaves, per_rack, "rack"), racks_per_region, "region")))
