@@ -36,14 +36,17 @@ def duplicate_rows(comments: DataFrame, groups: DataFrame) -> DataFrame:
         "id", "text", "id_video", "published_at", "like_count", "frequency")
 
 
-def duplicate_report(groups: DataFrame, rows: DataFrame, top: int = 15, examples: int = 5,
+def duplicate_report(groups: DataFrame, comments: DataFrame, top: int = 15, examples: int = 5,
                      label_chars: int = 30) -> DataFrame:
-    """The ``top`` most repeated texts with labels and the smallest example comment ids."""
+    """The ``top`` most repeated texts with labels and the smallest example comment ids.
+
+    ``comments`` is read once for the examples, next to the few texts on top.
+    """
     best = groups.orderBy(F.desc("frequency"), F.asc("text")).limit(top)
     w = Window.orderBy(F.desc("frequency"), F.asc("text"))
     best = best.withColumn("rank", F.row_number().over(w))
     # ``best`` holds at most ``top`` rows, so broadcasting it is bounded.
-    ex = rows.select("text", "id").join(F.broadcast(best.select("text")), "text")
+    ex = comments.select("text", "id").join(F.broadcast(best.select("text")), "text")
     wi = Window.partitionBy("text").orderBy("id")
     ex = (ex.withColumn("k", F.row_number().over(wi)).filter(F.col("k") <= examples)
           .groupBy("text").agg(F.sort_array(F.collect_list("id")).alias("example_ids")))

@@ -200,11 +200,10 @@ def sentiment_label(df: DataFrame, col: str = "text", model_factory: Callable |
 
 
 def summary_prompt(title: Column, description: Column, max_chars: int = PROMPT_MAX_CHARS) -> Column:
-    """The summariser's prompt for a title and description, cut to ``max_chars`` characters."""
+    """The summariser's prompt for a title and description, cut to ``max_chars`` characters; nulls are empty."""
     head, rest = SUMMARY_PROMPT.split("{title}")
     middle, tail = rest.split("{description}")
-    prompt = F.concat(F.lit(head), F.coalesce(title, F.lit("None")), F.lit(middle),
-                      F.coalesce(description, F.lit("None")), F.lit(tail))
+    prompt = F.concat(F.lit(head), F.coalesce(title, F.lit("")), F.lit(middle), F.coalesce(description, F.lit("")), F.lit(tail))
     return F.substring(prompt, 1, max_chars)
 
 

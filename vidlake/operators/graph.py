@@ -78,23 +78,39 @@ def _local(kind: str, c: Column) -> Column:
     return F.when(c.isNotNull() & (c != ""), F.concat(F.lit(f"{LOCAL}{kind}_"), c))
 
 
-def build_triples(channels: DataFrame, categories: DataFrame, videos: DataFrame, comments: DataFrame) -> DataFrame:
-    """The four loaded tables as one set of triples, one named graph per entity."""
-    ch = to_triples(channels, "channel", _local("channel", F.col("id")), CHANNEL_CLASS, [
+def channel_triples(channels: DataFrame) -> DataFrame:
+    return to_triples(channels, "channel", _local("channel", F.col("id")), CHANNEL_CLASS, [
         (SCHEMA_NAME, F.col("name"), STRING), (PROP + "P2397", F.col("id"), STRING),
         (PROP + "P3744", F.col("subscriber_count"), INTEGER), (PROP + "P407", F.col("language"), STRING),
         (PROP + "P910", F.col("category_link"), STRING)])
-    cat = to_triples(categories, "category", _local("category", F.col("id")), CATEGORY_CLASS, [
+
+
+def category_triples(categories: DataFrame) -> DataFrame:
+    return to_triples(categories, "category", _local("category", F.col("id")), CATEGORY_CLASS, [
         (PROP + "P1476", F.col("title"), STRING)])
-    vid = to_triples(videos, "video", _local("video", F.col("id")), VIDEO_CLASS, [
+
+
+def video_triples(videos: DataFrame) -> DataFrame:
+    return to_triples(videos, "video", _local("video", F.col("id")), VIDEO_CLASS, [
         (PROP + "P1476", F.col("title_raw"), STRING), (PROP + "P123", _local("channel", F.col("id_channel")), IRI),
         (PROP + "P910", _local("category", F.col("id_category")), IRI),
         (PROP + "P5436", F.col("view_count"), INTEGER), (PROP + "P10649", F.col("like_count"), INTEGER),
         (PROP + "P10651", F.col("comment_count"), INTEGER)])
-    com = to_triples(comments, "comment", _local("comment", F.col("id")), COMMENT_CLASS, [
+
+
+def comment_triples(comments: DataFrame) -> DataFrame:
+    return to_triples(comments, "comment", _local("comment", F.col("id")), COMMENT_CLASS, [
         (PROP + "P577", F.col("published_at"), DATE), (PROP + "P10649", F.col("like_count"), INTEGER),
         (PROP + "P1433", _local("video", F.col("id_video")), IRI), (PROP + "P1476", F.col("text"), STRING)])
-    return ch.unionByName(cat).unionByName(vid).unionByName(com).distinct()
+
+
+def build_triples(channels: DataFrame, categories: DataFrame, videos: DataFrame, comments: DataFrame) -> DataFrame:
+    """The four loaded tables as one set of triples, one named graph per entity.
+
+    The tables hold one row per id, so no triple can come twice and nothing is shuffled.
+    """
+    return (channel_triples(channels).unionByName(category_triples(categories)).unionByName(video_triples(videos))
+            .unionByName(comment_triples(comments)))
 
 
 # ------------------------------------------------------------ patterns

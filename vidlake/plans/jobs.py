@@ -155,8 +155,9 @@ def duplicate_comment_rows(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_comment_report(spark: SparkSession, folder: str) -> DataFrame:
     """The most repeated comment texts with labels and example ids."""
     comments = loaded(spark, folder).comments
-    groups = duplicates.duplicate_groups(comments)
-    return duplicates.duplicate_report(groups, duplicates.duplicate_rows(comments, groups))
+    # Stored, since the report uses the top groups twice.
+    groups = catalog(spark, folder).duplicate_groups
+    return duplicates.duplicate_report(groups, comments)
 
 
 def duplicate_comment_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -488,14 +489,10 @@ def project_pairs_2d(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------- knowledge graph
 
-def _built_triples(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog(spark, folder).built_triples
-
-
 def build_graph_triples(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded tables as typed triples per entity graph, written as N-Triples and read back."""
     path = fresh_path(spark, "graph-triples")
-    ntriples.write_triples(_built_triples(spark, folder), path)
+    ntriples.write_triples(catalog(spark, folder).built_triples(), path)
     triples, _ = ntriples.read_triples(spark, path)
     return triples.select(*ntriples.TRIPLE_COLUMNS)
 
@@ -510,78 +507,73 @@ def load_kg_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return catalog(spark, folder).kg_rejects
 
 
-def _graphs(spark: SparkSession, folder: str):
-    c = catalog(spark, folder)
-    return c.local_graph, c.channel_graph, c.external_graph
+def _video_graph(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog(spark, folder).built_triples("channel", "category", "video")
+
+
+def _links(spark: SparkSession, folder: str, prefix: str | None = graph.ENTITY) -> DataFrame:
+    return graph.channel_entity_links(catalog(spark, folder).link_graph, prefix)
 
 
 def channel_entity_links(spark: SparkSession, folder: str) -> DataFrame:
     """Local channels linked to external entities, with the channel name."""
-    local, _, _ = _graphs(spark, folder)
-    return graph.channel_entity_links(local)
+    return _links(spark, folder)
 
 
 def top_commented_videos_graph(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty most commented videos of the graph with title and channel name."""
-    return graph.top_commented_videos(_built_triples(spark, folder))
+    return graph.top_commented_videos(_video_graph(spark, folder))
 
 
 def videos_per_channel_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Video count per channel name in the graph, top ten."""
-    return graph.videos_per_channel(_built_triples(spark, folder))
+    return graph.videos_per_channel(_video_graph(spark, folder))
 
 
 def top_video_per_channel_category(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's most viewed videos per named category, ties kept."""
-    return graph.top_video_per_channel_category(_built_triples(spark, folder))
+    return graph.top_video_per_channel_category(_video_graph(spark, folder))
 
 
 def linked_properties(spark: SparkSession, folder: str) -> DataFrame:
     """External predicates describing the entities channels are linked to."""
-    _, channel_graph, external = _graphs(spark, folder)
-    return graph.linked_properties(channel_graph, external)
+    return graph.linked_properties(catalog(spark, folder).channel_graph, catalog(spark, folder).external_graph)
 
 
 def linked_labels(spark: SparkSession, folder: str) -> DataFrame:
     """English label and description of each linked external entity."""
-    local, _, external = _graphs(spark, folder)
-    return graph.linked_labels(graph.channel_entity_links(local, prefix=None), external)
+    return graph.linked_labels(_links(spark, folder, prefix=None), catalog(spark, folder).external_graph)
 
 
 def creator_nationality(spark: SparkSession, folder: str) -> DataFrame:
     """Person behind each linked channel and their nationality."""
-    local, _, external = _graphs(spark, folder)
-    return graph.creator_nationality(graph.channel_entity_links(local), external)
+    return graph.creator_nationality(_links(spark, folder), catalog(spark, folder).external_graph)
 
 
 def subscribers_by_continent(spark: SparkSession, folder: str) -> DataFrame:
-    """Linked channels and their subscribers per continent group."""
-    local, _, external = _graphs(spark, folder)
-    return graph.subscribers_by_continent(graph.channel_entity_links(local), local, external)
+    """Linked channels and their subscribers per continent group; subscribers are those of the loaded channels."""
+    tables = catalog(spark, folder)
+    return graph.subscribers_by_continent(_links(spark, folder), tables.built_triples("channel"), tables.external_graph)
 
 
 def top_video_by_category_continent(spark: SparkSession, folder: str) -> DataFrame:
     """Most viewed video per continent group and category."""
-    local, _, external = _graphs(spark, folder)
-    return graph.top_video_by_category_continent(local, graph.channel_entity_links(local), external)
+    return graph.top_video_by_category_continent(_video_graph(spark, folder), _links(spark, folder), catalog(spark, folder).external_graph)
 
 
 def like_view_ratio_by_birth(spark: SparkSession, folder: str) -> DataFrame:
     """Maximum likes over maximum views per linked channel with a known birth date."""
-    local, _, external = _graphs(spark, folder)
-    return graph.like_view_ratio_by_birth(graph.channel_entity_links(local), local, external)
+    return graph.like_view_ratio_by_birth(_links(spark, folder), _video_graph(spark, folder), catalog(spark, folder).external_graph)
 
 
 def creator_universities(spark: SparkSession, folder: str) -> DataFrame:
     """Universities of linked entities or their creators, with English names."""
-    local, _, external = _graphs(spark, folder)
-    return graph.creator_attribute(graph.channel_entity_links(local), external, graph.UNIVERSITY, "university", True)
+    return graph.creator_attribute(_links(spark, folder), catalog(spark, folder).external_graph, graph.UNIVERSITY, "university", True)
 
 
 def creator_handles(spark: SparkSession, folder: str) -> DataFrame:
     """Social handles of linked entities or their creators."""
-    local, _, external = _graphs(spark, folder)
-    return graph.creator_attribute(graph.channel_entity_links(local), external, graph.HANDLE, "handle", False)
+    return graph.creator_attribute(_links(spark, folder), catalog(spark, folder).external_graph, graph.HANDLE, "handle", False)
 
 
 # ------------------------------------------------------------- enrichment

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import documents, graph, ingest, textsearch, vectors, vectorsearch
+from ..operators import documents, duplicates, graph, ingest, textsearch, vectors, vectorsearch
 from ..operators.ingest import LoadedTables, load_all
 from ..session import fresh_path
 from ..sources import fs, ntriples
@@ -80,6 +80,10 @@ class FeedCatalog:
     def comments(self) -> DataFrame:
         return self._get("comments", lambda: ingest.load_comments(self.feed("comment_feed"), self.videos))
 
+    @property
+    def duplicate_groups(self) -> DataFrame:
+        return self._get("duplicate_groups", lambda: duplicates.duplicate_groups(self.comments))
+
     def loaded(self, with_comments: bool = True) -> LoadedTables:
         feeds = {n: self.feed(n) for n in ("category_feed", "channel_feed", "video_api", "video_summaries")}
         if with_comments:
@@ -131,10 +135,16 @@ class FeedCatalog:
     def _triples(self, name: str, build) -> DataFrame:
         return self._get(name, build, ("p", "s")).select(*ntriples.TRIPLE_COLUMNS)
 
-    @property
-    def built_triples(self) -> DataFrame:
-        return self._triples("built_triples", lambda: graph.build_triples(self.channels, self.categories,
-                                                                          self.videos, self.comments))
+    def built_triples(self, *entities: str) -> DataFrame:
+        """Triples of the named loaded tables (all four without names), each table's stored apart, so that
+        a query about channels never builds or reads those of comments."""
+        tables = {"channel": (graph.channel_triples, lambda: self.channels), "category": (graph.category_triples, lambda: self.categories),
+                  "video": (graph.video_triples, lambda: self.videos), "comment": (graph.comment_triples, lambda: self.comments)}
+        parts = [self._triples(f"{e}_triples", lambda e=e: tables[e][0](tables[e][1]())) for e in entities or tables]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     def _kg(self) -> tuple[DataFrame, DataFrame]:
         lines = self.feed("kg_lines").unionByName(self.feed("kg_ref_lines"))
@@ -157,8 +167,9 @@ class FeedCatalog:
         return self.kg_triples.filter(F.col("graph") == "external")
 
     @property
-    def local_graph(self) -> DataFrame:
-        return self._triples("local_graph", lambda: self.built_triples.unionByName(self.channel_graph))
+    def link_graph(self) -> DataFrame:
+        """Loaded channels with their links to external entities."""
+        return self.built_triples("channel").unionByName(self.channel_graph)
 
 
 def catalog(spark: SparkSession, folder: str) -> FeedCatalog:
