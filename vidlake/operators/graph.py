@@ -10,10 +10,13 @@ triples of the predicates it needs.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Namespaces and terms of the graph vocabulary.
 LOCAL = "http://data.example.org/yt/"
@@ -313,3 +316,37 @@ def creator_attribute(links: DataFrame, external: DataFrame, predicate: str, out
     rows = _holders(links, external).join(values, "holder").join(
         labels.select(F.col("s").alias("holder"), F.col("label").alias("person")), "holder", "left")
     return rows.select("channel", "channel_name", "person", out).distinct()
+
+
+# ------------------------------------------------------------ matching by name
+
+@F.pandas_udf(StringType())
+def _folded(texts: pd.Series) -> pd.Series:
+    """Letters and decimal digits only, without accents, in lower case; null when none are left."""
+    fold = lambda t: "".join(c for c in "".join(c for c in unicodedata.normalize("NFD", t) if unicodedata.category(c)[0] != "M").lower()
+                             if unicodedata.category(c)[0] == "L" or unicodedata.category(c) == "Nd") or None
+    return texts.map(fold, na_action="ignore")
+
+
+def match_channels(channels: DataFrame, links: DataFrame, external: DataFrame) -> DataFrame:
+    """External entities that channels stand for: by name, by handle, or as declared by a link.
+
+    One row per channel id and entity for which any of the three holds, with the
+    number of entities that the channel matches by name or handle, and of channels
+    that match the entity so. Each distinct text is folded once.
+    """
+    entities = external.where(F.col("s").startswith(ENTITY))
+    named = entities.where(F.col("p").isin(RDFS_LABEL, PROP + "P2002") & ~F.col("o_is_iri")).select(
+        F.col("s").alias("entity"), F.when(F.col("p") == RDFS_LABEL, "name").otherwise("handle").alias("by"), F.col("o").alias("text"))
+    own = channels.select("id", F.explode(F.array(F.struct(F.lit("name").alias("by"), F.col("name").alias("text")),
+                                                  F.struct(F.lit("handle").alias("by"), F.col("category_link").alias("text")))).alias("t")).select("id", "t.by", "t.text")
+    folded = lambda rows: rows.join(rows.select("text").distinct().withColumn("key", _folded("text")), "text").where(F.col("key").isNotNull()).drop("text").distinct()
+    alike = folded(own).join(folded(named), ["by", "key"]).select("id", "entity", "by")
+    declared = (links.select(F.substring_index("channel", f"{LOCAL}channel_", -1).alias("id"), "entity", F.lit("declared").alias("by"))
+                .join(entities.select(F.col("s").alias("entity")).distinct(), "entity", "left_semi"))
+    holds = lambda by: F.bool_or(F.col("by") == by)
+    rows = alike.unionByName(declared).groupBy("id", "entity").agg(holds("name").alias("by_name"), holds("handle").alias("by_handle"), holds("declared").alias("declared"))
+    matched = rows.where(F.col("by_name") | F.col("by_handle"))
+    per_channel, per_entity = (matched.groupBy(by).agg(F.count("*").alias(name)) for by, name in (("id", "entities"), ("entity", "channels")))
+    number = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return rows.join(per_channel, "id", "left").join(per_entity, "entity", "left").select("id", "entity", "by_name", "by_handle", "declared", number("entities"), number("channels"))

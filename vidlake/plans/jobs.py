@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import parse_vector
-from ..operators import (analytics, cascade, communities, documents, duplicates, enrich, extracts, graph, ingest, lookups, pairs,
-                         textsearch, vectors, vectorsearch)
+from ..operators import (analytics, cascade, communities, documents, duplicates, enrich, extracts, graph, history,
+                         ingest, lookups, pairs, textsearch, trends, vectors, vectorsearch)
 from ..operators.vectorsearch import PLUS_ONE, SearchSpec
 from ..session import fresh_path
 from ..sources import ntriples
@@ -139,6 +139,20 @@ def sentiment_like_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.sentiment_like_correlation(t.comments, t.videos, t.channels)
 
 
+def trending_comment_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the terms whose share of comments rose most clearly above the month before."""
+    return trends.trending_terms(loaded(spark, folder).comments)
+
+
+def record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fetched version of channels and videos, with the time it held; the fetches are stored for later merges."""
+    observed = history.merge_observations(history.observed_channels(read_table(spark, folder, "channel_feed")),
+                                          history.observed_videos(read_table(spark, folder, "video_api"), catalog(spark, folder).channels))
+    path = fresh_path(spark, "record-history")
+    observed.write.parquet(path)
+    return history.versions(spark.read.parquet(path))
+
+
 # ------------------------------------------------------------ duplicates
 
 def duplicate_comment_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -566,6 +580,12 @@ def like_view_ratio_by_birth(spark: SparkSession, folder: str) -> DataFrame:
     return graph.like_view_ratio_by_birth(_links(spark, folder), _video_graph(spark, folder), catalog(spark, folder).external_graph)
 
 
+def match_channels_to_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """External entities that channels match by name or handle, next to the declared links."""
+    tables = catalog(spark, folder)
+    return graph.match_channels(tables.channels, _links(spark, folder), tables.external_graph)
+
+
 def creator_universities(spark: SparkSession, folder: str) -> DataFrame:
     """Universities of linked entities or their creators, with English names."""
     return graph.creator_attribute(_links(spark, folder), catalog(spark, folder).external_graph, graph.UNIVERSITY, "university", True)
