@@ -145,9 +145,12 @@ def nearest(rows: DataFrame, queries: Column, k: int = 20, id_column: str = "vec
     there are fewer. In each block of the index, ``effort`` times ``k`` codes
     at least of every class are reranked for a query, all that tie with the
     last included. Vectors that can't be compared take no part; those with
-    different numbers of components are no neighbours.
+    different numbers of components are no neighbours. Of rows that repeat an id one
+    takes part.
     """
     work_dir(rows.sparkSession)
+    if not rows.where(F.col(id_column).isNotNull()).groupBy(id_column).count().where("count > 1").isEmpty():
+        rows = rows.dropDuplicates([id_column]).checkpoint()
     asked = rows.where(queries).select(F.col(id_column).cast("long").alias("id")).distinct()
     found = reduce(DataFrame.unionByName, [_search(vectors, asked, k, effort) for vectors in usable(rows, id_column, vector_column)])
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
