@@ -182,6 +182,8 @@ def test_nearest_finds_nine_tenths(spark):
     assert np.allclose(found.score, exact[found.query_id, found.id])
     assert nearest(vectors(spark, [[1, 0], [0, 1], None]), F.lit(True)).count() == 2
     assert nearest(vectors(spark, []), F.lit(True)).count() == 0
+    twice = vectors(spark, [[1, 0], [0, 1], [1, 1]])
+    assert nearest(twice.unionByName(twice), F.lit(True), k=2).select("query_id", "id").distinct().count() == 6
 
 
 def test_one_long_vector_hides_no_neighbours(spark):
@@ -215,6 +217,14 @@ def test_near_vectors_with_a_common_direction_equal_brute_force(spark):
     assert (rows.n_links == (unit @ unit.T >= 0.95).sum(axis=1) - 1).mean() > 0.998
 
 
+def test_equal_vectors_and_repeated_ids(spark):
+    same, near = [1.0] * 16, [1.0] * 15 + [1.2]
+    rows = spark.createDataFrame([(i, same, "x") for i in range(3, 6000)] + [(1, near, "x"), (1, near, "x"), (2, [-1.0] * 16, "x"), (None, same, "x")], "vec_id long, embedding array<float>, vector string")
+    found = near_vectors(rows).toPandas().set_index("id")
+    assert len(found) == 6000 and (found.n_links[1] == 5997).all() and found.n_links[2] == 0
+    assert (found.n_links[found.index > 2] == 5997).all() and (found.component_id[found.index != 2] == 1).all()
+
+
 def test_vectors_of_every_dimension_take_part(spark):
     rows = vectors(spark, [[1, 0, 0], [1, 0, 0], [0, 1, 0], [3, 4], [3, 4], [1]])
     found = nearest(rows, F.lit(True), k=5).orderBy("query_id", "rank").collect()

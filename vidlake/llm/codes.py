@@ -41,17 +41,21 @@ class Codes:
         return vectors @ self.planes > 0
 
 
-def learn_codes(vectors: DataFrame, bits: int, rows: int = SAMPLE_ROWS, rounds: int = 20, seed: int = 11) -> Codes:
-    """Learn codes of ``bits`` bits on at most ``rows`` rows of (id, vector), those with the smallest hashes of their ids.
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors at length 1, in double precision."""
+    vectors = vectors.astype(np.float64)
+    return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
+
+
+def fit_codes(sample: np.ndarray, bits: int, rounds: int = 20, seed: int = 11) -> Codes:
+    """Codes of ``bits`` bits from rotations learned on a sample of vectors.
 
     The sample is turned to its principal axes, but not centred, as angles from
     the origin matter. From a random start, each rotation is fitted in
     ``rounds`` steps so that the turned vectors lie close to the corners of a
-    cube; without any, the planes stay random. One rotation gives as many bits
-    as a vector has components; longer codes take several.
+    cube. One rotation gives as many bits as a vector has components; longer
+    codes take several.
     """
-    table = vectors.orderBy(F.xxhash64("id"), "id").limit(rows).select("vector").toArrow()
-    sample = matrix(table.column(0))
     axes = np.linalg.svd(sample.T @ sample)[0] if len(sample) else np.eye(1)
     turned, rng, planes = sample @ axes, np.random.default_rng(seed), []
     while sum(p.shape[1] for p in planes) < bits:
@@ -61,3 +65,9 @@ def learn_codes(vectors: DataFrame, bits: int, rows: int = SAMPLE_ROWS, rounds:
             rotation = left @ right
         planes.append(axes @ rotation)
     return Codes(np.concatenate(planes, axis=1)[:, :bits])
+
+
+def learn_codes(vectors: DataFrame, bits: int, rows: int = SAMPLE_ROWS) -> Codes:
+    """``fit_codes`` on at most ``rows`` rows of (id, vector), those with the smallest hashes of their ids."""
+    table = vectors.orderBy(F.xxhash64("id"), "id").limit(rows).select("vector").toArrow()
+    return fit_codes(matrix(table.column(0)), bits)
