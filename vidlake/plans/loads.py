@@ -120,13 +120,13 @@ class FeedCatalog:
     @property
     def video_term_stats(self) -> DataFrame:
         stats = self._get("video_term_stats", lambda: textsearch.term_stats(
-            self.video_documents, textsearch.VIDEO_FIELDS, carry=["id_channel"]), ("field", "term"))
+            self.videos, textsearch.VIDEO_FIELDS, carry=["id_channel"]), ("field", "term"))
         return stats.select("field", "id", "term", "tf", "dl", "df", "n_docs", "avgdl", "id_channel")
 
     @property
     def comment_term_stats(self) -> DataFrame:
         stats = self._get("comment_term_stats", lambda: textsearch.term_stats(
-            self.comment_documents, textsearch.COMMENT_FIELDS, carry=["id_video"]), ("field", "term"))
+            self.comments, textsearch.COMMENT_FIELDS, carry=["id_video"]), ("field", "term"))
         return stats.select("field", "id", "term", "tf", "dl", "df", "n_docs", "avgdl", "id_video")
 
     # ------------------------------------------------------------ graphs
