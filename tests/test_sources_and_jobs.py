@@ -120,7 +120,7 @@ def test_loading_into_existing_tables_twice(spark, data_root, scratch):
     assert all(second[e].inserted == 0 for e in second)
     assert second["category"].updated == first["category"].inserted
     assert second["video"].duplicates == first["video"].inserted
-    stored = spark.read.parquet(os.path.join(root, "comment", "version=000002"))
+    stored = documents.DocumentStore(spark, os.path.join(root, "comment")).read()
     assert stored.count() == first["comment"].inserted
 
 

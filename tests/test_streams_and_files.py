@@ -155,3 +155,24 @@ def test_channel_stream_keeps_the_latest_fetch_when_an_older_one_arrives_later(s
     assert got == [("UC1", "A", "es", None, 20, "b", "@a")]
     rejected = streams.rejects(spark, run, "channel").collect()
     assert [(r.id, r.reason) for r in rejected] == [("UC2", "missing_field")]
+
+
+def test_small_changes_leave_stored_files_alone(spark, scratch):
+    root = os.path.join(scratch, "store")
+    store = documents.DocumentStore(spark, root)
+    rows = {f"d{i}": (i, [float(i)], None) for i in range(200)}
+    table = lambda: spark.createDataFrame([(k, *v) for k, v in rows.items()], "id string, n int, v array<float>, w array<float>")
+    store.publish(table())
+    for step in range(3):
+        rows.pop(f"d{step}")
+        rows[f"new{step}"] = (step, None, None)
+        rows["d50"] = (50, None, [50.0]) if step == 0 else (step, [1.0], None)
+        actions, report = documents.sync(store, table())
+        assert {tuple(r) for r in actions.collect()} == {(f"d{step}", "delete"), (f"new{step}", "insert"), ("d50", "replace")}
+        assert (report.written, report.deleted, report.total) == (2, 1, 200)
+        assert {r[0]: tuple(r)[1:] for r in store.read().collect()} == rows
+        assert documents.sync(store, table())[0].isEmpty()
+    assert [f for f in os.listdir(root) if f.startswith("version=")] == ["version=000001"]
+    rows = {k: (-1, None, None) for k in rows}
+    assert documents.sync(store, table())[1].written == 200
+    assert {r[0]: tuple(r)[1:] for r in store.read().collect()} == rows and " " not in store.current_version()

@@ -246,6 +246,30 @@ def publish_channel_documents(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(spark, channel_documents(spark, folder), "channel-documents")
 
 
+def sync_search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Search documents that the key changes of their parents touch: target, id and whether it is deleted, inserted or replaced.
+
+    The documents are published as loaded, then brought into line with the
+    changed tables. Written, deleted and total counts per target are stored beside them.
+    """
+    t = catalog(spark, folder)
+    root = fresh_path(spark, "search-documents")
+    tables = {"channel": t.channels, "category": t.categories, "video": t.videos.join(t.video_vectors, "id", "left"),
+              "comment": t.comments.join(t.comment_vectors, "id", "left")}
+    build = {"channel": documents.channel_documents, "video": documents.video_documents, "comment": documents.comment_documents}
+    cascade.judge_changes(tables, read_table(spark, folder, "parent_changes")).write.parquet(f"{root}/outcomes")
+    after = cascade.apply_changes(tables, spark.read.parquet(f"{root}/outcomes"))
+    touched, reports = [], []
+    for target, documents_of in build.items():
+        store = documents.DocumentStore(spark, f"{root}/{target}")
+        documents.publish_checked(store, documents_of(tables[target]))
+        actions, report = documents.sync(store, documents_of(after[target]))
+        touched.append(actions.select(F.lit(target).alias("target"), "id", "action"))
+        reports.append((target, report.written, report.deleted, report.total))
+    spark.createDataFrame(reports, "target string, written long, deleted long, total long").write.parquet(f"{root}/report")
+    return touched[0].unionByName(touched[1]).unionByName(touched[2])
+
+
 def export_comment_files(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded comments written as CSV parts of at most 10,000 rows and read back."""
     comments = loaded(spark, folder).comments

@@ -1,19 +1,4 @@
-, loaded_keys AS (
-  SELECT 'channel' AS entity, id FROM ld_channels UNION ALL SELECT 'category', id FROM ld_categories UNION ALL SELECT 'video', id FROM ld_videos
-),
-firsts AS (
-  SELECT * FROM parent_changes SEMI JOIN loaded_keys k ON k.entity = parent_changes.entity AND k.id = parent_changes.old_id
-  QUALIFY row_number() OVER (PARTITION BY parent_changes.entity, old_id ORDER BY change_id) = 1
-),
-renames AS (
-  SELECT entity, old_id, new_id FROM firsts ANTI JOIN loaded_keys k ON k.entity = firsts.entity AND k.id = firsts.new_id
-  WHERE new_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY firsts.entity, new_id ORDER BY change_id) = 1
-),
-moves AS (
-  SELECT * FROM renames UNION ALL
-  SELECT entity, old_id, new_id FROM firsts
-  WHERE new_id IS NULL AND NOT (entity = 'channel' AND old_id IN (SELECT id_channel FROM ld_videos)) AND NOT (entity = 'video' AND old_id IN (SELECT id_video FROM ld_comments))
-)
+-- needs: key_changes
 SELECT 'video' AS child, CASE WHEN v.old_id IS NULL THEN t.id ELSE v.new_id END AS id, CASE WHEN c.old_id IS NULL THEN t.id_channel ELSE c.new_id END AS id_channel,
        CASE WHEN g.old_id IS NULL THEN t.id_category ELSE g.new_id END AS id_category, NULL AS id_video
 FROM ld_videos t LEFT JOIN moves v ON v.entity = 'video' AND v.old_id = t.id LEFT JOIN moves c ON c.entity = 'channel' AND c.old_id = t.id_channel
