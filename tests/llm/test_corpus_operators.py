@@ -242,7 +242,23 @@ def test_models_learn_from_labels(spark):
     scores = quality.score_quality(docs, quality.fit_quality(docs, labels)).orderBy("doc_id").toPandas().quality_score
     assert scores[1:150:2].min() > 0.7 > scores[151:300:2].max() and scores.between(0, 1).all()
     chain = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).select("doc_id", "toxicity.*").orderBy("doc_id").toPandas()
-    assert chain.toxic[301:360:2].min() > 0.3 > chain.toxic[:300].max() and chain.insult[301] > 0.3
+    assert chain.toxic[301:360:2].min() > 0.3 > chain.toxic[:300].max() and chain.first_kind[301] > 0.3
+
+
+def test_kinds_of_abuse_come_from_the_texts(spark):
+    """The abuse is made up: two sets of invented words that never meet in a text."""
+    abuse = [["grobble", "snarfer", "plunkhead"], ["vexwort", "drimbler", "quagnose"]]
+    texts = [" ".join([*words(k, 40), *(random.Random(k).sample(abuse[k % 3], 2) if k % 3 < 2 else [])]) for k in range(600)]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate([*texts, None, "", "grobble " * 200_000])], DOCS)
+    labels = spark.createDataFrame([(i, int(i % 3 < 2)) for i in range(300)], "doc_id long, toxic int")
+    found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).select("doc_id", "toxicity.*").orderBy("doc_id").toPandas()
+    held = found[300:600]
+    first, second, clean = (held[held.doc_id % 3 == k] for k in range(3))
+    assert min(first.toxic.min(), second.toxic.min()) > 0.5 > 0.3 > clean.toxic.max()
+    one, other = ("first_kind", "second_kind") if first.first_kind.mean() > 0.5 else ("second_kind", "first_kind")
+    assert first[one].min() > 0.5 > first[other].max() and second[other].min() > 0.5 > second[one].max()
+    assert found.toxic[600:602].max() < 0.3 < found.toxic[602]
+    assert toxicity.score_toxicity(docs.limit(0), toxicity.fit_toxicity(docs.limit(0), labels)).count() == 0
 
 
 def test_pipeline_keeps_whole_documents(spark, data_root):

@@ -1,6 +1,8 @@
 """Toxicity categories by a chain of linear classifiers.
 
-Each category has its own logistic model over words and word beginnings. The
+The labels only tell toxic texts from others. Their kinds are found in the
+labelled texts: toxic ones that share telling words form a kind, and the kinds
+are the first categories. Each category has its own logistic model over words and word beginnings. The
 models stand in a chain: each also sees the probabilities of the categories
 before it, in training those from folds that the row took no part in.
 """
@@ -22,11 +24,7 @@ from .worker import text_blocks
 SAMPLE_ROWS = 5000
 PREFIXES = (None, 4, 5, 6)
 FOLDS = 5
-# Words that tell the kind of abuse in a text labelled toxic; they name the
-# first two categories for training only.
-INSULTS = ("clown", "idiot", "loser", "moron", "stupid")
-CONTEMPT = ("disgusting", "pathetic", "scum", "trash", "worthless")
-CATEGORIES = ("insult", "contempt", "toxic")
+CATEGORIES = ("first_kind", "second_kind", "toxic")
 
 
 def _word_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,11 +33,6 @@ def _word_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     return np.tile(words.texts, len(PREFIXES)), np.concatenate([words.hashes(p) ^ np.uint64(0 if p is None else p) for p in PREFIXES])
 
 
-def _named(words: tuple[str, ...]) -> np.ndarray:
-    data = np.frombuffer(" ".join(words).encode(), np.uint8)
-    return Words(data, np.array([0, len(data)]), NOT_LETTERS).hashes()
-
-
 def present_features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The distinct features of each text, with counts."""
     for _, data, bounds in text_blocks(column):
@@ -101,6 +94,31 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int =
     return w
 
 
+def kinds(present: np.ndarray, wanted: int = len(CATEGORIES) - 1, steps: int = 30) -> np.ndarray:
+    """The kind of each text (0 is the most frequent), from a matrix of texts by telling features; -1 without any.
+
+    Texts are grouped by the angle between them. The groups start from the text
+    with the most features and from those least like the starts before.
+    """
+    size = np.sqrt(present.sum(axis=1))
+    told = np.flatnonzero(size)
+    out = np.full(len(present), -1)
+    if not len(told):
+        return out
+    rows = present[told] / size[told, None]
+    starts = [int(size[told].argmax())]
+    while len(starts) < wanted:
+        starts.append(int((rows @ rows[starts].T).max(axis=1).argmin()))
+    centres = rows[starts]
+    for _ in range(steps):
+        group = (rows @ centres.T).argmax(axis=1)
+        sums = np.stack([rows[group == k].sum(axis=0) for k in range(wanted)])
+        centres = sums / np.maximum(np.sqrt((sums * sums).sum(axis=1)), 1e-9)[:, None]
+    order = np.argsort(-np.bincount(group, minlength=wanted), kind="stable")
+    out[told] = np.argsort(order)[group]
+    return out
+
+
 def fit(sample: list[tuple[int, np.ndarray, np.ndarray]], chosen: int = 256, least: int = 5) -> ToxicityChain:
     """Fit the chain on (toxic, features, counts).
 
@@ -109,8 +127,6 @@ def fit(sample: list[tuple[int, np.ndarray, np.ndarray]], chosen: int = 256, lea
     least 2. Without toxic rows, every text gets a probability near 0.
     """
     toxic = np.array([y for y, _, _ in sample], np.float32)
-    kinds = [_named(INSULTS), _named(CONTEMPT)]
-    labels = np.column_stack([*(toxic * np.array([np.isin(k, f).any() for _, f, _ in sample], np.float32) for k in kinds), toxic]) if sample else np.zeros((0, 3), np.float32)
     none = np.zeros(0, np.uint64)
     with_it, n_with = np.unique(np.concatenate([none, *(f for y, f, _ in sample if y)]), return_counts=True)
     without, n_without = np.unique(np.concatenate([none, *(f for y, f, _ in sample if not y)]), return_counts=True)
@@ -120,6 +136,9 @@ def fit(sample: list[tuple[int, np.ndarray, np.ndarray]], chosen: int = 256, lea
     good = np.flatnonzero((n_with >= least) & (ratio >= 2))
     features = np.sort(with_it[good[np.argsort(-ratio[good] * np.sqrt(n_with[good]), kind="stable")[:chosen]]])
     present = np.array([np.isin(features, f) for _, f, _ in sample], np.float32).reshape(len(sample), len(features))
+    kind = np.full(len(sample), -1)
+    kind[toxic > 0] = kinds(present[toxic > 0])
+    labels = np.column_stack([*(kind == c for c in range(len(CATEGORIES) - 1)), toxic]).astype(np.float32)
 
     k = labels.shape[1]
     model = ToxicityChain(features, np.zeros((k, len(features)), np.float32), np.zeros((k, k), np.float32), np.zeros(k, np.float32))
