@@ -176,3 +176,16 @@ def test_small_changes_leave_stored_files_alone(spark, scratch):
     rows = {k: (-1, None, None) for k in rows}
     assert documents.sync(store, table())[1].written == 200
     assert {r[0]: tuple(r)[1:] for r in store.read().collect()} == rows and " " not in store.current_version()
+
+
+def test_fingerprints_change_with_the_files(spark, scratch):
+    folder = os.path.join(scratch, "feeds; path=x")
+    assert fs.fingerprint(spark, folder) == ()
+    for name in ("a/one", "a/b/two, three", "four"):
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(name)
+    seen = fs.fingerprint(spark, folder)
+    assert [(path, n) for path, n, _ in seen] == [("/a/b/two, three", 14), ("/a/one", 5), ("/four", 4)]
+    os.utime(os.path.join(folder, "four"), (1, 1))
+    assert fs.fingerprint(spark, folder) != seen and len(fs.fingerprint(spark, folder)) == 3

@@ -1,6 +1,8 @@
 """BM25 postings and searches against scores computed by hand."""
 
 import math
+import random
+from collections import Counter
 
 from vidlake.operators import textsearch
 
@@ -44,3 +46,21 @@ def test_more_like_this_requires_enough_terms(spark):
     assert sorted(r.term for r in terms.collect()) == ["fox", "jumps", "red"]
     got = [r.id for r in textsearch.more_like_this(stats, terms).orderBy("rank").collect()]
     assert got == ["c1", "c2"]
+
+
+def test_common_terms_only_add_to_candidates(spark):
+    """Every document holds some of the frequent words; the result equals scoring all postings of all terms."""
+    draw = random.Random(5)
+    texts = {f"c{i}": " ".join(draw.choices(["the", "of", "and", "to", "in"], k=6) + draw.sample([f"w{j}" for j in range(40)], 5)) for i in range(300)}
+    stats = textsearch.term_stats(spark.createDataFrame(list(texts.items()), "id string, text string"), ["text"])
+    terms = textsearch.seed_terms_from_texts(spark.createDataFrame([(i, texts[f"c{i}"]) for i in range(20)], "query_id long, text string"), stats)
+    assert terms.where("common and term like 'w%'").isEmpty() and not terms.where("common").isEmpty()
+    found = {(r.query_id, r.id): round(r.score, 6) for r in textsearch.more_like_this(stats, terms, size=1000).collect()}
+    rows = {k: t.split() for k, t in texts.items()}
+    df = Counter(w for t in rows.values() for w in set(t))
+    asked = {}
+    for r in terms.collect():
+        asked.setdefault(r.query_id, (r.min_match, set()))[1].add(r.term)
+    plain = {(q, k): round(sum(bm25(t.count(w), len(t), df[w], 300, 11) for w in want & set(t)), 6)
+             for q, (least, want) in asked.items() for k, t in rows.items() if len(want & set(t)) >= least}
+    assert found.keys() == plain.keys() and all(abs(found[k] - plain[k]) < 2e-6 for k in plain)

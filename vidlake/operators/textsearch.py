@@ -109,8 +109,9 @@ def seed_terms_from_texts(seed_texts: DataFrame, stats: DataFrame, max_terms: in
 
     ``seed_texts`` has ``(query_id, text)``, several texts per query allowed;
     tf counts over all of them together. Returns ``(query_id, term,
-    min_match)``, the ``max_terms`` heaviest terms (ties by term) and the
-    number of them a candidate must contain.
+    min_match, common)``, the ``max_terms`` heaviest terms (ties by term), the
+    number n of them a candidate must contain, and whether a term is among the
+    n - 1 most frequent: a candidate holds at least one other.
     """
     st = stats.filter(F.col("field") == field)
     tf = (seed_texts.select("query_id", F.explode(tokens(F.col("text"))).alias("term"))
@@ -124,7 +125,9 @@ def seed_terms_from_texts(seed_texts: DataFrame, stats: DataFrame, max_terms: in
     kept = weighted.withColumn("k", F.row_number().over(w)).filter(F.col("k") <= max_terms)
     counts = kept.groupBy("query_id").agg(F.count("*").alias("m"))
     min_match = F.greatest(F.lit(1), F.floor(F.col("m") * 0.3)).cast("bigint")
-    return kept.join(counts, "query_id").select("query_id", "term", min_match.alias("min_match"))
+    frequent = Window.partitionBy("query_id").orderBy(F.col("df").desc_nulls_last(), "term")
+    return (kept.join(counts, "query_id").withColumn("min_match", min_match)
+            .select("query_id", "term", "min_match", (F.row_number().over(frequent) < F.col("min_match")).alias("common")))
 
 
 def more_like_this(stats: DataFrame, seed_terms: DataFrame, size: int = 50,
@@ -136,7 +139,9 @@ def more_like_this(stats: DataFrame, seed_terms: DataFrame, size: int = 50,
     the comments of a few videos): ``allowed_groups`` has ``(query_id,
     group)`` and ``doc_groups`` ``(id, group)``. The group then joins the term
     as an equi-join key, so postings outside the allowed groups are never
-    paired with the query. ``exclude`` removes ``(query_id, id)`` pairs.
+    paired with the query. Without groups, a query meets whole postings of its
+    rarer terms only; its ``common`` terms are looked up for the documents
+    found by those, which are all that can match. ``exclude`` removes ``(query_id, id)`` pairs.
     Returns ``(query_id, id, score, rank)`` plus the group column when given.
     """
     st = stats.filter(F.col("field") == field)
@@ -148,11 +153,20 @@ def more_like_this(stats: DataFrame, seed_terms: DataFrame, size: int = 50,
             st = st.join(doc_groups.select("id", group), "id")
         keys.append(group)
         extra = [group]
-    joined = seed_terms.join(st, keys)
-    if exclude is not None:
-        joined = joined.join(exclude.select("query_id", "id"), ["query_id", "id"], "left_anti")
     part = bm25_term(F.col("tf"), F.col("dl"), F.col("df"), F.col("n_docs"), F.col("avgdl"))
-    scored = (joined.groupBy("query_id", "id", *extra, "min_match")
-              .agg(F.sum(part).alias("score"), F.count("*").alias("matched"))
-              .filter(F.col("matched") >= F.col("min_match")))
+
+    def summed(joined: DataFrame) -> DataFrame:
+        if exclude is not None:
+            joined = joined.join(exclude.select("query_id", "id"), ["query_id", "id"], "left_anti")
+        return joined.groupBy("query_id", "id", *extra, "min_match").agg(F.sum(part).alias("score"), F.count("*").alias("matched"))
+
+    if allowed_groups is not None:
+        scored = summed(seed_terms.join(st, keys))
+    else:
+        rare = summed(seed_terms.where(~F.col("common")).join(st, "term"))
+        common = (rare.select("query_id", "id").join(seed_terms.where("common"), "query_id").join(st, ["term", "id"])
+                  .select("query_id", "id", "min_match", part.alias("score"), F.lit(1).cast("long").alias("matched")))
+        scored = (rare.unionByName(common).groupBy("query_id", "id", "min_match")
+                  .agg(F.sum("score").alias("score"), F.sum("matched").alias("matched")))
+    scored = scored.filter(F.col("matched") >= F.col("min_match"))
     return top_k(scored, "query_id", size).select("query_id", "id", *extra, "score", "rank")

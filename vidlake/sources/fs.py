@@ -6,6 +6,7 @@ the jobs never assume a machine-local disk.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,11 +49,11 @@ def fingerprint(spark: SparkSession, folder: str) -> tuple:
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return ()
-    files, found = fs.listFiles(p, True), []
-    while files.hasNext():
-        s = files.next()
-        found.append((str(s.getPath()).rpartition(p.getName())[2], int(s.getLen()), int(s.getModificationTime())))
-    return tuple(sorted(found))
+    # Listed in the JVM and fetched as one text: a call for each file would take minutes on large folders.
+    listed = str(spark.sparkContext._jvm.org.apache.hadoop.util.functional.RemoteIterators.toList(fs.listFiles(p, True)).toString())
+    found = re.findall(r"path=(.*?); isDirectory=\w+; length=(\d+);.*?modification_time=(\d+)", listed, re.S)
+    name = str(p.getName())
+    return tuple(sorted((path.rpartition(name)[2], int(length), int(time)) for path, length, time in found))
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
