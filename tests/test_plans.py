@@ -1,5 +1,7 @@
 """Plan shapes that matter at scale: pushdown, partial top-k, no cartesian products, no row-wise Python."""
 
+import re
+
 from vidlake.plans import jobs
 
 
@@ -34,3 +36,11 @@ def test_graph_and_statistics_plans_have_no_cartesian_product(spark, data_root):
         df.collect()
         text = plan(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
+
+
+def test_comment_searches_make_no_rows_of_pairs(spark, data_root):
+    for search in (jobs.more_like_this_comments, jobs.similar_comments_for_comment, jobs.similar_comments_for_video):
+        df = search(spark, f"{data_root}/sf0.01")
+        df.collect()
+        text = plan(df)
+        assert "MapInArrow" in text and not re.search(r"keys=\[query_id#\w+, id#", text)
