@@ -32,20 +32,28 @@ def _positions(df: DataFrame, group: str, order: str, out: str = "position") ->
     return numbered.withColumn(out, (F.col("__off") + F.col("__local")).cast("int")).drop("__pid", "__local", "__off")
 
 
+def _rows_of_groups(requests: DataFrame, rows: DataFrame, group: str) -> DataFrame:
+    """The rows of the one group that each request names, with their position by id.
+
+    A row has the same position for every request, so rows are numbered once per
+    group and meet the requests afterwards.
+    """
+    asked = rows.join(requests.select(group).distinct(), group, "left_semi")
+    return _positions(asked, group, "id").join(requests, group)
+
+
 def videos_of_request_channels(requests: DataFrame, videos: DataFrame) -> DataFrame:
     """All videos of each request's channel filter, numbered by id; no cap."""
     req = requests.filter(F.col("channel_id").isNotNull()).select("query_id", F.col("channel_id").alias("id_channel"))
-    hits = req.join(videos.select("id", "title_raw", "published_at", "view_count", "id_channel"), "id_channel")
-    return _positions(hits, "query_id", "id").select("query_id", "id", "title_raw", "published_at", "view_count",
-                                                     "position")
+    hits = _rows_of_groups(req, videos.select("id", "title_raw", "published_at", "view_count", "id_channel"), "id_channel")
+    return hits.select("query_id", "id", "title_raw", "published_at", "view_count", "position")
 
 
 def comments_of_seed_videos(requests: DataFrame, comments: DataFrame) -> DataFrame:
     """All comments of each request's seed video, numbered by id; no cap."""
     req = requests.filter(F.col("seed_video_id").isNotNull()).select("query_id", F.col("seed_video_id").alias("id_video"))
-    hits = req.join(comments.select("id", "text", "like_count", "sentiment_score", "id_video"), "id_video")
-    return _positions(hits, "query_id", "id").select("query_id", "id", "text", "like_count", "sentiment_score",
-                                                     "position")
+    hits = _rows_of_groups(req, comments.select("id", "text", "like_count", "sentiment_score", "id_video"), "id_video")
+    return hits.select("query_id", "id", "text", "like_count", "sentiment_score", "position")
 
 
 def restrict_to_ids(df: DataFrame, ids: DataFrame, key: str = "id", ids_key: str = "video_id") -> DataFrame:
