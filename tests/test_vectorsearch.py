@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vidlake.operators import vectorsearch
 from vidlake.operators.vectorsearch import PLUS_ONE, SearchSpec
@@ -107,3 +108,12 @@ def test_near_queries_visit_few_cells(spark):
     index = vectorsearch.CellIndex.build(cdf)
     unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
     assert index.sizes.sum() == 3000 and index.probes(unit, 10, 0.97) < len(index.sizes) / 3
+
+
+def test_a_sample_for_training_is_picked_from_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(vectorsearch, "SAMPLED_VECTORS", 100)
+    rows = spark.range(5000).selectExpr("cast(id as string) id")
+    low = vectorsearch._low_hashes(rows, 5000)
+    assert 100 < low.count() < 300
+    first = lambda df: df.orderBy(F.xxhash64("id"), "id").limit(100).collect()
+    assert first(low) == first(rows)
