@@ -54,6 +54,16 @@ def test_comment_stream_matches_batch_load_in_any_split(spark, scratch):
     assert len(os.listdir(run.rows)) == 5
 
 
+def test_a_batch_meets_only_the_videos_that_it_names(spark, scratch, monkeypatch):
+    videos = spark.range(500).selectExpr("concat('v', id) as id")
+    src, run = os.path.join(scratch, "feed"), streams.StreamRun(os.path.join(scratch, "run"))
+    write_parts(spark, src, COMMENT_PARTS, FEED_SCHEMA)
+    met, check = [], ingest.comment_rows
+    monkeypatch.setattr(ingest, "comment_rows", lambda batch, known: met.append(known.count()) or check(batch, known))
+    assert {r.id for r in streams.comment_stream(spark, src, videos, run).collect()} == {"c1", "c2", "c3", "c4"}
+    assert len(met) >= 3 and max(met) == 2
+
+
 @pytest.mark.parametrize("stored", [False, True])
 def test_a_stream_stopped_around_the_storing_of_a_batch_goes_on_without_loss_or_repeats(spark, scratch, monkeypatch, stored):
     videos = spark.createDataFrame([("v1",), ("v2",)], "id string")

@@ -96,6 +96,15 @@ def rejects(spark: SparkSession, run: StreamRun, entity: str) -> DataFrame:
     return rows.filter(F.col("reason") != ingest.FILTERED).select(F.lit(entity).alias("entity"), "id", "reason")
 
 
+def _named(parents: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The ids of ``parents`` that ``column`` of a batch names.
+
+    Only these meet the batch's rows: what a batch broadcasts is bounded by its
+    own size, however many parents are loaded.
+    """
+    return parents.select("id").join(F.broadcast(rows.select(F.col(column).alias("id")).distinct()), "id", "left_semi")
+
+
 def video_stream(spark: SparkSession, source_path: str, channels: DataFrame, summaries: DataFrame, run: StreamRun,
                  allowed=ingest.ALLOWED_CATEGORIES, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream landed video items into the video table, first write wins; returns the final table.
@@ -104,7 +113,8 @@ def video_stream(spark: SparkSession, source_path: str, channels: DataFrame, sum
     """
     def check(batch: DataFrame) -> DataFrame:
         others = ingest.video_items(ingest.filtered_video_items(batch, allowed))
-        return ingest.video_rows(batch, channels, allowed).unionByName(others.withColumn("reason", F.lit(ingest.FILTERED)))
+        known = _named(channels, ingest.video_items(batch), "id_channel")
+        return ingest.video_rows(batch, known, allowed).unionByName(others.withColumn("reason", F.lit(ingest.FILTERED)))
 
     rows = _stream(spark, source_path, run, check, max_files_per_trigger)
     return ingest.keep_videos(rows, ingest.topics_of_items(rows, summaries))
@@ -113,7 +123,10 @@ def video_stream(spark: SparkSession, source_path: str, channels: DataFrame, sum
 def comment_stream(spark: SparkSession, source_path: str, videos: DataFrame, run: StreamRun,
                    max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the comment export into the comment table, first write wins; returns the final table."""
-    return ingest.keep_comments(_stream(spark, source_path, run, lambda batch: ingest.comment_rows(batch, videos), max_files_per_trigger))
+    def check(batch: DataFrame) -> DataFrame:
+        return ingest.comment_rows(batch, _named(videos, batch, "id_video"))
+
+    return ingest.keep_comments(_stream(spark, source_path, run, check, max_files_per_trigger))
 
 
 def channel_stream(spark: SparkSession, source_path: str, run: StreamRun, max_files_per_trigger: int = 1) -> DataFrame:
