@@ -36,11 +36,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies (five-word shingles, 80 per cent), the one with the smallest id.
 
-    A row that stands several times stays once.
+    A row that stands several times stays once. The ids to leave out and those
+    to look at again are stored, so that reading the texts twice repeats no
+    other work.
     """
-    copies = near_copies(docs).where(~F.col("kept")).select(F.col("id").alias("_copy"))
+    copies = near_copies(docs).where(~F.col("kept")).select(F.col("id").alias("_copy")).checkpoint()
     kept = docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
-    repeated = docs.groupBy(F.col("doc_id").alias("_repeated"), F.xxhash64("text")).count().where("count > 1").select("_repeated").distinct()
+    repeated = docs.groupBy(F.col("doc_id").alias("_repeated"), F.xxhash64("text")).count().where("count > 1").select("_repeated").distinct().checkpoint()
     same = F.col("doc_id") == F.col("_repeated")
     return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 

@@ -58,6 +58,18 @@ def test_near_copies_equal_brute_force(spark):
     assert [found[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_plans_of_dropping_near_copies_do_not_repeat_their_steps(spark, monkeypatch):
+    groups = [[w[:i] + [f"new{i}"] + w[i + 1:] for i in range(12)] for w in (words(k, 60) for k in range(4))]
+    docs = spark.createDataFrame([(i, " ".join(w), "made up") for i, w in enumerate(sum(groups, []))], DOCS)
+    sources, store = [], type(docs).checkpoint
+    count = lambda df: sources.append(df._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+    monkeypatch.setattr(type(docs), "checkpoint", lambda df, *how: count(df) or store(df, *how))
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    count(kept)
+    assert [r.doc_id for r in kept.orderBy("doc_id").collect()] == [0, 12, 24, 36]
+    assert max(sources) <= 6
+
+
 @pytest.mark.parametrize("operator", [near_copies, lambda d: pack(d, tokenizer_file("word_bpe_49k.json").decode()), lambda d: redact(find_personal_data(d)), licenses.scan_licenses])
 def test_empty_tables_give_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0

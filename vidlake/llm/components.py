@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps that link all larger, then all smaller neighbours of
     a node to the smallest one, until every node links to the smallest node it
     can reach: a number of rounds in the logarithm of the longest path. Edges
-    stay distributed; each round is checkpointed. Self links and nulls are
+    stay distributed; each step is checkpointed. Self links and nulls are
     dropped, an empty table gives an empty result.
     """
     work_dir(edges.sparkSession)
@@ -40,6 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == seen or not state[0]:
             break
         seen = state
-        edges = _towards_smallest(_towards_smallest(edges, upwards=True), upwards=False).checkpoint()
+        # Each step reads its edges several times, so one plan of both steps would repeat the first one's.
+        edges = _towards_smallest(_towards_smallest(edges, upwards=True).checkpoint(), upwards=False).checkpoint()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -129,7 +129,8 @@ def _links_across(in_band: DataFrame, found: DataFrame, needed: DataFrame, width
                   .groupBy("band", "hash").agg(F.sum("n").alias("n"), F.count("*").alias("components"), F.max(F.struct("n", "component")).alias("home"))
                   .where("components > 1 and n > 2")
                   .select("band", "hash", F.col("home.component").alias("home"), F.ceil(F.col("n") / CELL_ROWS).alias("columns"), F.ceil((F.col("n") - F.col("home.n")) / CELL_ROWS).alias("lines")))
-    rows = placed.join(open_bands, ["band", "hash"])
+    # Stored, as the cells take these few rows twice and would compute the joins before them again.
+    rows = placed.join(open_bands, ["band", "hash"]).checkpoint()
     deal = lambda parts: F.pmod(F.xxhash64("id"), F.col(parts))
     every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
     of_cell = ["band", "hash", "line", "column"]
