@@ -64,6 +64,24 @@ def test_a_batch_meets_only_the_videos_that_it_names(spark, scratch, monkeypatch
     assert len(met) >= 3 and max(met) == 2
 
 
+def test_a_batch_sends_no_ids_through_the_driver(spark, scratch, monkeypatch):
+    videos = spark.createDataFrame([("v1",), ("v2",)], "id string")
+    src, run = os.path.join(scratch, "feed"), streams.StreamRun(os.path.join(scratch, "run"))
+    write_parts(spark, src, COMMENT_PARTS, FEED_SCHEMA)
+    plans, check = [], ingest.comment_rows
+
+    def checked(batch, known):
+        rows = check(batch, known)
+        if batch.count():
+            rows.collect()
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(ingest, "comment_rows", checked)
+    assert {r.id for r in streams.comment_stream(spark, src, videos, run).collect()} == {"c1", "c2", "c4"}
+    assert len(plans) >= 3 and not any("Broadcast" in p for p in plans)
+
+
 @pytest.mark.parametrize("stored", [False, True])
 def test_a_stream_stopped_around_the_storing_of_a_batch_goes_on_without_loss_or_repeats(spark, scratch, monkeypatch, stored):
     videos = spark.createDataFrame([("v1",), ("v2",)], "id string")

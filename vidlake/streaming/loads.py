@@ -99,10 +99,15 @@ def rejects(spark: SparkSession, run: StreamRun, entity: str) -> DataFrame:
 def _named(parents: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """The ids of ``parents`` that ``column`` of a batch names.
 
-    Only these meet the batch's rows: what a batch broadcasts is bounded by its
-    own size, however many parents are loaded.
+    The batch's ids, the parents and the batch itself are joined by shuffles:
+    none of them passes through the driver, however large a batch is and
+    however many batches there are. The result gives up its partitioning, so
+    that the join with the batch shuffles both sides and may split the rows
+    of a parent that most of them name.
     """
-    return parents.select("id").join(F.broadcast(rows.select(F.col(column).alias("id")).distinct()), "id", "left_semi")
+    named = rows.select(F.col(column).alias("id")).distinct()
+    partitions = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return parents.select("id").join(named.hint("merge"), "id", "left_semi").coalesce(partitions).hint("merge")
 
 
 def video_stream(spark: SparkSession, source_path: str, channels: DataFrame, summaries: DataFrame, run: StreamRun,
